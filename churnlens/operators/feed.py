@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import flag_label, utc_date, utc_month, utc_year
+from churnlens.functions.sketches import approx_distinct
 from churnlens.functions.segments import LABEL_RULES
 from churnlens.sources.tables import STATE_COLUMNS
 
@@ -99,19 +100,18 @@ def daily_update_counts(updates: DataFrame) -> DataFrame:
     )
 
 
-def distinct_updated_customers_daily_approx(
-    updates: DataFrame, relative_sd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
+def distinct_updated_customers_daily_approx(updates: DataFrame, exact_below: int = 200) -> DataFrame:
     """Per UTC event day: exact distinct changes and an estimate of distinct customers.
 
-    The estimate is a HyperLogLog++ sketch per day. Days whose estimate is at
+    The estimate is an HLL sketch per day, of fixed size however many
+    customers change that day. Days whose estimate is at
     most ``exact_below`` are recounted exactly, which is cheap because those
     days hold few customers, so small counts are exact.
     """
     d = distinct_updates(updates).withColumn("event_date", utc_date("event_ts"))
     approx = d.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("updates"),
-        F.approx_count_distinct("customer_id", relative_sd).alias("_approx"),
+        approx_distinct(F.col("customer_id")).alias("_approx"),
     )
     small_days = approx.where(F.col("_approx") <= exact_below).select("event_date")
     exact = (

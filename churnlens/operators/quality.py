@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions import flag_label, parse_join_date
+from churnlens.functions.sketches import approx_distinct, sketchable
 from churnlens.functions.segments import LABEL_RULES
 from churnlens.operators.cleaning import active_conflict
 
@@ -99,20 +100,19 @@ def categorical_profile(tables: dict[str, DataFrame], max_distinct: int = 20) ->
 def categorical_profile_approx(
     tables: dict[str, DataFrame],
     max_distinct: int = 20,
-    relative_sd: float = 0.01,
     exact_below: int = 200,
 ) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, made exact where they are small.
+    """Distinct counts from HLL sketches, made exact where they are small.
 
-    Each column gets a fixed-size sketch (``approx_count_distinct``), so the
-    pass needs no shuffle of values. Columns whose estimate is at most
+    Each column gets a fixed-size sketch, so the pass shuffles only sketches,
+    never values. Columns whose estimate is at most
     ``exact_below`` are recounted exactly in a second pass; their distinct
     values are few, so that pass is cheap, and small counts and the
     categorical test become exact.
     """
     parts = []
     for name, df in tables.items():
-        row = df.agg(*[F.approx_count_distinct(F.col(c), relative_sd).alias(c) for c in df.columns])
+        row = df.agg(*[approx_distinct(sketchable(df, c)).alias(c) for c in df.columns])
         estimates = {r["column_name"]: r["distinct_count"] for r in row.unpivot(
             [], df.columns, "column_name", "distinct_count").collect()}
         small = [c for c, v in estimates.items() if v <= exact_below]
