@@ -55,3 +55,23 @@ def retention_offer_effect(joined: DataFrame, contacts: DataFrame) -> DataFrame:
         )
         .withColumn("churn_rate", rate(F.col("churned_customers"), F.col("total_customers")))
     )
+
+
+def contact_outcome_churn(joined: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Churn rate of the customers reached through each contact channel and outcome.
+
+    Contacts are reduced to distinct (key, channel, outcome) before the join,
+    so a customer contacted many times the same way counts once per cell.
+    """
+    cells = contacts.where(F.col("customer_key").isNotNull()).select(
+        "customer_key", "channel", "outcome"
+    ).distinct()
+    reached = with_customer_key(joined).select("customer_key", "exited").join(cells, "customer_key")
+    return (
+        reached.groupBy("channel", "outcome")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("exited") == 1).alias("churned_customers"),
+        )
+        .withColumn("churn_rate", rate(F.col("churned_customers"), F.col("customers")))
+    )

@@ -178,3 +178,49 @@ def validate_account_updates(updates: DataFrame, accounts: DataFrame) -> DataFra
         .when(score.isNotNull() & ~score.between(300, 850), F.lit("score_out_of_range"))
     )
     return d.select("update_id", "customer_id", "event_ts", reason.alias("reason"), *STATE_COLUMNS, "load_ts", "channel")
+
+
+def balance_change_summary(updates: DataFrame) -> DataFrame:
+    """Per customer: number of distinct changes, first and last recorded balance and the drain.
+
+    The first and last changes are the ``min`` and ``max`` of the change
+    struct, so the summary aggregates partially and a hot customer never
+    lands whole in one task.
+    """
+    change = F.struct("event_ts", "load_ts", "update_id", "balance")
+    return (
+        updates.groupBy("customer_id")
+        .agg(
+            F.count_distinct("update_id").alias("updates"),
+            F.min(change).alias("_first"),
+            F.max(change).alias("_last"),
+        )
+        .select(
+            "customer_id",
+            "updates",
+            F.col("_first.event_ts").alias("first_event_ts"),
+            F.col("_first.balance").alias("first_balance"),
+            F.col("_last.event_ts").alias("last_event_ts"),
+            F.col("_last.balance").alias("last_balance"),
+            (F.col("_last.balance") - F.col("_first.balance")).alias("balance_change"),
+        )
+    )
+
+
+def feed_channel_mix(updates: DataFrame) -> DataFrame:
+    """Distinct changes per UTC month and loading channel, with the channel's share of the month."""
+    counts = (
+        distinct_updates(updates)
+        .groupBy(
+            utc_year("event_ts").alias("event_year"),
+            utc_month("event_ts").alias("event_month"),
+            "channel",
+        )
+        .agg(F.count(F.lit(1)).alias("updates"))
+    )
+    from pyspark.sql import Window
+
+    month = Window.partitionBy("event_year", "event_month")
+    return counts.withColumn(
+        "share_of_month", F.col("updates").cast("double") / F.sum("updates").over(month)
+    ).orderBy("event_year", "event_month", F.asc_nulls_last("channel"))

@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,7 +78,7 @@ def kmeans_segments(
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
     points = scaled.select("customer_id", *zcols).persist()
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_refinements):
         assigned = _assign(points, zcols, centres)
@@ -150,7 +150,7 @@ def churn_model_pipeline(seed: int = 11) -> Pipeline:
             ),
             OneHotEncoder(inputCols=["gender_ix", "region_ix"], outputCols=["gender_oh", "region_oh"]),
             VectorAssembler(inputCols=imputed + ["gender_oh", "region_oh"], outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
         ]
     )
 
@@ -252,11 +252,11 @@ def churn_drivers(joined: DataFrame, smoothing: float = 0.5) -> DataFrame:
 TENURE_SEGMENT = ["region", "age_bracket", "segment_products"]
 
 
-def tenure_value_model(joined: DataFrame, seed: int = 13) -> DataFrame:
+def tenure_value_model(joined: DataFrame) -> DataFrame:
     """Predicted tenure and tenure value (predicted tenure times mean balance) per segment.
 
-    A gradient-boosted regression learns tenure from the customer's
-    attributes (the exit flag excluded). Segments of region, age bracket and
+    A linear regression learns tenure from the customer's attributes (the
+    exit flag excluded); it fits in one distributed pass over the data. Segments of region, age bracket and
     product count then report their observed and predicted mean tenure, mean
     balance, churn rate and the resulting tenure value.
     """
@@ -277,7 +277,7 @@ def tenure_value_model(joined: DataFrame, seed: int = 13) -> DataFrame:
             StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["region_ix"], outputCols=["region_oh"]),
             VectorAssembler(inputCols=imputed + ["region_oh"], outputCol="features"),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=seed),
+            LinearRegression(labelCol="label", featuresCol="features", regParam=0.01),
         ]
     )
     predicted = pipeline.fit(data).transform(data)

@@ -52,3 +52,19 @@ def retention_offer_effect(spark: SparkSession, source: str) -> DataFrame:
     """Churn rate of customers offered retention against the others."""
     t = BankTables(spark, source)
     return contacts.retention_offer_effect(t.joined, t.contacts)
+
+
+def balance_change_summary(spark: SparkSession, source: str) -> DataFrame:
+    """First and last recorded balance of each customer in the change feed."""
+    return feed.balance_change_summary(BankTables(spark, source).updates)
+
+
+def feed_channel_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Changes per month and loading channel."""
+    return feed.feed_channel_mix(BankTables(spark, source).updates)
+
+
+def contact_outcome_churn(spark: SparkSession, source: str) -> DataFrame:
+    """Churn rate of customers per contact channel and outcome."""
+    t = BankTables(spark, source)
+    return contacts.contact_outcome_churn(t.joined, t.contacts)

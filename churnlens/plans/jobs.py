@@ -104,8 +104,9 @@ def run_apply_account_updates(
     """Merge the change feed into the versioned account table.
 
     The account table lives at ``table_root`` as numbered versions; when it
-    has none yet, version 0 is seeded from ``bankchurn``. The merge writes the
-    next version and leaves the previous one readable. A run that stops
+    has none yet, the delivered ``bankchurn`` table is the base (version 0,
+    read in place, never copied). The merge writes the next version and
+    leaves the previous one readable. A run that stops
     before committing leaves no version behind, and running again writes the
     same version, so a change is never applied twice; merging the same feed
     into its own result changes nothing.
@@ -113,15 +114,14 @@ def run_apply_account_updates(
     root = _out(spark, table_root, "accounts")
     table = VersionedTable(spark, root)
     versions = table.versions()
-    if not versions:
-        seed = read_table(spark, source, "bankchurn").withColumn(
+    if versions:
+        current = table.read(versions[-1])
+    else:
+        current = read_table(spark, source, "bankchurn").withColumn(
             "last_event_ts", F.lit(None).cast("timestamp")
         )
-        table.commit(seed, 0)
-        versions = [0]
-    current = table.read(versions[-1])
     merged = feed.apply_account_updates(current, read_table(spark, source, "account_updates"))
-    new_version = versions[-1] + 1
+    new_version = (versions[-1] if versions else 0) + 1
     table.commit(merged, new_version)
     return JobResult(table.read(new_version), table.path(new_version), {"version": new_version})
 
@@ -165,16 +165,17 @@ def run_invalid_account_values(spark: SparkSession, source: str, output: str | N
 
 
 def run_rename_card_column(spark: SparkSession, source: str, table_root: str | None = None) -> JobResult:
-    """Store the account table with the card flag renamed as its next version."""
+    """Store the account table with the card flag renamed as its next version.
+
+    The delivered table is the base version when the versioned table is new.
+    """
     root = _out(spark, table_root, "accounts_renamed")
     table = VersionedTable(spark, root)
     versions = table.versions()
-    if not versions:
-        table.commit(read_table(spark, source, "bankchurn"), 0)
-        versions = [0]
-    renamed = cleaning.rename_card_column(table.read(versions[-1]))
-    table.commit(renamed, versions[-1] + 1)
-    return JobResult(table.read(versions[-1] + 1), table.path(versions[-1] + 1))
+    current = table.read(versions[-1]) if versions else read_table(spark, source, "bankchurn")
+    new_version = (versions[-1] if versions else 0) + 1
+    table.commit(cleaning.rename_card_column(current), new_version)
+    return JobResult(table.read(new_version), table.path(new_version), {"version": new_version})
 
 
 SHEET_ROWS_PER_FILE = 1_000_000
@@ -263,18 +264,19 @@ def run_churn_report_suite(spark: SparkSession, source: str, output: str | None
     """Clean both raw tables, then write every churn and segmentation report.
 
     The reports read the published clean snapshots rather than re-deriving
-    them from the raw tables, which also cuts their lineage. Each report is
+    them from the raw tables, which also cuts their lineage. The
+    customer-account join is written once as its own snapshot, so the twenty
+    reports over joined rows scan it instead of each shuffling both tables. Each report is
     written to ``<output>/reports/<name>``. The returned table lists the
     reports with their row counts and locations (one row per report).
     """
     root = _out(spark, output, "churn_report_suite")
     customers = run_clean_customers(spark, source, f"{root}/clean/customers")
     accounts = run_clean_accounts(spark, source, f"{root}/clean/accounts")
-    inputs = {
-        "customers": customers.table,
-        "accounts": accounts.table,
-        "joined": customers.table.join(accounts.table, "customer_id", "inner"),
-    }
+    joined = write_snapshot(
+        customers.table.join(accounts.table, "customer_id", "inner"), f"{root}/clean/joined"
+    )
+    inputs = {"customers": customers.table, "accounts": accounts.table, "joined": joined}
     written = []
     for name, kind in SUITE_REPORTS.items():
         report = getattr(analyses, name)(inputs[kind])
