@@ -156,28 +156,50 @@ def apply_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
-def validate_account_updates(updates: DataFrame, accounts: DataFrame) -> DataFrame:
+UNKNOWN_BROADCAST_LIMIT = 2_000_000
+
+
+def unknown_customers(updates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customer ids that appear in the feed but have no account row.
+
+    The feed's ids are reduced to distinct values first (a partial
+    aggregate, so a hot customer costs one row per map task), then
+    anti-joined with the account ids; neither side of that join is skewed.
+    """
+    feed_ids = updates.select("customer_id").distinct()
+    return feed_ids.join(accounts.select("customer_id"), "customer_id", "left_anti")
+
+
+def validate_account_updates(
+    updates: DataFrame, accounts: DataFrame, broadcast_limit: int = UNKNOWN_BROADCAST_LIMIT
+) -> DataFrame:
     """Every distinct change with the first rule it fails, or NULL when accepted.
 
     Rules in order: ``unknown_customer``, ``exited_missing``, ``bad_flag``,
-    ``score_out_of_range``. The known-customer lookup is a left join on the
-    customer key; adaptive execution splits the hot customer's partition
-    when the feed is skewed.
+    ``score_out_of_range``. The feed is never shuffled by customer: the set
+    of unknown customers is counted and, when it is within
+    ``broadcast_limit`` ids, broadcast to the changes; otherwise it is
+    joined by a shuffle, where adaptive execution splits a hot customer's
+    partition.
     """
-    known = accounts.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    d = distinct_updates(updates).join(known, "customer_id", "left")
+    unknown = unknown_customers(updates, accounts).withColumn("_unknown", F.lit(True))
+    if unknown.count() <= broadcast_limit:
+        unknown = F.broadcast(unknown)
+    d = distinct_updates(updates).join(unknown, "customer_id", "left")
 
     def bad(c):
         return F.col(c).isNotNull() & ~F.col(c).isin(0, 1)
 
     score = F.col("credit_score")
     reason = (
-        F.when(F.col("_known").isNull(), F.lit("unknown_customer"))
+        F.when(F.col("_unknown").isNotNull(), F.lit("unknown_customer"))
         .when(F.col("exited").isNull(), F.lit("exited_missing"))
         .when(bad("has_credit_card") | bad("is_active_member") | bad("exited"), F.lit("bad_flag"))
         .when(score.isNotNull() & ~score.between(300, 850), F.lit("score_out_of_range"))
     )
-    return d.select("update_id", "customer_id", "event_ts", reason.alias("reason"), *STATE_COLUMNS, "load_ts", "channel")
+    return d.select(
+        "update_id", "customer_id", "event_ts", reason.alias("reason"), *STATE_COLUMNS, "load_ts", "channel"
+    )
 
 
 def balance_change_summary(updates: DataFrame) -> DataFrame:

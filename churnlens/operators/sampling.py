@@ -24,7 +24,7 @@ def stratified_sample(
     key: str,
     fraction: float = 0.01,
     seed: int = 42,
-    bucket_bits: int = 12,
+    bucket_bits: int = 14,
 ) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` distinct rows from each stratum of ``n`` rows.
 
