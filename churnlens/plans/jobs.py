@@ -11,6 +11,7 @@ function returns just the published table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -260,13 +261,17 @@ SUITE_REPORTS = {
 }
 
 
-def run_churn_report_suite(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
+def run_churn_report_suite(
+    spark: SparkSession, source: str, output: str | None = None, parallel_reports: int = 4
+) -> JobResult:
     """Clean both raw tables, then write every churn and segmentation report.
 
     The reports read the published clean snapshots rather than re-deriving
     them from the raw tables, which also cuts their lineage. The
     customer-account join is written once as its own snapshot, so the twenty
-    reports over joined rows scan it instead of each shuffling both tables. Each report is
+    reports over joined rows scan it instead of each shuffling both tables.
+    Up to ``parallel_reports`` reports are written at once as concurrent
+    Spark jobs. Each report is
     written to ``<output>/reports/<name>``. The returned table lists the
     reports with their row counts and locations (one row per report).
     """
@@ -277,13 +282,18 @@ def run_churn_report_suite(spark: SparkSession, source: str, output: str | None
         customers.table.join(accounts.table, "customer_id", "inner"), f"{root}/clean/joined"
     )
     inputs = {"customers": customers.table, "accounts": accounts.table, "joined": joined}
-    written = []
-    for name, kind in SUITE_REPORTS.items():
+
+    def publish(item):
+        name, kind = item
         report = getattr(analyses, name)(inputs[kind])
         path = f"{root}/reports/{name}"
         obs = Observation(name)
         report.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        written.append((name, int(obs.get["rows"]), path))
+        return name, int(obs.get["rows"]), path
+
+    # independent reports run as concurrent Spark jobs sharing the executors
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        written = list(pool.map(publish, SUITE_REPORTS.items()))
     summary = spark.createDataFrame(written, "report string, row_count bigint, path string")
     return JobResult(summary, root, {"reports": len(written), **customers.metrics, **accounts.metrics})
 
