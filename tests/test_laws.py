@@ -181,3 +181,14 @@ def test_exact_percentiles_fall_back_when_bracket_misses(spark):
         lo = int(pos)
         expect = Decimal(vals[lo]) + (pos - lo) * (Decimal(vals[min(lo + 1, len(vals) - 1)]) - Decimal(vals[lo]))
         assert v == expect
+
+
+def test_report_suite_publishes_every_report(spark, small_dir, scratch):
+    result = jobs.run_churn_report_suite(spark, small_dir, scratch + "/suite")
+    listed = {r.report: r for r in result.table.collect()}
+    assert set(listed) == set(jobs.SUITE_REPORTS)
+    t = BankTables(spark, small_dir)
+    direct = analyses.geography_churn_rank(t.joined).collect()
+    written = spark.read.parquet(listed["geography_churn_rank"].path).collect()
+    assert_same_rows(written, direct, "suite report")
+    assert listed["geography_churn_rank"].row_count == len(direct)
