@@ -21,14 +21,29 @@ def with_customer_key(customers: DataFrame) -> DataFrame:
 def customer_key_join(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each customer with every contact filed under its key, or one row of NULLs.
 
-    A left outer equi-join on the key; contacts without a customer and
-    contacts with a NULL key fall away.
+    Written as an inner join plus the customers that match no contact, not
+    as a left outer join: adaptive execution can split a hot key's partition
+    on either side of an inner join but only on the left side of a left
+    join, and one key may hold a large share of the contacts. The customers
+    without contacts come from an anti join against the distinct contact
+    keys, which are reduced before they are shuffled. Contacts matching no
+    customer, and NULL keys, fall away.
     """
     keyed = with_customer_key(customers).select("customer_id", "customer_key")
     c = contacts.where(F.col("customer_key").isNotNull()).select(
         "customer_key", "contact_id", "contact_ts", "channel", "outcome"
     )
-    return keyed.join(c, "customer_key", "left").select(
+    matched = keyed.join(c, "customer_key", "inner")
+    contact_keys = c.select("customer_key").distinct()
+    unmatched = keyed.join(contact_keys, "customer_key", "left_anti").select(
+        "customer_key",
+        "customer_id",
+        F.lit(None).cast("bigint").alias("contact_id"),
+        F.lit(None).cast("timestamp").alias("contact_ts"),
+        F.lit(None).cast("string").alias("channel"),
+        F.lit(None).cast("string").alias("outcome"),
+    )
+    return matched.unionByName(unmatched).select(
         "customer_id", "customer_key", "contact_id", "contact_ts", "channel", "outcome"
     )
 

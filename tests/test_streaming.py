@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from churnlens.operators import analyses, feed
 from churnlens.plans.tables import BankTables
