@@ -50,9 +50,17 @@ def account_state_as_of(updates: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF)
     return latest_account_state(updates, as_of)
 
 
-def distinct_updates(updates: DataFrame) -> DataFrame:
-    """One row per ``update_id`` (repeated deliveries are identical copies)."""
-    return updates.dropDuplicates(["update_id"])
+def distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``update_id``, keeping ``columns`` (all columns when none are named).
+
+    Repeated deliveries of an ``update_id`` are identical copies, so a
+    ``distinct`` over the kept columns removes them. Keeping only the
+    columns a report needs lets the scan read just those, and ``distinct``
+    runs as a hash aggregation that drops copies before the shuffle.
+    """
+    if columns:
+        updates = updates.select("update_id", *[c for c in columns if c != "update_id"])
+    return updates.distinct()
 
 
 def exits_by_month(updates: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def late_update_report(updates: DataFrame, threshold_seconds: int = 24 * 3600) -
     and the worst delay in whole seconds."""
     delay = F.unix_micros("load_ts") - F.unix_micros("event_ts")
     return (
-        distinct_updates(updates)
+        distinct_updates(updates, "event_ts", "load_ts")
         .withColumn("_delay", delay)
         .groupBy(utc_date("event_ts").alias("event_date"))
         .agg(
@@ -90,7 +98,7 @@ def late_update_report(updates: DataFrame, threshold_seconds: int = 24 * 3600) -
 def daily_update_counts(updates: DataFrame) -> DataFrame:
     """Per UTC event day: distinct changes, distinct customers and exit records."""
     return (
-        distinct_updates(updates)
+        distinct_updates(updates, "event_ts", "customer_id", "exited")
         .groupBy(utc_date("event_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("updates"),
@@ -108,7 +116,7 @@ def distinct_updated_customers_daily_approx(updates: DataFrame, exact_below: int
     most ``exact_below`` are recounted exactly, which is cheap because those
     days hold few customers, so small counts are exact.
     """
-    d = distinct_updates(updates).withColumn("event_date", utc_date("event_ts"))
+    d = distinct_updates(updates, "event_ts", "customer_id").withColumn("event_date", utc_date("event_ts"))
     approx = d.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("updates"),
         approx_distinct(F.col("customer_id")).alias("_approx"),
@@ -232,7 +240,7 @@ def balance_change_summary(updates: DataFrame) -> DataFrame:
 def feed_channel_mix(updates: DataFrame) -> DataFrame:
     """Distinct changes per UTC month and loading channel, with the channel's share of the month."""
     counts = (
-        distinct_updates(updates)
+        distinct_updates(updates, "event_ts", "channel")
         .groupBy(
             utc_year("event_ts").alias("event_year"),
             utc_month("event_ts").alias("event_month"),

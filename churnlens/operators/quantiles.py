@@ -5,8 +5,9 @@ aggregation buffer, which does not scale to a large table. The exact method
 here first brackets each wanted rank with approximate percentiles (a
 fixed-size sketch per partition), then counts values below the bracket and
 ranks only the distinct values inside it. Only a handful of scalars reach the
-driver. If a bracket misses its rank, that rank is recomputed over the whole
-value range, so the answer stays exact.
+driver. If a bracket misses its rank, it is widened step by step, and only
+after that is the rank recomputed over the whole value range, so the answer
+stays exact.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-APPROX_ACCURACY = 100_000
-BRACKET = 0.002
+APPROX_ACCURACY = 200_000
+BRACKET = 0.0005
+WIDENINGS = 4
 
 
 def _value_at_ranks(values: DataFrame, col: str, ranks: list[int], low, high) -> dict[int, object]:
@@ -52,25 +54,28 @@ def exact_percentiles(values: DataFrame, col: str, ps: list[float]) -> dict[floa
     Returns ``{p: value}``; values are ``None`` when there are no values.
     """
     data = values.select(col).where(F.col(col).isNotNull())
-    bounds = []
-    for p in ps:
-        bounds += [max(p - BRACKET, 0.0), min(p + BRACKET, 1.0)]
-    stats = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(col, bounds, APPROX_ACCURACY).alias("q"),
-    ).first()
-    n = stats["n"]
+    n = data.count()
     if n == 0:
         return {p: None for p in ps}
     result = {}
-    for i, p in enumerate(ps):
+    for p in ps:
         pos = Decimal(str(p)) * (n - 1)
         lo_rank = int(math.floor(pos))
         hi_rank = min(lo_rank + 1, n - 1)
         wanted = [lo_rank, hi_rank]
-        low, high = stats["q"][2 * i], stats["q"][2 * i + 1]
-        found = _value_at_ranks(data, col, wanted, low, high)
-        if len(found) < len(set(wanted)):
+        found = {}
+        width = BRACKET
+        # the sketch's rank error (n / accuracy) is far inside the bracket, so the
+        # first bracket nearly always holds both ranks; if not, widen it fourfold
+        for _ in range(WIDENINGS):
+            low, high = data.agg(
+                F.percentile_approx(col, [max(p - width, 0.0), min(p + width, 1.0)], APPROX_ACCURACY)
+            ).first()[0]
+            found = _value_at_ranks(data, col, wanted, low, high)
+            if len(found) == len(set(wanted)):
+                break
+            width *= 4
+        else:
             found = _value_at_ranks(data, col, wanted, None, None)
         v_lo, v_hi = Decimal(found[lo_rank]), Decimal(found[hi_rank])
         result[p] = v_lo + (pos - lo_rank) * (v_hi - v_lo)

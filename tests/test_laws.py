@@ -171,6 +171,8 @@ def test_exact_percentiles_fall_back_when_bracket_misses(spark):
     try:
         q.BRACKET = 0.0
         got = q.exact_percentiles(df, "v", [0.25, 0.5, 0.999])
+        q.BRACKET = 1e-9
+        assert q.exact_percentiles(df, "v", [0.25, 0.5, 0.999]) == got
     finally:
         q.BRACKET = saved
     vals = sorted(float(i // 1000) for i in range(5000))
