@@ -22,7 +22,7 @@ from churnlens.operators import analyses, cleaning, feed, quality
 from churnlens.operators.cleaning import active_conflict, dedupe_customers
 from churnlens.functions import strip_junk
 from churnlens.plans.tables import BankTables
-from churnlens.sources.storage import VersionedTable, work_path, write_snapshot
+from churnlens.sources.storage import VersionedTable, work_path, write_bucketed, write_snapshot
 from churnlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,28 @@ def run_clean_accounts(spark: SparkSession, source: str, output: str | None = No
     return JobResult(table, path, metrics)
 
 
+def publish_bucketed_clean_tables(
+    spark: SparkSession,
+    source: str,
+    prefix: str = "bank",
+    output: str | None = None,
+    buckets: int = 64,
+) -> dict[str, DataFrame]:
+    """Publish clean customers and accounts as catalog tables bucketed by customer.
+
+    ``<prefix>_customers`` and ``<prefix>_accounts`` share the bucket count,
+    so every later join of the two on ``customer_id`` reads matching buckets
+    side by side instead of shuffling both tables. Choose ``buckets`` so one
+    bucket of the larger table is a few hundred megabytes.
+    """
+    root = _out(spark, output, "bucketed")
+    t = BankTables(spark, source)
+    return {
+        "customers": write_bucketed(t.customers, f"{prefix}_customers", f"{root}/customers", "customer_id", buckets),
+        "accounts": write_bucketed(t.accounts, f"{prefix}_accounts", f"{root}/accounts", "customer_id", buckets),
+    }
+
+
 def run_apply_account_updates(
     spark: SparkSession, source: str, table_root: str | None = None
 ) -> JobResult:

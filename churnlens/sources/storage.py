@@ -129,3 +129,22 @@ class VersionedTable:
             old = self.read(base, schema=changes.schema)
             merged = old.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
         self.commit(merged, version)
+
+
+def write_bucketed(
+    df: DataFrame, table: str, path: str, key: str, buckets: int
+) -> DataFrame:
+    """Save ``df`` as an external catalog table at ``path``, bucketed and sorted by ``key``.
+
+    Two tables bucketed on the same key into the same number of buckets join
+    without a shuffle: each bucket of one meets the same bucket of the other.
+    Returns the table as read from the catalog.
+    """
+    (
+        df.write.mode("errorifexists")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)

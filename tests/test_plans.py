@@ -55,3 +55,22 @@ def test_join_reuses_dedup_partitioning(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
+
+
+def test_bucketed_clean_tables_join_without_shuffle(spark, small_dir, scratch):
+    from churnlens.plans import jobs
+
+    tables = jobs.publish_bucketed_clean_tables(spark, small_dir, "bucket_test", scratch, buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = tables["customers"].join(tables["accounts"], "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = joined.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("drop table if exists bucket_test_customers")
+        spark.sql("drop table if exists bucket_test_accounts")
+    assert "Exchange" not in plan
+    from churnlens.plans.tables import BankTables
+
+    assert rows == BankTables(spark, small_dir).joined.count()
