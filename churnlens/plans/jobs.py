@@ -227,6 +227,31 @@ def customer_risk_sheet_frame(t: BankTables) -> DataFrame:
     )
 
 
+def high_value_at_risk(spark: SparkSession, source: str, share: float = 0.10) -> DataFrame:
+    """Customers still with the bank, in the ``High`` risk tier, holding a top-``share`` balance.
+
+    The cut is the exact ``1 - share`` percentile of the balances of all
+    customers still with the bank (``exited = 0``), computed without gathering
+    the balances in one task; the rows are then a filter of the risk sheet,
+    largest balance first.
+    """
+    from churnlens.operators.quantiles import exact_percentiles
+
+    sheet = customer_risk_sheet_frame(BankTables(spark, source))
+    staying = sheet.where(F.col("exited") == 0)
+    cut = exact_percentiles(staying, "balance", [1 - share])[1 - share]
+    if cut is None:
+        return staying.where(F.lit(False)).select(*HIGH_VALUE_COLUMNS)
+    return (
+        staying.where((F.col("churn_risk") == "High") & (F.col("balance") >= F.lit(cut)))
+        .select(*HIGH_VALUE_COLUMNS)
+        .orderBy(F.desc("balance"), "customer_id")
+    )
+
+
+HIGH_VALUE_COLUMNS = ["customer_id", "surname", "geography", "age_bracket", "credit_band", "balance"]
+
+
 def run_customer_risk_sheet(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
     """Write the risk sheet partitioned by risk tier, in files a spreadsheet can open.
 
