@@ -14,9 +14,13 @@ class Delivery:
     """Table ``name`` cut into ``parts`` files, in ``load_ts`` arrival order when present,
     written into a stream folder a few files at a time."""
 
-    def __init__(self, src_dir, name, out_dir, parts):
+    def __init__(self, src_dir, name, out_dir, parts, shuffle_seed=None):
         table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
-        if "load_ts" in table.column_names:
+        if shuffle_seed is not None:
+            import numpy as np
+
+            table = table.take(np.random.default_rng(shuffle_seed).permutation(table.num_rows))
+        elif "load_ts" in table.column_names:
             table = table.sort_by("load_ts")
         size = -(-table.num_rows // parts)
         self.slices = [table.slice(i * size, size) for i in range(parts)]
@@ -82,3 +86,29 @@ def test_replayed_version_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "c"), (3, "d")]
     assert t.versions() == [1, 2]
     assert sorted(tuple(r) for r in t.read(1).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_latest_state_ignores_arrival_order(spark, odd_dir, scratch):
+    src = os.path.join(scratch, "src")
+    delivery = Delivery(odd_dir, "account_updates", src, 7, shuffle_seed=3)
+    delivery.send(4)
+    root = os.path.join(scratch, "run")
+    feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=3)
+    delivery.send()
+    run = feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=1)
+    got = run.table(spark, "state").read().select(*feeds.LATEST_COLUMNS).collect()
+    want = feed.latest_account_state(BankTables(spark, odd_dir).updates).collect()
+    assert_same_rows(got, want, "latest state, shuffled arrival")
+
+
+def test_daily_counts_ignore_arrival_order(spark, odd_dir, scratch):
+    src = os.path.join(scratch, "src")
+    delivery = Delivery(odd_dir, "account_updates", src, 4, shuffle_seed=5)
+    delivery.send(3)
+    root = os.path.join(scratch, "run")
+    feeds.run_stream_daily_update_counts(spark, src, root, max_files_per_trigger=2)
+    delivery.send()
+    run = feeds.run_stream_daily_update_counts(spark, src, root)
+    got = run.table(spark, "days").read().select("event_date", "updates", "customers", "exit_updates").collect()
+    want = feed.daily_update_counts(BankTables(spark, odd_dir).updates).collect()
+    assert_same_rows(got, want, "daily counts, shuffled arrival")
