@@ -22,7 +22,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result as Parquet to this new location")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"churnlens-{args.name}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"churnlens-{args.name}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = names[args.name](spark, args.source)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
