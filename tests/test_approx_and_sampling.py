@@ -115,3 +115,18 @@ def test_stratified_sample_with_a_hot_stratum(spark):
     out = stratified_sample(df, "s", "id", fraction=0.013, seed=1, bucket_bits=6)
     counts = {r.s: r.n for r in out.groupBy("s").agg(F.count("*").alias("n")).collect()}
     assert counts == {"hot": math.ceil(18_000 * 0.013), "cold": 13, None: 13}
+
+
+def test_stratified_sample_equals_brute_force_selection(spark, odd_dir):
+    """The bucketed cut picks exactly the rows a full sort per stratum would pick."""
+    from churnlens.operators.sampling import stratified_sample
+
+    joined = BankTables(spark, odd_dir).joined.select("customer_id", "geography", "exited")
+    got = sorted(r.customer_id for r in stratified_sample(joined, "geography", "customer_id", 0.05, 9, 6).collect())
+    keyed = joined.select("customer_id", "geography", F.xxhash64("customer_id", F.lit(9)).alias("h")).toPandas()
+    keyed["g"] = keyed["geography"].fillna("\0null")
+    want = []
+    for _, group in keyed.groupby("g"):
+        take = math.ceil(len(group) * 5 / 100)
+        want += list(group.sort_values(["h", "customer_id"]).head(take)["customer_id"])
+    assert got == sorted(want)

@@ -65,3 +65,17 @@ def test_tenure_value_model_covers_every_customer(spark, small_dir):
     out = models.tenure_value_model(spark, small_dir)
     total = out.agg(F.sum("customers")).first()[0]
     assert total == BankTables(spark, small_dir).joined.where("tenure is not null").count()
+
+
+def test_churn_driver_values_match_pandas(spark, small_dir):
+    """Information value of each attribute recomputed from the segment rows in pandas."""
+    joined = BankTables(spark, small_dir).joined
+    segs = modeling.churn_driver_segments(joined).toPandas()
+    got = {r.attribute: r.information_value for r in modeling.churn_drivers(joined).collect()}
+    for attr in [c for c in segs.columns if c != "exited"]:
+        cells = segs.groupby(attr).agg(customers=("exited", "size"), churned=("exited", lambda s: int((s == 1).sum())))
+        churned = cells["churned"] + 0.5
+        stayed = cells["customers"] - cells["churned"] + 0.5
+        pc, ps = churned / churned.sum(), stayed / stayed.sum()
+        iv = float(((pc - ps) * (pc / ps).map(math.log)).sum())
+        assert got[attr] == pytest.approx(iv, rel=1e-9)
