@@ -54,27 +54,33 @@ def exact_percentiles(values: DataFrame, col: str, ps: list[float]) -> dict[floa
     Returns ``{p: value}``; values are ``None`` when there are no values.
     """
     data = values.select(col).where(F.col(col).isNotNull())
-    n = data.count()
+    bounds = []
+    for p in ps:
+        bounds += [max(p - BRACKET, 0.0), min(p + BRACKET, 1.0)]
+    stats = data.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(col, bounds, APPROX_ACCURACY).alias("q")
+    ).first()
+    n = stats["n"]
     if n == 0:
         return {p: None for p in ps}
     result = {}
-    for p in ps:
+    for i, p in enumerate(ps):
         pos = Decimal(str(p)) * (n - 1)
         lo_rank = int(math.floor(pos))
         hi_rank = min(lo_rank + 1, n - 1)
         wanted = [lo_rank, hi_rank]
-        found = {}
+        low, high = stats["q"][2 * i], stats["q"][2 * i + 1]
         width = BRACKET
         # the sketch's rank error (n / accuracy) is far inside the bracket, so the
         # first bracket nearly always holds both ranks; if not, widen it fourfold
         for _ in range(WIDENINGS):
-            low, high = data.agg(
-                F.percentile_approx(col, [max(p - width, 0.0), min(p + width, 1.0)], APPROX_ACCURACY)
-            ).first()[0]
             found = _value_at_ranks(data, col, wanted, low, high)
             if len(found) == len(set(wanted)):
                 break
             width *= 4
+            low, high = data.agg(
+                F.percentile_approx(col, [max(p - width, 0.0), min(p + width, 1.0)], APPROX_ACCURACY)
+            ).first()[0]
         else:
             found = _value_at_ranks(data, col, wanted, None, None)
         v_lo, v_hi = Decimal(found[lo_rank]), Decimal(found[hi_rank])
