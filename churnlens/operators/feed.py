@@ -122,8 +122,11 @@ def distinct_updated_customers_daily_approx(updates: DataFrame, exact_below: int
         approx_distinct(F.col("customer_id")).alias("_approx"),
     )
     small_days = approx.where(F.col("_approx") <= exact_below).select("event_date")
+    # repeated deliveries cannot change a distinct-customer count, so the recount
+    # filters the raw feed to the small days before anything is shuffled
     exact = (
-        d.join(small_days, "event_date", "left_semi")
+        updates.select("customer_id", utc_date("event_ts").alias("event_date"))
+        .join(small_days, "event_date", "left_semi")
         .groupBy("event_date")
         .agg(F.count_distinct("customer_id").alias("_exact"))
     )

@@ -6,8 +6,9 @@ sample is repeatable and each row of a stratum is equally likely. A stratum of
 find that cut without ranking a large stratum in one task, the keys are first
 counted per (stratum, key bucket) - a small aggregate of at most
 ``2**bucket_bits`` rows per stratum - and a running sum over those counts
-finds the bucket holding the cut. Rows of earlier buckets are kept outright;
-only the rows of the one boundary bucket are ranked.
+finds the bucket holding the cut. One more pass keeps the rows of earlier
+buckets and the first rows of the boundary bucket; ranking happens only
+inside buckets, each a bounded slice of its stratum.
 """
 
 from __future__ import annotations
@@ -49,15 +50,17 @@ def stratified_sample(
         .withColumn("_take", F.call_function("div", F.col("_n") * num + (den - 1), F.lit(den)))
         .withColumn("_before", F.col("_upto") - F.col("_cnt"))
     )
-    # buckets entirely inside the sample, and the one bucket the cut falls in
-    full = hist.where(F.col("_upto") <= F.col("_take")).select("_s", "_b")
-    cut = hist.where((F.col("_before") < F.col("_take")) & (F.col("_upto") > F.col("_take"))).select(
-        "_s", "_b", (F.col("_take") - F.col("_before")).alias("_need")
+    # per (stratum, bucket): keep it whole, keep its first _need rows, or drop it
+    decision = hist.where(F.col("_before") < F.col("_take")).select(
+        "_s",
+        "_b",
+        F.when(F.col("_upto") > F.col("_take"), F.col("_take") - F.col("_before")).alias("_need"),
     )
-    kept_full = keyed.join(full, ["_s", "_b"], "left_semi")
-    boundary = keyed.join(cut, ["_s", "_b"], "inner")
-    ranked = boundary.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_s", "_b").orderBy("_h", key))
-    ).where(F.col("_r") <= F.col("_need"))
-    cols = df.columns
-    return kept_full.select(*cols).unionByName(ranked.select(*cols))
+    # every bucket holds about n / 2**bucket_bits rows, so ranking inside a bucket is bounded
+    in_bucket = Window.partitionBy("_s", "_b").orderBy("_h", key)
+    chosen = (
+        keyed.join(decision, ["_s", "_b"], "inner")
+        .withColumn("_r", F.row_number().over(in_bucket))
+        .where(F.col("_need").isNull() | (F.col("_r") <= F.col("_need")))
+    )
+    return chosen.select(*df.columns)
