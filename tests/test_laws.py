@@ -194,3 +194,26 @@ def test_report_suite_publishes_every_report(spark, small_dir, scratch):
     written = spark.read.parquet(listed["geography_churn_rank"].path).collect()
     assert_same_rows(written, direct, "suite report")
     assert listed["geography_churn_rank"].row_count == len(direct)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "balance_by_geography", "gender_income_rank", "geography_churn_rank", "salary_balance_corr",
+        "segment_churn_rollup", "tenure_retention_curve", "churn_rate_by_cohort", "exited_tenure_by_age",
+    ],
+)
+def test_partitioning_changes_no_result(spark, bank, name):
+    fn = getattr(analyses, name)
+    one = cleaning.clean_customer_frame(bank.raw_customers.coalesce(1))
+    many = cleaning.clean_customer_frame(bank.raw_customers.repartition(13))
+    a_one = cleaning.repair_active_flag(bank.raw_accounts.coalesce(1))
+    a_many = cleaning.repair_active_flag(bank.raw_accounts.repartition(17))
+    arg = fn.__code__.co_varnames[0]
+    if arg == "joined":
+        left, right = fn(one.join(a_one, "customer_id")), fn(many.join(a_many, "customer_id"))
+    elif arg == "customers":
+        left, right = fn(one), fn(many)
+    else:
+        left, right = fn(a_one), fn(a_many)
+    assert_same_rows(left.collect(), right.collect(), name)
