@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens import streaming
-from churnlens.plans import feed, jobs, models, quality, reports
+from churnlens.plans import feed, jobs, models, quality, reports, risk
 
-_MODULES = [reports, quality, feed, jobs, models]
+_MODULES = [reports, quality, feed, risk, jobs, models]
 
 _STREAMS = {
     "stream_latest_account_state": streaming.stream_latest_account_state,

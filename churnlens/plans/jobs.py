@@ -17,10 +17,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions import parse_join_date
+from churnlens.functions import parse_join_date, strip_junk
 from churnlens.operators import analyses, cleaning, feed, quality
 from churnlens.operators.cleaning import active_conflict, dedupe_customers
-from churnlens.functions import strip_junk
+from churnlens.plans.risk import customer_risk_sheet_frame
 from churnlens.plans.tables import BankTables
 from churnlens.sources.storage import VersionedTable, work_path, write_bucketed, write_snapshot
 from churnlens.sources.tables import read_table
@@ -204,54 +204,6 @@ def run_rename_card_column(spark: SparkSession, source: str, table_root: str | N
 SHEET_ROWS_PER_FILE = 1_000_000
 
 
-def customer_risk_sheet_frame(t: BankTables) -> DataFrame:
-    """One wide row per joined customer with segments, repaired flag, category and tier."""
-    from churnlens.functions import age_bracket, churn_risk_tier, credit_band
-
-    with_category = cleaning.lookup_exit_category(t.accounts, t.exit_categories)
-    joined = t.customers.join(with_category, "customer_id", "inner")
-    return joined.select(
-        "customer_id",
-        "surname",
-        "geography",
-        "gender",
-        "age",
-        "bank_doj",
-        "balance",
-        "exited",
-        age_bracket("age").alias("age_bracket"),
-        credit_band("credit_score").alias("credit_band"),
-        "is_active_member",
-        "exit_category",
-        churn_risk_tier("tenure", "num_of_products").alias("churn_risk"),
-    )
-
-
-def high_value_at_risk(spark: SparkSession, source: str, share: float = 0.10) -> DataFrame:
-    """Customers still with the bank, in the ``High`` risk tier, holding a top-``share`` balance.
-
-    The cut is the exact ``1 - share`` percentile of the balances of all
-    customers still with the bank (``exited = 0``), computed without gathering
-    the balances in one task; the rows are then a filter of the risk sheet,
-    largest balance first.
-    """
-    from churnlens.operators.quantiles import exact_percentiles
-
-    sheet = customer_risk_sheet_frame(BankTables(spark, source))
-    staying = sheet.where(F.col("exited") == 0)
-    cut = exact_percentiles(staying, "balance", [1 - share])[1 - share]
-    if cut is None:
-        return staying.where(F.lit(False)).select(*HIGH_VALUE_COLUMNS)
-    return (
-        staying.where((F.col("churn_risk") == "High") & (F.col("balance") >= F.lit(cut)))
-        .select(*HIGH_VALUE_COLUMNS)
-        .orderBy(F.desc("balance"), "customer_id")
-    )
-
-
-HIGH_VALUE_COLUMNS = ["customer_id", "surname", "geography", "age_bracket", "credit_band", "balance"]
-
-
 def run_customer_risk_sheet(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
     """Write the risk sheet partitioned by risk tier, in files a spreadsheet can open.
 
