@@ -176,6 +176,19 @@ def train_churn_classifier(joined: DataFrame, model_path: str | None = None):
     return model, scored.select("customer_id", "churn_probability"), auc
 
 
+def score_churn(model_path: str, joined: DataFrame) -> DataFrame:
+    """Churn probability of each customer from a saved churn model.
+
+    ``joined`` holds customers joined to their accounts, as for training;
+    the saved pipeline imputes, encodes and scores them in one pass.
+    """
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    scored = model.transform(churn_features(joined))
+    return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
+
+
 def churn_driver_segments(joined: DataFrame) -> DataFrame:
     """The attributes churn is compared across, each as a text segment per customer."""
     balance = F.col("balance")

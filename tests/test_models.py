@@ -51,6 +51,11 @@ def test_churn_classifier_held_out_auc(spark, scratch):
     stats = scores.agg(F.min("churn_probability"), F.max("churn_probability"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == BankTables(spark, source).joined.count()
+    # the saved model scores the same customers to the same probabilities
+    rescored = modeling.score_churn(saved, BankTables(spark, source).joined)
+    diff = scores.join(rescored.withColumnRenamed("churn_probability", "again"), "customer_id")
+    assert diff.where(F.col("churn_probability") != F.col("again")).count() == 0
+    assert diff.count() == stats[2]
 
 
 def test_churn_drivers_rank_every_attribute(spark, small_dir):
