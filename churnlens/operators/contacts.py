@@ -90,3 +90,46 @@ def contact_outcome_churn(joined: DataFrame, contacts: DataFrame) -> DataFrame:
         )
         .withColumn("churn_rate", rate(F.col("churned_customers"), F.col("customers")))
     )
+
+
+def exits_with_prior_contact(
+    customers: DataFrame, updates: DataFrame, contacts: DataFrame, days: int = 30
+) -> DataFrame:
+    """Per month of first exit: customers who left, and how many were contacted shortly before.
+
+    A customer's first exit is the earliest change with ``exited = 1`` in the
+    feed (a partial ``min`` per customer, so a hot account never lands whole
+    in one task). A contact counts when its time lies within ``days`` days
+    before the exit, exit instant included. Contacts are reduced to their
+    key and time before the join; the joins are inner equi-joins, which
+    adaptive execution can split on a hot key.
+    """
+    from churnlens.functions import utc_month, utc_year
+
+    first_exit = (
+        updates.where(F.col("exited") == 1).groupBy("customer_id").agg(F.min("event_ts").alias("exit_ts"))
+    )
+    keyed = with_customer_key(customers).select("customer_id", "customer_key")
+    reached = (
+        contacts.where(F.col("customer_key").isNotNull())
+        .select("customer_key", "contact_ts")
+        .join(keyed, "customer_key")
+        .join(first_exit, "customer_id")
+        .where(
+            (F.col("contact_ts") <= F.col("exit_ts"))
+            & (F.col("contact_ts") >= F.col("exit_ts") - F.make_dt_interval(F.lit(days)))
+        )
+        .select("customer_id")
+        .distinct()
+        .withColumn("_contacted", F.lit(True))
+    )
+    return (
+        first_exit.join(reached, "customer_id", "left")
+        .groupBy(utc_year("exit_ts").alias("exit_year"), utc_month("exit_ts").alias("exit_month"))
+        .agg(
+            F.count(F.lit(1)).alias("exited_customers"),
+            F.count_if(F.col("_contacted").isNotNull()).alias("contacted_before_exit"),
+        )
+        .withColumn("contacted_share", rate(F.col("contacted_before_exit"), F.col("exited_customers")))
+        .orderBy("exit_year", "exit_month")
+    )

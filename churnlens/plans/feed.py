@@ -68,3 +68,9 @@ def contact_outcome_churn(spark: SparkSession, source: str) -> DataFrame:
     """Churn rate of customers per contact channel and outcome."""
     t = BankTables(spark, source)
     return contacts.contact_outcome_churn(t.joined, t.contacts)
+
+
+def exits_with_prior_contact(spark: SparkSession, source: str) -> DataFrame:
+    """Customers leaving per month and the share contacted in the 30 days before."""
+    t = BankTables(spark, source)
+    return contacts.exits_with_prior_contact(t.customers, t.updates, t.contacts)
