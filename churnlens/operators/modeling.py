@@ -69,14 +69,17 @@ def kmeans_segments(
     Spark ML's k-means (k-means|| initialisation) gives starting centres.
     Lloyd steps then run until the centroids (the means of their members)
     stop moving, so every customer is at its nearest centroid and each
-    centroid is the mean of its members. An empty cluster is re-seeded at
-    the customer farthest from its centroid. Each step is one distributed
+    centroid is the mean of its members. Empty clusters are re-seeded at
+    the customers farthest from their centroids. Each step is one distributed
     pass; only the ``k`` centroids travel to the driver.
     """
     base = joined.select("customer_id", *SEGMENT_FEATURES).dropna()
     scaled = standardize(base, SEGMENT_FEATURES)
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
     points = scaled.select("customer_id", *zcols).persist()
+    customers = points.count()
+    if customers < k:
+        raise ValueError(f"cannot form {k} clusters from {customers} customers")
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -84,16 +87,18 @@ def kmeans_segments(
         assigned = _assign(points, zcols, centres)
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
         means = {r["cluster"]: [r[c] for c in zcols] for r in rows}
-        if len(means) < k:
-            far = assigned.agg(F.max_by(F.struct(*zcols), "_d2").alias("p")).first()["p"]
-            for i in range(k):
-                if i not in means:
-                    means[i] = [float(x) for x in far]
-                    break
+        missing = [i for i in range(k) if i not in means]
+        if missing:
+            # re-seed empty clusters at the customers farthest from their centroids
+            far = assigned.orderBy(F.desc("_d2")).select(*zcols).limit(len(missing)).collect()
+            if len(far) < len(missing):
+                raise ValueError(f"cannot form {k} clusters from {customers} customers")
+            for i, p in zip(missing, far):
+                means[i] = [float(x) for x in p]
         new = [means[i] for i in range(k)]
-        shift = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
+        shift = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)) if len(centres) == k else 1.0
         centres = new
-        if shift < 1e-12 and len(rows) == k:
+        if shift < 1e-12 and not missing:
             break
     result = _assign(points, zcols, centres).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("_d2").alias("distance")

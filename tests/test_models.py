@@ -84,3 +84,18 @@ def test_churn_driver_values_match_pandas(spark, small_dir):
         pc, ps = churned / churned.sum(), stayed / stayed.sum()
         iv = float(((pc - ps) * (pc / ps).map(math.log)).sum())
         assert got[attr] == pytest.approx(iv, rel=1e-9)
+
+
+def test_kmeans_on_few_customers(spark):
+    # made-up customers: three tight groups, one of them a single customer
+    rows = [(i, 30 + (i % 2), 50000.0, 600, 5, 1000.0, 1) for i in range(6)]
+    rows += [(10 + i, 60, 150000.0 + i, 800, 9, 90000.0, 3) for i in range(4)]
+    rows += [(99, 19, 10000.0, 350, 0, 0.0, 1)]
+    df = spark.createDataFrame(
+        rows, "customer_id long, age int, estimated_salary double, credit_score int, tenure int, balance double, num_of_products int"
+    )
+    out = modeling.kmeans_segments(df, k=3, seed=1).collect()
+    assert len(out) == 11
+    assert len({r.cluster for r in out}) == 3
+    with pytest.raises(ValueError):
+        modeling.kmeans_segments(df.limit(2), k=3, seed=1).collect()
