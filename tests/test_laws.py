@@ -217,3 +217,30 @@ def test_partitioning_changes_no_result(spark, bank, name):
     else:
         left, right = fn(a_one), fn(a_many)
     assert_same_rows(left.collect(), right.collect(), name)
+
+
+def test_broadcast_limits_do_not_change_results(bank):
+    direct = cleaning.lookup_exit_category(bank.raw_accounts, bank.exit_categories)
+    shuffled = cleaning.lookup_exit_category(bank.raw_accounts, bank.exit_categories, broadcast_limit=0)
+    assert_same_rows(shuffled.collect(), direct.collect(), "lookup")
+    small = feed.validate_account_updates(bank.updates, bank.raw_accounts)
+    large = feed.validate_account_updates(bank.updates, bank.raw_accounts, broadcast_limit=0)
+    assert_same_rows(large.collect(), small.collect(), "validation")
+
+
+def test_risk_sheet_is_partitioned_by_tier(spark, small_dir, scratch):
+    import os
+
+    from churnlens.plans.risk import customer_risk_sheet_frame
+
+    result = jobs.run_customer_risk_sheet(spark, small_dir, scratch + "/sheet")
+    tiers = sorted(d for d in os.listdir(scratch + "/sheet") if d.startswith("churn_risk="))
+    assert tiers == ["churn_risk=High", "churn_risk=Low", "churn_risk=Medium"]
+    expected = customer_risk_sheet_frame(BankTables(spark, small_dir)).collect()
+    assert_same_rows(result.table.collect(), expected, "sheet")
+    import re
+
+    high = result.table.where("churn_risk = 'High'")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = high._jdf.queryExecution().explainString(mode)
+    assert re.search(r"PartitionFilters: \[.*\(churn_risk#\d+ = High\)\]", text), text
