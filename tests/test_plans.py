@@ -74,3 +74,13 @@ def test_bucketed_clean_tables_join_without_shuffle(spark, small_dir, scratch):
     from churnlens.plans.tables import BankTables
 
     assert rows == BankTables(spark, small_dir).joined.count()
+
+
+@pytest.mark.parametrize(
+    "name", ["account_state_as_of", "latest_account_state", "exits_by_month", "balance_change_summary", "late_update_report"]
+)
+def test_feed_queries_use_no_window_over_customers(spark, small_dir, name):
+    # a window partitioned by customer would sort the hot account's rows in one task
+    plan = plan_text(getattr(feed, name)(spark, small_dir))
+    assert "Window" not in plan
+    assert "partial_" in plan or "SortAggregate" in plan
