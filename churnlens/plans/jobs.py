@@ -218,45 +218,51 @@ def run_customer_risk_sheet(spark: SparkSession, source: str, output: str | None
     return JobResult(table.select(*sheet.columns), path)
 
 
-# Reports the suite publishes, each from the clean customer and account snapshots.
+# Reports the suite publishes, with the clean inputs each one reads.
 SUITE_REPORTS = {
-    "balance_by_geography": "joined",
-    "top_earners": "customers",
-    "cardholder_avg_products": "accounts",
-    "churn_count_by_gender": "joined",
-    "credit_score_by_exit": "accounts",
-    "credit_score_gap": "accounts",
-    "top_salary_gender": "joined",
-    "exit_rate_by_credit_band": "accounts",
-    "top_exit_rate_band": "accounts",
-    "top_active_geography": "joined",
-    "card_status_crosstab": "accounts",
-    "exited_modal_products": "accounts",
-    "joiners_by_year": "customers",
-    "joiners_by_month": "customers",
-    "exited_balance_by_products": "accounts",
-    "retained_by_balance": "accounts",
-    "gender_income_rank": "customers",
-    "exited_tenure_by_age": "joined",
-    "salary_balance_corr": "joined",
-    "salary_balance_corr_exited": "joined",
-    "salary_balance_corr_retained": "joined",
-    "salary_score_corr": "joined",
-    "credit_band_churn_rank": "accounts",
-    "cardholders_by_age": "joined",
-    "age_bands_below_avg_cards": "joined",
-    "geography_churn_rank": "joined",
-    "surname_suffix_search": "joined",
-    "product_card_affinity": "accounts",
-    "geography_market_trends": "joined",
-    "geography_risk_profile": "joined",
-    "geography_tenure_value": "joined",
-    "segment_by_geography": "customers",
-    "segment_by_age": "customers",
-    "segment_by_products": "accounts",
-    "churn_risk": "accounts",
-    "churn_rate_by_cohort": "joined",
-    "churn_rate_overall": "accounts",
+    "balance_by_geography": ("joined",),
+    "top_earners": ("customers",),
+    "cardholder_avg_products": ("accounts",),
+    "churn_count_by_gender": ("joined",),
+    "credit_score_by_exit": ("accounts",),
+    "credit_score_gap": ("accounts",),
+    "top_salary_gender": ("joined",),
+    "exit_rate_by_credit_band": ("accounts",),
+    "top_exit_rate_band": ("accounts",),
+    "top_active_geography": ("joined",),
+    "card_status_crosstab": ("accounts",),
+    "exited_modal_products": ("accounts",),
+    "joiners_by_year": ("customers",),
+    "joiners_by_month": ("customers",),
+    "exited_balance_by_products": ("accounts",),
+    "retained_by_balance": ("accounts",),
+    "gender_income_rank": ("customers",),
+    "exited_tenure_by_age": ("joined",),
+    "salary_balance_corr": ("joined",),
+    "salary_balance_corr_exited": ("joined",),
+    "salary_balance_corr_retained": ("joined",),
+    "salary_score_corr": ("joined",),
+    "credit_band_churn_rank": ("accounts",),
+    "cardholders_by_age": ("joined",),
+    "age_bands_below_avg_cards": ("joined",),
+    "geography_churn_rank": ("joined",),
+    "surname_suffix_search": ("joined",),
+    "product_card_affinity": ("accounts",),
+    "geography_market_trends": ("joined",),
+    "geography_risk_profile": ("joined",),
+    "geography_tenure_value": ("joined",),
+    "segment_by_geography": ("customers",),
+    "segment_by_age": ("customers",),
+    "segment_by_products": ("accounts",),
+    "churn_risk": ("accounts",),
+    "churn_rate_by_cohort": ("joined",),
+    "churn_rate_overall": ("accounts",),
+    "salary_balance_corr_by_geography": ("joined",),
+    "card_retention_impact": ("accounts",),
+    "cohort_churn_by_geography": ("joined",),
+    "segment_churn_rollup": ("joined",),
+    "tenure_retention_curve": ("accounts",),
+    "latest_cohort_churn_rate": ("customers", "joined"),
 }
 
 
@@ -283,8 +289,8 @@ def run_churn_report_suite(
     inputs = {"customers": customers.table, "accounts": accounts.table, "joined": joined}
 
     def publish(item):
-        name, kind = item
-        report = getattr(analyses, name)(inputs[kind])
+        name, kinds = item
+        report = getattr(analyses, name)(*[inputs[k] for k in kinds])
         path = f"{root}/reports/{name}"
         obs = Observation(name)
         report.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
