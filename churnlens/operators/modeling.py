@@ -270,17 +270,58 @@ def churn_drivers(joined: DataFrame, smoothing: float = 0.5) -> DataFrame:
 TENURE_SEGMENT = ["region", "age_bracket", "segment_products"]
 
 
+def segment_survival_lifetime(segmented: DataFrame, segment: list[str]) -> DataFrame:
+    """Expected lifetime in years per segment from a Kaplan-Meier curve over tenure.
+
+    Within a segment, accounts that exited are events at their tenure and the
+    others are censored there. The expected lifetime is the restricted mean
+    up to the segment's longest tenure: the sum, over every year from 0 to
+    that tenure, of the share still with the bank at the year's start. The
+    curve only steps at tenures present, so each present tenure covers the
+    years since the previous one. Counts are aggregated per
+    (segment, tenure) first; the windows then run over at most one row per
+    tenure value inside a segment.
+    """
+    counts = (
+        segmented.where(F.col("tenure").isNotNull())
+        .groupBy(*segment, "tenure")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("exited") == 1).alias("_exits"))
+    )
+    by_tenure = Window.partitionBy(*segment).orderBy("tenure")
+    from_top = Window.partitionBy(*segment).orderBy(F.desc("tenure")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    upto = by_tenure.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = counts.withColumn("_at_risk", F.sum("_rows").over(from_top)).withColumn(
+        "_factor", F.lit(1.0) - F.col("_exits") / F.col("_at_risk")
+    )
+    curve = curve.withColumn(
+        "_survival", F.aggregate(F.collect_list("_factor").over(upto), F.lit(1.0), lambda acc, x: acc * x)
+    ).withColumn("_before", F.coalesce(F.lag("_survival").over(by_tenure), F.lit(1.0))).withColumn(
+        "_years", F.col("tenure") - F.coalesce(F.lag("tenure").over(by_tenure), F.lit(-1))
+    )
+    return curve.groupBy(*segment).agg(
+        F.sum(F.col("_before") * F.col("_years")).alias("expected_lifetime_years")
+    )
+
+
 def tenure_value_model(joined: DataFrame) -> DataFrame:
-    """Predicted tenure and tenure value (predicted tenure times mean balance) per segment.
+    """Observed, predicted and expected tenure, and tenure value, per customer segment.
+
+    Segments are region, age bracket and product count. Two models:
 
-    A linear regression learns tenure from the customer's attributes (the
-    exit flag excluded); it fits in one distributed pass over the data. Segments of region, age bracket and
-    product count then report their observed and predicted mean tenure, mean
-    balance, churn rate and the resulting tenure value.
+    * a linear regression learns tenure from the customer's attributes (the
+      exit flag excluded) and gives each segment's mean predicted tenure;
+    * a Kaplan-Meier curve per segment, with exits as events at their
+      tenure, gives the expected lifetime in years.
+
+    ``tenure_value`` is the expected lifetime times the segment's mean
+    balance: the balance-years a segment's customer is expected to hold.
     """
     numeric = ["age", "estimated_salary", "credit_score", "balance", "num_of_products", "has_credit_card"]
     data = joined.where(F.col("tenure").isNotNull()).select(
         "customer_id",
+        "tenure",
         F.col("tenure").cast("double").alias("label"),
         "exited",
         F.col("num_of_products").alias("segment_products"),
@@ -299,12 +340,25 @@ def tenure_value_model(joined: DataFrame) -> DataFrame:
         ]
     )
     predicted = pipeline.fit(data).transform(data)
-    return predicted.groupBy(*TENURE_SEGMENT).agg(
+    observed = predicted.groupBy(*TENURE_SEGMENT).agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("label").alias("avg_tenure"),
         F.avg("prediction").alias("predicted_tenure"),
         F.avg(F.col("balance")).alias("avg_balance"),
         rate(F.count_if(F.col("exited") == 1), F.count(F.lit(1))).alias("churn_rate"),
-    ).withColumn("tenure_value", F.col("predicted_tenure") * F.col("avg_balance")).withColumnRenamed(
-        "segment_products", "num_of_products"
+    )
+    lifetime = segment_survival_lifetime(data, TENURE_SEGMENT)
+    return (
+        observed.join(lifetime, [observed[c].eqNullSafe(lifetime[c]) for c in TENURE_SEGMENT])
+        .select(
+            *[observed[c] for c in TENURE_SEGMENT],
+            "customers",
+            "avg_tenure",
+            "predicted_tenure",
+            "expected_lifetime_years",
+            "avg_balance",
+            "churn_rate",
+            (F.col("expected_lifetime_years") * F.col("avg_balance")).alias("tenure_value"),
+        )
+        .withColumnRenamed("segment_products", "num_of_products")
     )

@@ -99,3 +99,14 @@ def test_kmeans_on_few_customers(spark):
     assert len({r.cluster for r in out}) == 3
     with pytest.raises(ValueError):
         modeling.kmeans_segments(df.limit(2), k=3, seed=1).collect()
+
+
+def test_segment_lifetime_matches_hand_computation(spark):
+    # made-up accounts: segment s has tenures 0..2 with exits at 0 and 2;
+    # segment t has one account of tenure 3, so years 0..3 all count in full
+    rows = [("s", 0, 1), ("s", 0, 0), ("s", 1, 0), ("s", 2, 1), ("s", 2, 0), ("t", 3, 0)]
+    df = spark.createDataFrame(rows, "seg string, tenure int, exited int")
+    got = dict(modeling.segment_survival_lifetime(df, ["seg"]).collect())
+    # s: S(0) = 1 - 1/5 = 0.8, S(1) = 0.8, S(2) = 0.8 * (1 - 1/2) = 0.4; lifetime = 1 + 0.8 + 0.8
+    assert got["s"] == pytest.approx(2.6)
+    assert got["t"] == pytest.approx(4.0)
