@@ -37,5 +37,5 @@ def churn_drivers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tenure_value_model(spark: SparkSession, source: str) -> DataFrame:
-    """Observed and predicted tenure and tenure value per customer segment."""
+    """Observed, predicted and survival-based expected tenure, and tenure value, per segment."""
     return modeling.tenure_value_model(BankTables(spark, source).joined)
