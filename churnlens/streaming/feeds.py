@@ -5,9 +5,9 @@ everything that has arrived, in as many micro-batches as the source limits
 allow, and stop. Run again later with the same ``root``, they resume from the
 checkpoint and process only new files.
 
-State grows with the number of keys (customers, or event days and
-customers), not with the number of records: late records at any delay are
-still applied, so no watermark evicts state.
+State grows with the number of keys (customers, change ids, or event days
+and customers), not with the number of records: late records at any delay
+are still applied, so no watermark evicts state.
 """
 
 from __future__ import annotations
@@ -33,12 +33,15 @@ class StreamRun:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    def checkpoint_for(self, query: str) -> str:
+        return f"{self.root}/checkpoint/{query}"
+
     def table(self, spark: SparkSession, name: str) -> VersionedTable:
         return VersionedTable(spark, f"{self.root}/{name}")
 
 
-def _run(query_builder, run: StreamRun, once: bool = True):
-    writer = query_builder.option("checkpointLocation", run.checkpoint)
+def _run(query_builder, run: StreamRun, once: bool = True, checkpoint: str | None = None):
+    writer = query_builder.option("checkpointLocation", checkpoint or run.checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -95,48 +98,64 @@ def run_stream_daily_update_counts(
 ) -> StreamRun:
     """Keep per-day counts of changes, distinct customers and exit records current.
 
-    Changes are deduplicated on ``update_id`` by the streaming state store,
-    then counted per (event day, customer). Each micro-batch upserts the
-    touched (day, customer) cells, recomputes only the days those cells
-    belong to, and upserts those day rows, so a late record revises its day.
+    Two streaming queries share the source, each with its own checkpoint:
+
+    * changes are deduplicated on ``update_id`` by the state store and
+      counted per event day (all changes, and those with ``exited = 1``);
+    * (event day, customer) pairs are deduplicated by the state store and
+      counted per day; repeated deliveries cannot add a pair, so this needs
+      no change-level deduplication.
+
+    In update mode each micro-batch emits only the days it touched, with
+    their running totals, and ``foreachBatch`` upserts those day rows. A
+    late record therefore revises its day, and each micro-batch rewrites
+    one row per day, not per customer.
     """
     run = StreamRun(root or work_path(spark, "stream_daily_update_counts"))
-    cells_table = run.table(spark, "cells")
-    days_table = run.table(spark, "days")
+    updates_table = run.table(spark, "day_updates")
+    customers_table = run.table(spark, "day_customers")
     updates = stream_table(spark, source, "account_updates", max_files_per_trigger)
-    cells = (
+    per_day_updates = (
         updates.dropDuplicates(["update_id"])
-        .groupBy(utc_date("event_ts").alias("event_date"), "customer_id")
+        .groupBy(utc_date("event_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("updates"),
             F.count_if(F.col("exited") == 1).alias("exit_updates"),
         )
     )
+    per_day_customers = (
+        updates.select(utc_date("event_ts").alias("event_date"), "customer_id")
+        .dropDuplicates(["event_date", "customer_id"])
+        .groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        cells_table.upsert(batch, ["event_date", "customer_id"], version)
-        touched = batch.select("event_date").distinct()
-        days = (
-            cells_table.read(version)
-            .join(touched, "event_date", "left_semi")
-            .groupBy("event_date")
-            .agg(
-                F.sum("updates").alias("updates"),
-                F.count(F.lit(1)).alias("customers"),
-                F.sum("exit_updates").alias("exit_updates"),
-            )
-        )
-        days_table.upsert(days, ["event_date"], version)
+    def upsert_into(table: VersionedTable):
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            table.upsert(batch, ["event_date"], batch_id + 1)
 
-    _run(cells.writeStream.outputMode("update").foreachBatch(upsert), run, once)
+        return upsert
+
+    _run(
+        per_day_updates.writeStream.outputMode("update").foreachBatch(upsert_into(updates_table)),
+        run,
+        once,
+        run.checkpoint_for("updates"),
+    )
+    _run(
+        per_day_customers.writeStream.outputMode("update").foreachBatch(upsert_into(customers_table)),
+        run,
+        once,
+        run.checkpoint_for("customers"),
+    )
     return run
 
 
-def stream_daily_update_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Daily change counts after streaming the whole change feed."""
-    run = run_stream_daily_update_counts(spark, source)
-    return run.table(spark, "days").read().select(
+def daily_counts_table(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The published daily counts: the two per-day tables joined on the day."""
+    updates = run.table(spark, "day_updates").read()
+    customers = run.table(spark, "day_customers").read()
+    return updates.join(customers, "event_date", "full_outer").select(
         "event_date",
         F.col("updates").cast("bigint").alias("updates"),
         F.col("customers").cast("bigint").alias("customers"),
@@ -144,6 +163,11 @@ def stream_daily_update_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def stream_daily_update_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Daily change counts after streaming the whole change feed."""
+    return daily_counts_table(spark, run_stream_daily_update_counts(spark, source))
+
+
 def run_stream_joiners_by_month(
     spark: SparkSession,
     source: str,

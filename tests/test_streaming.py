@@ -57,7 +57,7 @@ def test_daily_counts_survive_restart(spark, small_dir, scratch):
     feeds.run_stream_daily_update_counts(spark, src, root, max_files_per_trigger=1)
     delivery.send()
     run = feeds.run_stream_daily_update_counts(spark, src, root, max_files_per_trigger=1)
-    got = run.table(spark, "days").read().select("event_date", "updates", "customers", "exit_updates").collect()
+    got = feeds.daily_counts_table(spark, run).collect()
     want = feed.daily_update_counts(BankTables(spark, small_dir).updates).collect()
     assert_same_rows(got, want, "daily counts")
 
@@ -109,6 +109,6 @@ def test_daily_counts_ignore_arrival_order(spark, odd_dir, scratch):
     feeds.run_stream_daily_update_counts(spark, src, root, max_files_per_trigger=2)
     delivery.send()
     run = feeds.run_stream_daily_update_counts(spark, src, root)
-    got = run.table(spark, "days").read().select("event_date", "updates", "customers", "exit_updates").collect()
+    got = feeds.daily_counts_table(spark, run).collect()
     want = feed.daily_update_counts(BankTables(spark, odd_dir).updates).collect()
     assert_same_rows(got, want, "daily counts, shuffled arrival")
