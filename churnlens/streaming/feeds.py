@@ -12,7 +12,7 @@ are still applied, so no watermark evicts state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,14 @@ from churnlens.sources.tables import STATE_COLUMNS, stream_table
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its checkpoint and its output tables."""
+    """Where a streaming job keeps its checkpoint and its output tables.
+
+    ``queries`` holds the started streaming queries; with ``once=False`` they
+    keep running until the caller stops them (``query.stop()``).
+    """
 
     root: str
+    queries: list = field(default_factory=list)
 
     @property
     def checkpoint(self) -> str:
@@ -45,6 +50,7 @@ def _run(query_builder, run: StreamRun, once: bool = True, checkpoint: str | Non
     if once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
+    run.queries.append(query)
     if once:
         query.awaitTermination()
     return query
