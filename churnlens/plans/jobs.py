@@ -39,11 +39,16 @@ def _out(spark: SparkSession, output: str | None, name: str) -> str:
     return output.rstrip("/") if output else work_path(spark, name)
 
 
-def run_clean_customers(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
+def run_clean_customers(
+    spark: SparkSession, source: str, output: str | None = None, partition_by_year: bool = False
+) -> JobResult:
     """Deduplicate customers, read the joining date, strip '?' and publish the table.
 
     Reports how many present joining dates could not be read, and fails if a
-    surname still contains '?' after cleaning.
+    surname still contains '?' after cleaning. With ``partition_by_year``
+    the table is written in one folder per joining year (an extra
+    ``joining_year`` column), so cohort queries that filter on the year read
+    only that year's files.
     """
     raw = read_table(spark, source, "customerinfo")
     unique = dedupe_customers(raw)
@@ -66,7 +71,10 @@ def run_clean_customers(spark: SparkSession, source: str, output: str | None = N
         F.count_if(F.locate("?", F.col("surname")) > 0).alias("surnames_with_junk"),
     )
     path = _out(spark, output, "clean_customers")
-    table = write_snapshot(observed.drop("_unreadable"), path)
+    published = observed.drop("_unreadable")
+    if partition_by_year:
+        published = published.withColumn("joining_year", F.year("bank_doj"))
+    table = write_snapshot(published, path, partition_by=["joining_year"] if partition_by_year else None)
     metrics = obs.get
     log.info("clean_customers %s: %s", path, metrics)
     if metrics["surnames_with_junk"]:

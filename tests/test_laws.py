@@ -244,3 +244,16 @@ def test_risk_sheet_is_partitioned_by_tier(spark, small_dir, scratch):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = high._jdf.queryExecution().explainString(mode)
     assert re.search(r"PartitionFilters: \[.*\(churn_risk#\d+ = High\)\]", text), text
+
+
+def test_year_partitioned_customers_prune_on_year(spark, small_dir, scratch):
+    import re
+
+    plain = jobs.run_clean_customers(spark, small_dir, scratch + "/plain").table
+    by_year = jobs.run_clean_customers(spark, small_dir, scratch + "/by_year", partition_by_year=True).table
+    assert_same_rows(by_year.drop("joining_year").collect(), plain.collect(), "partitioned")
+    cohort = by_year.where("joining_year = 2019")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = cohort._jdf.queryExecution().explainString(mode)
+    assert re.search(r"PartitionFilters: \[.*\(joining_year#\d+ = 2019\)\]", text), text
+    assert cohort.count() == plain.where("year(bank_doj) = 2019").count()
