@@ -107,7 +107,7 @@ def run_clean_accounts(spark: SparkSession, source: str, output: str | None = No
     return JobResult(table, path, metrics)
 
 
-def publish_bucketed_clean_tables(
+def run_bucketed_clean_tables(
     spark: SparkSession,
     source: str,
     prefix: str = "bank",

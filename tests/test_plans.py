@@ -60,7 +60,7 @@ def test_join_reuses_dedup_partitioning(spark, small_dir):
 def test_bucketed_clean_tables_join_without_shuffle(spark, small_dir, scratch):
     from churnlens.plans import jobs
 
-    tables = jobs.publish_bucketed_clean_tables(spark, small_dir, "bucket_test", scratch, buckets=4)
+    tables = jobs.run_bucketed_clean_tables(spark, small_dir, "bucket_test", scratch, buckets=4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = tables["customers"].join(tables["accounts"], "customer_id")
