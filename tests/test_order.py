@@ -34,3 +34,14 @@ def test_rows_in_stated_order(spark, request, folder, module, name):
     assert len(got) == len(want)
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"{name}: row {i}: {a} != {b}"
+
+
+def test_report_options_reach_the_operator(spark, small_dir):
+    assert reports.top_earners(spark, small_dir, k=9).count() == 9
+    by_year = {
+        y: reports.churn_count_by_gender(spark, small_dir, year=y).agg({"churn_customers": "sum"}).first()[0]
+        for y in (2015, 2020)
+    }
+    assert by_year[2015] != by_year[2020]
+    cut = reports.churn_risk(spark, small_dir, tenure_cut=0).where("churn_risk = 'High'").count()
+    assert cut == 0
