@@ -26,13 +26,21 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     return customers.dropDuplicates(["customer_id"])
 
 
-def clean_customer_frame(customers: DataFrame) -> DataFrame:
-    """Deduplicated customers with the date parsed and ``?`` removed from surnames."""
-    return (
-        dedupe_customers(customers)
-        .withColumn("surname", strip_junk("surname"))
-        .withColumn("bank_doj", parse_join_date("bank_doj"))
+def clean_customer_frame(customers: DataFrame, where=None) -> DataFrame:
+    """Deduplicated customers with the date parsed and ``?`` removed from surnames.
+
+    ``where``, a condition on the cleaned columns, keeps only matching
+    customers. It is applied before the deduplication: repeated deliveries of
+    a customer are identical copies, so they all pass or all fail, and
+    filtering first means only matching rows are shuffled. (Catalyst cannot
+    move such a filter below the deduplicating aggregate by itself.)
+    """
+    cleaned = customers.withColumn("surname", strip_junk("surname")).withColumn(
+        "bank_doj", parse_join_date("bank_doj")
     )
+    if where is not None:
+        cleaned = cleaned.where(where)
+    return dedupe_customers(cleaned)
 
 
 def active_conflict(df: DataFrame):

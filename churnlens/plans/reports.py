@@ -1,7 +1,9 @@
 """Churn and segmentation reports over a folder of the bank's tables.
 
 Each function reads the tables it needs from ``source``, cleans them and
-returns the report as a lazy DataFrame. Keyword options are passed to the
+returns the report as a lazy DataFrame. Reports that keep only some
+customers filter them before deduplication, so only those rows are
+shuffled. Keyword options are passed to the
 operator, for example ``churn_count_by_gender(spark, source, year=2020)`` or
 ``top_earners(spark, source, k=10)``.
 """
@@ -9,7 +11,10 @@ operator, for example ``churn_count_by_gender(spark, source, year=2020)`` or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnlens.functions import fold_case_accents
+from churnlens.functions.text import fold_literal
 from churnlens.operators import analyses
 from churnlens.plans.tables import BankTables
 
@@ -19,9 +24,11 @@ def balance_by_geography(spark: SparkSession, source: str, **options) -> DataFra
     return analyses.balance_by_geography(BankTables(spark, source).joined, **options)
 
 
-def top_earners(spark: SparkSession, source: str, **options) -> DataFrame:
+def top_earners(spark: SparkSession, source: str, months=(10, 11, 12), k: int = 5) -> DataFrame:
     """The five best-paid customers who joined in October to December."""
-    return analyses.top_earners(BankTables(spark, source).customers, **options)
+    t = BankTables(spark, source)
+    candidates = t.customers_where(F.month("bank_doj").isin(*months))
+    return analyses.top_earners(candidates, months=months, k=k)
 
 
 def cardholder_avg_products(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -29,9 +36,11 @@ def cardholder_avg_products(spark: SparkSession, source: str, **options) -> Data
     return analyses.cardholder_avg_products(BankTables(spark, source).accounts, **options)
 
 
-def churn_count_by_gender(spark: SparkSession, source: str, **options) -> DataFrame:
+def churn_count_by_gender(spark: SparkSession, source: str, year: int = 2019) -> DataFrame:
     """Exited customers per gender among 2019 joiners."""
-    return analyses.churn_count_by_gender(BankTables(spark, source).joined, **options)
+    t = BankTables(spark, source)
+    joiners = t.joined_where(F.year("bank_doj") == year)
+    return analyses.churn_count_by_gender(joiners, year=year)
 
 
 def credit_score_by_exit(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -149,9 +158,11 @@ def geography_churn_rank(spark: SparkSession, source: str, **options) -> DataFra
     return analyses.geography_churn_rank(BankTables(spark, source).joined, **options)
 
 
-def surname_suffix_search(spark: SparkSession, source: str, **options) -> DataFrame:
+def surname_suffix_search(spark: SparkSession, source: str, suffix: str = "on") -> DataFrame:
     """Customers whose surname ends with 'on'."""
-    return analyses.surname_suffix_search(BankTables(spark, source).joined, **options)
+    t = BankTables(spark, source)
+    matches = t.joined_where(fold_case_accents("surname").endswith(fold_literal(suffix)))
+    return analyses.surname_suffix_search(matches, suffix=suffix)
 
 
 def product_card_affinity(spark: SparkSession, source: str, **options) -> DataFrame:

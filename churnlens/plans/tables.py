@@ -54,6 +54,14 @@ class BankTables:
         """Clean customers: one row each, date parsed, ``?`` stripped from surnames."""
         return clean_customer_frame(self.raw_customers)
 
+    def customers_where(self, condition) -> DataFrame:
+        """Clean customers matching ``condition``, filtered before deduplication."""
+        return clean_customer_frame(self.raw_customers, where=condition)
+
+    def joined_where(self, condition) -> DataFrame:
+        """Clean customers matching ``condition`` joined to clean accounts."""
+        return self.customers_where(condition).join(self.accounts, "customer_id", "inner")
+
     @cached_property
     def accounts(self) -> DataFrame:
         """Clean accounts: activity flag repaired, delivered labels kept."""
