@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions import fold_case_accents
+from churnlens.functions import fold_case_accents, parse_join_date
 from churnlens.functions.text import fold_literal
 from churnlens.operators import analyses
 from churnlens.plans.tables import BankTables
@@ -236,6 +236,14 @@ def tenure_retention_curve(spark: SparkSession, source: str, **options) -> DataF
 
 
 def latest_cohort_churn_rate(spark: SparkSession, source: str) -> DataFrame:
-    """Churn rate per gender among customers of the latest joining year."""
+    """Churn rate per gender among customers of the latest joining year.
+
+    The latest year is one scalar from a partial ``max`` over the delivered
+    rows (repeated copies cannot change a maximum, so no deduplication is
+    needed for it); only that year's customers are then deduplicated and
+    joined.
+    """
     t = BankTables(spark, source)
-    return analyses.latest_cohort_churn_rate(t.customers, t.joined)
+    latest = t.raw_customers.agg(F.max(F.year(parse_join_date("bank_doj")))).first()[0]
+    cohort = t.customers_where(F.year("bank_doj") == F.lit(latest))
+    return analyses.latest_cohort_churn_rate(cohort, cohort.join(t.accounts, "customer_id", "inner"))
