@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions import parse_join_date
 from churnlens.operators import cleaning, quality, quantiles, sampling
+from churnlens.operators.cleaning import dedupe_customers
 from churnlens.operators.analyses import RETAIN
 from churnlens.plans.tables import BankTables
 
@@ -23,8 +25,14 @@ def audit_active_flag(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unparseable_join_dates(spark: SparkSession, source: str) -> DataFrame:
-    """Customers whose joining date text is present but unreadable."""
-    return quality.unparseable_join_dates(BankTables(spark, source).unique_customers)
+    """Customers whose joining date text is present but unreadable.
+
+    Copies of a customer share the date text, so the few unreadable rows
+    are kept before deduplication and only they are shuffled.
+    """
+    raw = BankTables(spark, source).raw_customers
+    unreadable = raw.where(F.col("bank_doj").isNotNull() & parse_join_date("bank_doj").isNull())
+    return quality.unparseable_join_dates(dedupe_customers(unreadable))
 
 
 def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
