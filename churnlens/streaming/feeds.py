@@ -83,7 +83,12 @@ def run_stream_latest_account_state(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["customer_id"], batch_id + 1)
+        # the upsert reads the batch twice (its keys, then its rows)
+        batch.persist()
+        try:
+            table.upsert(batch, ["customer_id"], batch_id + 1)
+        finally:
+            batch.unpersist()
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), run, once)
     return run
@@ -138,7 +143,11 @@ def run_stream_daily_update_counts(
 
     def upsert_into(table: VersionedTable):
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.upsert(batch, ["event_date"], batch_id + 1)
+            batch.persist()
+            try:
+                table.upsert(batch, ["event_date"], batch_id + 1)
+            finally:
+                batch.unpersist()
 
         return upsert
 
