@@ -116,6 +116,26 @@ class VersionedTable:
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(self.path(version), self.MARKER), True).close()
 
+    def stage(self, batch: DataFrame, version: int) -> DataFrame:
+        """Write ``batch`` to this table's staging folder for ``version`` and read it back.
+
+        A streaming micro-batch is then computed once, however often the
+        upsert reads it; a replayed batch overwrites its own staging folder.
+        """
+        path = f"{self.root}/_staging/v={version}"
+        batch.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
+    def drop_staging(self, version: int) -> None:
+        """Remove the staging folder this table wrote for ``version``."""
+        fs, jvm = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_staging/v={version}"), True)
+
+    def upsert_batch(self, batch: DataFrame, keys: list[str], version: int) -> None:
+        """Stage a micro-batch, upsert it as ``version`` and drop the staged copy."""
+        self.upsert(self.stage(batch, version), keys, version)
+        self.drop_staging(version)
+
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
         """Commit ``version`` as the previous version with ``changes`` replacing rows by key.
 

@@ -2,7 +2,9 @@
 
 Each job reads its table as a stream of Parquet files, keeps progress and
 operator state in a checkpoint folder, and writes results through
-``foreachBatch`` into a versioned table keyed by the micro-batch id. A
+``foreachBatch`` into a versioned table keyed by the micro-batch id (each
+micro-batch is staged once as Parquet, so its stateful work is not repeated
+by the upsert). A
 restarted query resumes from its checkpoint; a replayed micro-batch rewrites
 the same version, so no record is applied twice.
 """

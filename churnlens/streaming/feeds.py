@@ -83,7 +83,7 @@ def run_stream_latest_account_state(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["customer_id"], batch_id + 1)
+        table.upsert_batch(batch, ["customer_id"], batch_id + 1)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), run, once)
     return run
@@ -138,7 +138,7 @@ def run_stream_daily_update_counts(
 
     def upsert_into(table: VersionedTable):
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.upsert(batch, ["event_date"], batch_id + 1)
+            table.upsert_batch(batch, ["event_date"], batch_id + 1)
 
         return upsert
 

@@ -47,6 +47,8 @@ def test_latest_state_survives_restart(spark, small_dir, scratch):
     want = feed.latest_account_state(BankTables(spark, small_dir).updates).collect()
     assert_same_rows(got, want, "latest state")
     assert len(run.table(spark, "state").versions()) >= 4
+    staging = os.path.join(root, "state", "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
 
 
 def test_daily_counts_survive_restart(spark, small_dir, scratch):
