@@ -41,7 +41,9 @@ def write_snapshot(
     """Write ``df`` as Parquet to a new location and return the table read back.
 
     ``mode("errorifexists")`` refuses to replace anything already there, so a
-    snapshot is never written over the table it was computed from.
+    snapshot is never written over the table it was computed from, and
+    nothing at ``path`` is ever deleted. Jobs pick a new folder per run, so
+    running a stopped job again writes beside the unfinished attempt.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -56,13 +58,15 @@ def write_snapshot(
 
 
 class VersionedTable:
-    """A Parquet table kept as numbered versions ``<root>/v=<n>``.
-
-    A new version is written beside the old ones, and becomes visible only when
-    its commit marker exists, so readers always see a complete version and the
-    previous one stays readable. Writing version ``n`` again (for example when a
-    streaming micro-batch is replayed after a restart) replaces only that
-    version's folder with the same content, which keeps replays idempotent.
+    """A Parquet table kept as numbered versions under ``root``.
+
+    Version ``n`` is written as a fresh attempt folder
+    ``<root>/v=<n>/attempt=<id>`` and becomes visible only when the attempt's
+    commit marker exists, so readers always see a complete version and the
+    previous version stays readable. Nothing is overwritten or deleted:
+    writing version ``n`` again (for example when a streaming micro-batch is
+    replayed after a restart) adds another attempt with the same content,
+    and readers take the first committed attempt of a version.
     """
 
     MARKER = "_COMMITTED"
@@ -77,64 +81,69 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), jvm
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
+    def _committed(self) -> dict[int, str]:
+        """Version number -> path of its first committed attempt."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)
-            ):
-                found.append(int(name[2:]))
-        return sorted(found)
+            return {}
+        found = {}
+        for version_dir in fs.listStatus(root):
+            name = version_dir.getPath().getName()
+            if not (name.startswith("v=") and version_dir.isDirectory()):
+                continue
+            attempts = sorted(
+                a.getPath().toString()
+                for a in fs.listStatus(version_dir.getPath())
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), self.MARKER))
+            )
+            if attempts:
+                found[int(name[2:])] = attempts[0]
+        return found
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        return sorted(self._committed())
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+        """Location of the committed attempt of ``version``."""
+        return self._committed()[version]
 
     def latest_before(self, version: int) -> int | None:
         older = [v for v in self.versions() if v < version]
         return older[-1] if older else None
 
     def read(self, version: int | None = None, schema=None) -> DataFrame | None:
-        if version is None:
-            found = self.versions()
-            if not found:
-                return None
-            version = found[-1]
+        committed = self._committed()
+        if not committed:
+            return None
+        path = committed[max(committed) if version is None else version]
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(version))
+        return reader.parquet(path)
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and mark it committed."""
-        df.write.mode("overwrite").parquet(self.path(version))
+    def commit(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as a new attempt of ``version``, mark it committed, return its path."""
+        path = f"{self.root}/v={version}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(self.path(version), self.MARKER), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, self.MARKER), True).close()
+        return path
 
-    def stage(self, batch: DataFrame, version: int) -> DataFrame:
-        """Write ``batch`` to this table's staging folder for ``version`` and read it back.
+    def upsert_batch(self, batch: DataFrame, keys: list[str], version: int) -> None:
+        """Upsert a streaming micro-batch as ``version``, computing the batch once.
 
-        A streaming micro-batch is then computed once, however often the
-        upsert reads it; a replayed batch overwrites its own staging folder.
+        The batch is first written to a new staging folder and read back, so
+        its stateful work is not repeated by the two reads of the upsert; the
+        staging folder, made by this call, is removed after the commit.
         """
-        path = f"{self.root}/_staging/v={version}"
-        batch.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
-
-    def drop_staging(self, version: int) -> None:
-        """Remove the staging folder this table wrote for ``version``."""
+        staging = f"{self.root}/_staging/v={version}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(staging)
+        self.upsert(self.spark.read.schema(batch.schema).parquet(staging), keys, version)
         fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_staging/v={version}"), True)
-
-    def upsert_batch(self, batch: DataFrame, keys: list[str], version: int) -> None:
-        """Stage a micro-batch, upsert it as ``version`` and drop the staged copy."""
-        self.upsert(self.stage(batch, version), keys, version)
-        self.drop_staging(version)
+        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
         """Commit ``version`` as the previous version with ``changes`` replacing rows by key.

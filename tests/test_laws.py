@@ -257,3 +257,16 @@ def test_year_partitioned_customers_prune_on_year(spark, small_dir, scratch):
     text = cohort._jdf.queryExecution().explainString(mode)
     assert re.search(r"PartitionFilters: \[.*\(joining_year#\d+ = 2019\)\]", text), text
     assert cohort.count() == plain.where("year(bank_doj) = 2019").count()
+
+
+def test_snapshot_never_replaces_an_existing_folder(spark, scratch):
+    import os
+
+    from churnlens.sources.storage import write_snapshot
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    target = os.path.join(scratch, "snap")
+    assert sorted(tuple(r) for r in write_snapshot(df, target).collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(Exception):
+        write_snapshot(df, target)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "b")]
