@@ -109,12 +109,14 @@ def exits_with_prior_contact(
     first_exit = (
         updates.where(F.col("exited") == 1).groupBy("customer_id").agg(F.min("event_ts").alias("exit_ts"))
     )
-    keyed = with_customer_key(customers).select("customer_id", "customer_key")
+    # customers who left, with their key: contacts are joined to these only
+    exited_keys = with_customer_key(customers).select("customer_id", "customer_key").join(
+        first_exit, "customer_id"
+    )
     reached = (
         contacts.where(F.col("customer_key").isNotNull())
         .select("customer_key", "contact_ts")
-        .join(keyed, "customer_key")
-        .join(first_exit, "customer_id")
+        .join(exited_keys, "customer_key")
         .where(
             (F.col("contact_ts") <= F.col("exit_ts"))
             & (F.col("contact_ts") >= F.col("exit_ts") - F.make_dt_interval(F.lit(days)))
