@@ -45,3 +45,14 @@ def test_report_options_reach_the_operator(spark, small_dir):
     assert by_year[2015] != by_year[2020]
     cut = reports.churn_risk(spark, small_dir, tenure_cut=0).where("churn_risk = 'High'").count()
     assert cut == 0
+
+
+def test_command_line_writes_a_report(spark, small_dir, scratch):
+    import os
+
+    from churnlens.__main__ import main
+
+    out = os.path.join(scratch, "cohorts")
+    assert main(["churn_rate_by_cohort", small_dir, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == reports.churn_rate_by_cohort(spark, small_dir).count()
