@@ -130,3 +130,21 @@ def test_stratified_sample_equals_brute_force_selection(spark, odd_dir):
         take = math.ceil(len(group) * 5 / 100)
         want += list(group.sort_values(["h", "customer_id"]).head(take)["customer_id"])
     assert got == sorted(want)
+
+
+def test_daily_distinct_customers_sketch_path(spark):
+    """On the larger tables days hold a few hundred customers, so the sketch answers."""
+    import os
+
+    from tests.conftest import data_root
+
+    source = os.path.join(data_root(), "sf0.1")
+    exact = {r.event_date: r.customers for r in feed.daily_update_counts(spark, source).collect()}
+    approx = {r.event_date: r.approx_customers for r in feed.distinct_updated_customers_daily_approx(spark, source).collect()}
+    assert approx.keys() == exact.keys()
+    assert sum(1 for d in exact if exact[d] > 200) > 100
+    for d, n in exact.items():
+        if n <= 100:
+            assert approx[d] == n
+        else:
+            assert abs(approx[d] - n) <= 0.05 * n
