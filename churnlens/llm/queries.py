@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import lines, packing, pii, urls
+from churnlens.llm import decontamination, lines, packing, pii, toxicity, urls, warc
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -51,3 +51,22 @@ URL_RULES = (
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the address of every page."""
     return urls.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the extent of each overlap."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return decontamination.benchmark_overlaps(spark, docs, benchmark)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity grade of every document, learned from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score_severity(docs, toxicity.fit_severity(docs, table(spark, folder, "labels")))
+    return scored.select("doc_id", "severity", "toxic_chance", (F.col("toxic_chance") >= 0.5).alias("toxic"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and list the records."""
+    files = warc.write_archives(spark, table(spark, folder, "pages"))
+    return warc.read_archives(spark, files, payload=False).drop("payload")

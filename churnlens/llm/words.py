@@ -22,6 +22,8 @@ PIECE_BYTES = 1 << 18
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LETTERS = np.ones(256, bool)
+_LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 64, 256, np.uint64)
@@ -64,14 +66,17 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.large_binary()).to_pylist()]
 
 
-def hash_words(values: list[bytes], fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    values: list[bytes], fold_case: bool = False, letters_only: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``values`` in order, and the number of words in each value.
 
-    ``fold_case`` treats A-Z as a-z.
+    ``fold_case`` treats A-Z as a-z. ``letters_only`` lets ASCII punctuation
+    part words like blanks do.
     """
     data = np.frombuffer(b" ".join(values) + b" ", np.uint8)
     table = _FOLDED if fold_case else _BYTE
-    blank = _BLANK[data]
+    blank = (_LETTERS if letters_only else _BLANK)[data]
     edge = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     if len(data) and not blank[0]:
         edge = np.concatenate([[0], edge])
