@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, lines, packing, pii, toxicity, urls, warc
+from churnlens.llm import decontamination, lines, packing, pii, similar, toxicity, urls, warc
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -70,3 +70,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, read them back, and list the records."""
     files = warc.write_archives(spark, table(spark, folder, "pages"))
     return warc.read_archives(spark, files, payload=False).drop("payload")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and its group of near duplicates."""
+    return similar.near_duplicates(spark, table(spark, folder, "documents"))
