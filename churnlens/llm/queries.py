@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, lines, packing, pii, similar, toxicity, urls, warc
+from churnlens.llm import decontamination, lines, packing, phrases, pii, similar, toxicity, urls, vectors, warc
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -75,3 +75,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of shingles and its group of near duplicates."""
     return similar.near_duplicates(spark, table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of links and its group of near duplicates."""
+    return vectors.near_vectors(spark, table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the number of words and of removed words, and a digest of what is left."""
+    kept = phrases.drop_repeated_passages(spark, table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

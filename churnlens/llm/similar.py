@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.sketches import SHORT_WORDS, SketchKeys, short_sketch
-from churnlens.llm.slots import may_hold, slot_map
+from churnlens.llm.slots import frequency_maps, is_frequent, may_hold, slot_map
 from churnlens.llm.words import hash_windows, hash_words, mixed, slices, texts
 from churnlens.sources.storage import work_path, write_snapshot
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-MAP_BITS = 27
-PART_KEYS = 4_000_000
+#: Keys that at least so many sets have are left out before others.
 COMMON = 8
 SKETCH = [f"s{i}" for i in range(SHORT_WORDS)]
 
@@ -58,55 +57,18 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     return _documents(docs).mapInArrow(rows, "doc_id long, n_shingles long, set_id long")
 
 
-def key_frequencies(docs: DataFrame, n_shingles: int, size: int, percent: int) -> np.ndarray:
-    """Two bitmaps over all block keys: held by more than one set, and by at least ``COMMON``.
-
-    Keys travel as packed 32-bit numbers, dealt out by their leading bits, and
-    every part returns its piece of the bitmaps. Their size is fixed; in
-    fuller maps rare keys pass for common ones, which costs time but no links.
-    """
-    part_bits = min(MAP_BITS - 3, max(4, (n_shingles // PART_KEYS).bit_length()))
-    sketches = SketchKeys(percent)
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=16 << 20):
-            sets = {s.tobytes(): s for s in shingle_sets(texts(batch), size)}
-            keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *(k for s in sets.values() for k, _, _ in sketches.blocks(s))]))
-            part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
-            short = (keys >> np.uint64(32 - part_bits)).astype("<u4")
-            cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1))
-            found = [(i, short[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            yield pa.RecordBatch.from_pydict({"part": pa.array([i for i, _ in found], pa.int32()), "keys": pa.array([k for _, k in found], pa.binary())})
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys").to_pylist(), strict=True):
-                parts.setdefault(part, []).append(np.frombuffer(keys, "<u4"))
-        for part, keys in parts.items():
-            distinct, n = np.unique(np.concatenate(keys), return_counts=True)
-            slot = (distinct >> np.uint32(32 - (MAP_BITS - part_bits))).astype(np.int64)
-            maps = np.zeros((2, 1 << (MAP_BITS - part_bits)), bool)
-            maps[0, slot[n > 1]] = True
-            maps[1, slot[n >= COMMON]] = True
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "maps": [np.packbits(maps, axis=1).tobytes()]})
-
-    dealt = _documents(docs).mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")
-    out = np.zeros((2, 1 << part_bits, 1 << (MAP_BITS - part_bits - 3)), np.uint8)
-    for row in dealt.mapInArrow(count, "part int, maps binary").toLocalIterator():
-        out[:, row.part] = np.frombuffer(row.maps, np.uint8).reshape(2, -1)
-    return out.reshape(2, -1)
-
-
 def meeting_keys(spark: SparkSession, docs: DataFrame, n_shingles: int, size: int, percent: int) -> DataFrame:
     """Rows (``key``, ``set_id``, ``size``, short sketch) for the keys that sets may share."""
-    maps = spark.sparkContext.broadcast(key_frequencies(docs, n_shingles, size, percent))
     sketches = SketchKeys(percent)
 
+    def all_keys(values: list[bytes]) -> np.ndarray:
+        sets = {s.tobytes(): s for s in shingle_sets(values, size)}
+        return np.concatenate([np.zeros(0, np.uint64), *(keys for s in sets.values() for keys, _, _ in sketches.blocks(s))])
+
+    maps = spark.sparkContext.broadcast(frequency_maps(_documents(docs), all_keys, n_shingles, (2, COMMON)))
+
     def frequency(keys: np.ndarray) -> np.ndarray:
-        slot = (keys >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-        bit = (7 - (slot & 7)).astype(np.uint8)
-        return sum((m[slot >> 3] >> bit & 1) for m in maps.value)
+        return sum(is_frequent(one, keys).astype(int) for one in maps.value)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()

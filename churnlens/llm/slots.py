@@ -1,12 +1,20 @@
-"""A bitmap of fixed size that tells which of many hashes cannot be in a set."""
+"""Bitmaps of fixed size that tell which of many hashes cannot be in a set, or cannot be common."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.words import slices, texts
+
 BITS = 1 << 25
+FREQUENCY_BITS = 27
+PART_KEYS = 4_000_000
+DEAL_BYTES = 16 << 20
 
 
 def slot_map(hashes: DataFrame) -> np.ndarray:
@@ -28,3 +36,52 @@ def may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False for the hashes that are surely not in the set that ``slots`` was made from."""
     slot = hashes & np.uint64(BITS - 1)
     return (slots[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def frequency_maps(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], n_keys: int, least: Sequence[int]) -> np.ndarray:
+    """A bitmap for each number in ``least``, in which the keys found so often set their bits.
+
+    ``keys_of`` gives the 64-bit keys of some texts, with repeats; ``n_keys``
+    is about their number in all ``docs``. Keys travel as packed 32-bit
+    numbers, dealt out by their leading bits, and every part returns its piece
+    of the maps. The maps have ``2 ** FREQUENCY_BITS`` bits whatever the
+    input; the fuller they are, the more rare keys pass for common ones.
+    """
+    part_bits = min(FREQUENCY_BITS - 3, max(4, (n_keys // PART_KEYS).bit_length()))
+    piece_bits = FREQUENCY_BITS - part_bits
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=DEAL_BYTES):
+            keys = np.sort(keys_of(texts(batch)))
+            part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
+            short = (keys >> np.uint64(32 - part_bits)).astype("<u4")
+            cuts = np.searchsorted(part, np.arange((1 << part_bits) + 1))
+            found = [(i, short[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            columns = [pa.array([i for i, _ in found], pa.int32()), pa.array([k for _, k in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "keys"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys").to_pylist(), strict=True):
+                parts.setdefault(part, []).append(np.frombuffer(keys, "<u4"))
+        for part, keys in parts.items():
+            distinct, n = np.unique(np.concatenate(keys), return_counts=True)
+            slot = (distinct >> np.uint32(32 - piece_bits)).astype(np.int64)
+            maps = np.zeros((len(least), 1 << piece_bits), bool)
+            for one, number in zip(maps, least, strict=True):
+                one[slot[n >= number]] = True
+            packed = np.packbits(maps, axis=1, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "maps"])
+
+    dealt = docs.select("text").mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")
+    out = np.zeros((len(least), 1 << part_bits, 1 << (piece_bits - 3)), np.uint8)
+    for row in dealt.mapInArrow(count, "part int, maps binary").toLocalIterator():
+        out[:, row.part] = np.frombuffer(row.maps, np.uint8).reshape(len(least), -1)
+    return out.reshape(len(least), -1)
+
+
+def is_frequent(one_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that were surely found less often than the map's number."""
+    slot = (keys >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+    return (one_map[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
