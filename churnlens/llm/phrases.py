@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,8 +29,9 @@ from churnlens.sources.storage import work_path, write_snapshot
 WINDOW = 20
 PHRASE = 8
 STRIDE = WINDOW - PHRASE + 1
-SHARD_WINDOWS = 1_500_000
-ROUND_BYTES = 32 << 20
+SHARD_WINDOWS = 2_500_000
+ROUND_BYTES = 24 << 20
+KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8"), ("place", "<u4")])
 
 
 def _windows(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +41,30 @@ def _windows(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place, hash_windows(words, WINDOW)[place] if len(place) else words[:0], counts
 
 
+def _covered(starts: np.ndarray, n_words: int) -> np.ndarray:
+    """True for the words of the windows that start at ``starts``."""
+    change = np.bincount(starts, minlength=n_words + 1) - np.bincount(starts + WINDOW, minlength=n_words + 1)
+    return np.cumsum(change[:n_words]) > 0
+
+
 def _symbols(words: np.ndarray) -> str:
-    """One character per word, of a million that are not surrogates; different words may share one."""
-    return ((words >> np.uint64(44)) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+    """One of 64 characters per word. Eight words in a row still tell phrases apart, and automata stay narrow."""
+    return ((words >> np.uint64(58)) + np.uint64(48)).astype(np.uint8).tobytes().decode("ascii")
 
 
-def repeated_windows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Windows found more than once: ``window`` (hash) and its first place, ``doc_id`` and ``place``."""
+def window_map(spark: SparkSession, docs: DataFrame) -> Broadcast:
+    """Bitmap that rules out most windows which occur once."""
     n_words = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // 6
-    maps = spark.sparkContext.broadcast(frequency_maps(docs, lambda values: _windows(values)[1], n_words, (2,)))
+    return spark.sparkContext.broadcast(frequency_maps(docs, lambda values: _windows(values)[1], n_words, (2,))[0])
+
+
+def repeated_windows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
+    """Windows found more than once: ``window`` (hash) and its first place, ``doc_id`` and ``place``."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             place, window, counts = _windows(texts(batch))
-            kept = np.flatnonzero(is_frequent(maps.value[0], window))
+            kept = np.flatnonzero(is_frequent(repeated.value, window))
             place, window, ends = place[kept], window[kept], np.cumsum(counts)
             owner = np.searchsorted(ends, place, "right")
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
@@ -83,48 +95,55 @@ def write_automata(spark: SparkSession, docs: DataFrame, windows: DataFrame) ->
         import ahocorasick
 
         shard: dict[int, tuple] = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            automaton, found = shard.setdefault(row["shard"], (ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []))
-            symbols, last, phrase = _symbols(np.frombuffer(row["words"], np.uint64)), -2, -1
-            for place in row["places"]:
+        for doc_id, words, places, windows, number in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            automaton, found = shard.setdefault(number.as_py(), (ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []))
+            symbols, last, phrase = _symbols(np.frombuffer(words.as_buffer(), np.uint64)), -2, -1
+            places = places.values.to_numpy()
+            for place in places.tolist():
                 if place != last + 1 or place > phrase:
                     phrase = place + STRIDE - 1
                     automaton.add_word(symbols[phrase : phrase + PHRASE])
                 last = place
-            first = np.empty((len(row["places"]), 3), np.int64)
-            first[:, 0], first[:, 1], first[:, 2] = row["windows"], row["doc_id"], row["places"]
-            found.append(first)
+            known = np.empty(len(places), KNOWN)
+            known["window"], known["doc_id"], known["place"] = windows.values.to_numpy().view(np.uint64), doc_id.as_py(), places
+            found.append(known)
         for automaton, found in shard.values():
             automaton.make_automaton()
             windows = np.concatenate(found)
-            windows = windows[np.argsort(windows[:, 0].view(np.uint64))]
+            found.clear()
+            windows = windows[np.argsort(windows["window"])]
             name = f"{uuid.uuid4().hex}.pickle"
             write_file(folder, name, pickle.dumps((automaton, windows)))
             yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
     texts_of = docs.mapInArrow(read, "doc_id long, words binary").join(owned, "doc_id")
-    parts = texts_of.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition(shards, "shard")
+    parts = texts_of.select("doc_id", "words", "places", "windows").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition(shards, "shard")
     return folder, [r.name for r in parts.mapInArrow(build, "name string").collect()]
 
 
-def _repeats(shard: tuple, words: np.ndarray, windows: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+def load_shard(folder: str, name: str) -> tuple:
+    """Automaton and known windows of one shard."""
+    return pickle.loads(read_file(folder, name))
+
+
+def _repeats(shard: tuple, symbols: str, spots: np.ndarray, windows: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Starts of the windows that a shard knows from an earlier place.
 
-    ``windows``, ``ids`` and ``places`` have an entry for each word; a window
-    that would run past its text has the hash 0.
+    ``symbols`` has a character for each word in ``spots``. ``windows`` has the
+    hash at each word, 0 for one that would run past its text; ``bounds`` are
+    the starts of the texts and ``ids`` their documents.
     """
     automaton, known = shard
-    ends = np.fromiter((end for end, _ in automaton.iter(_symbols(words))), np.int64)
-    if not len(ends) or not len(known):
-        return ends[:0]
+    ends = spots[np.fromiter((end for end, _ in automaton.iter(symbols)), np.int64)]
     starts = np.unique((ends - PHRASE + 1)[:, None] - np.arange(STRIDE))
-    starts = starts[(starts >= 0) & (starts < len(windows))]
-    starts = starts[windows[starts] != 0]
-    row = np.minimum(np.searchsorted(known[:, 0].view(np.uint64), windows[starts]), len(known) - 1)
-    found = known[row]
-    same = found[:, 0].view(np.uint64) == windows[starts]
-    first = (found[:, 1] == ids[starts]) & (found[:, 2] == places[starts])
-    return starts[same & ~first]
+    starts = starts[(starts >= 0) & (windows[starts] != 0)] if len(known) else starts[:0]
+    row = np.searchsorted(known["window"], windows[starts])
+    row[row == len(known)] = 0
+    same = known["window"][row] == windows[starts]
+    starts, row = starts[same], row[same]
+    text = np.searchsorted(bounds, starts, "right") - 1
+    first = (known["doc_id"][row] == ids[text]) & (known["place"][row] == starts - bounds[text])
+    return starts[~first]
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -139,7 +158,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     plain = docs.select("doc_id", "text")
-    windows = write_snapshot(repeated_windows(spark, plain), work_path(spark, "repeated-windows"))
+    repeated = window_map(spark, plain)
+    windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
     folder, files = write_automata(spark, plain, windows)
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,20 +167,20 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
         for batch in slices(batches, limit=ROUND_BYTES):
             values = texts(batch)
             words, counts = hash_words(values)
-            ends = np.cumsum(counts)
-            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), counts)
-            places = np.arange(len(words)) - np.repeat(ends - counts, counts)
+            ends, ids = np.cumsum(counts), batch.column("doc_id").to_numpy(zero_copy_only=False)
             whole, hashes = whole_windows(counts, WINDOW), np.zeros(len(words), np.uint64)
             if len(whole):
                 hashes[whole] = hash_windows(words, WINDOW)[whole]
-            cover = np.zeros(len(words) + 1, np.int64)
-            for name in files:
-                shard = only or pickle.loads(read_file(folder, name))
+            maybe = np.flatnonzero(is_frequent(repeated.value, hashes) & (hashes != 0))
+            spots = np.flatnonzero(_covered(maybe, len(words)))
+            symbols, cover = _symbols(words[spots]), []
+            del words
+            for name in files if len(spots) else []:
+                shard = only or load_shard(folder, name)
                 only = shard if len(files) == 1 else None
-                starts = _repeats(shard, words, hashes, ids, places)
-                cover += np.bincount(starts, minlength=len(cover)) - np.bincount(starts + WINDOW, minlength=len(cover))
+                cover.append(_repeats(shard, symbols, spots, hashes, ends - counts, ids))
                 del shard
-            gone = np.cumsum(cover[:-1]) > 0
+            gone = _covered(np.concatenate([maybe[:0], *cover]), len(hashes))
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[np.concatenate([[0], ends])])
             kept = []
             for text, end, n, lost in zip(values, ends.tolist(), counts.tolist(), removed.tolist(), strict=True):
