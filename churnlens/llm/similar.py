@@ -9,10 +9,11 @@ that are already connected need no further link.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Keys that at least so many sets have are left out before others.
 COMMON = 8
+LONG_SKETCH = 64
 SKETCH = [f"s{i}" for i in range(SHORT_WORDS)]
 
 
@@ -57,22 +59,39 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     return _documents(docs).mapInArrow(rows, "doc_id long, n_shingles long, set_id long")
 
 
-def meeting_keys(spark: SparkSession, docs: DataFrame, n_shingles: int, size: int, percent: int) -> DataFrame:
-    """Rows (``key``, ``set_id``, ``size``, short sketch) for the keys that sets may share."""
+def _only(slots: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function that leaves out documents which are surely not in a slot map of ``doc_id``."""
+
+    def chosen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(may_hold(slots.value, ids)))
+
+    return chosen
+
+
+def meeting_keys(spark: SparkSession, docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (``key``, ``set_id``, ``size``, short sketch) for the keys that sets may share.
+
+    Of equal documents little more than the first is read.
+    """
+    owners = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).where("n > 0")
+    n_shingles = owners.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    chosen = _only(spark.sparkContext.broadcast(slot_map(owners.select("doc_id"))))
     sketches = SketchKeys(percent)
 
     def all_keys(values: list[bytes]) -> np.ndarray:
         sets = {s.tobytes(): s for s in shingle_sets(values, size)}
         return np.concatenate([np.zeros(0, np.uint64), *(keys for s in sets.values() for keys, _, _ in sketches.blocks(s))])
 
-    maps = spark.sparkContext.broadcast(frequency_maps(_documents(docs), all_keys, n_shingles, (2, COMMON)))
+    maps = spark.sparkContext.broadcast(frequency_maps(_documents(docs), all_keys, n_shingles, (2, COMMON), chosen))
 
     def frequency(keys: np.ndarray) -> np.ndarray:
         return sum(is_frequent(one, keys).astype(int) for one in maps.value)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in slices(chosen(batches)):
             keys, ids, sizes, short = [], [], [], []
             for members in shingle_sets(texts(batch), size):
                 if len(members) and (name := set_id(members)) not in seen:
@@ -101,20 +120,23 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of set hashes whose sets overlap enough."""
+    """The pairs (``a``, ``b``) of set hashes whose sets overlap enough.
+
+    Long sketches rule most pairs out before whole sets are joined.
+    """
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "left"):
-            keep = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            own = sets.select(F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+            pairs = pairs.join(own, side)
+        return pairs
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    apart = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    total = F.col("a_size") + F.col("b_size")
+    pairs = both(pairs, "size", "sketch").where(apart * (100 + percent) <= total * (100 - percent)).select("a", "b")
+    shared = F.size(F.array_intersect("a_members", "b_members"))
+    union = F.size("a_members") + F.size("b_members") - F.col("shared")
+    return both(pairs, "members").withColumn("shared", shared).where(F.col("shared") * 100 >= union * percent).select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -126,39 +148,53 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     ``doc_id`` are left out.
     """
     described = describe_sets(docs, size).checkpoint()
-    n_shingles = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    keys = write_snapshot(meeting_keys(spark, docs, n_shingles, size, percent), work_path(spark, "meeting-keys"))
-
-    owners = described.join(keys.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    slots = spark.sparkContext.broadcast(slot_map(owners.select("doc_id")))
+    keys = write_snapshot(meeting_keys(spark, docs, described, size, percent), work_path(spark, "meeting-keys"))
+
+    # First each set meets one other under every key. That settles keys of two sets.
+    row = F.struct("set_id", "size", *SKETCH)
+    pivots = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"), F.min_by(row, "set_id").alias("x"))
+    pivots = pivots.where("low < high").select("key", "n", "x")
+    met = keys.select("key", row.alias("y")).join(pivots, "key")
+    met = write_snapshot(met.where((F.col("n") > 2) | _may_be_similar("x", "y", percent)), work_path(spark, "met"))
+    owners = described.join(met.select("y.set_id").union(met.select("x.set_id")).distinct(), "set_id")
+    owners = owners.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    chosen = _only(spark.sparkContext.broadcast(slot_map(owners.select("doc_id"))))
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
-            for part in slices([batch.filter(pa.array(may_hold(slots.value, ids)))]):
-                members = pa.array([s.tobytes() for s in shingle_sets(texts(part), size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), members], ["doc_id", "members"])
+        for batch in slices(chosen(batches)):
+            sets = [s.view(np.int64) for s in shingle_sets(texts(batch), size)]
+            long = [short_sketch(s.view(np.uint64), LONG_SKETCH).view(np.int64) for s in sets]
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(long, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "members"])
 
-    sets = _documents(docs).mapInArrow(load, "doc_id long, members binary").join(owners, "doc_id").drop("doc_id")
+    sets = _documents(docs).mapInArrow(load, "doc_id long, size long, sketch array<long>, members array<long>").join(owners, "doc_id").drop("doc_id")
     sets = write_snapshot(sets, work_path(spark, "shingle-sets"))
 
-    links = None
-    groups = spark.createDataFrame([], "set_id long, group long")
+    def linked(met: DataFrame) -> DataFrame:
+        pairs = met.where((F.col("x.set_id") != F.col("y.set_id")) & _may_be_similar("x", "y", percent))
+        pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+        return similar_pairs(pairs.distinct(), sets, percent).checkpoint()
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"}).checkpoint()
+
+    # Then sets of larger keys that are not connected yet meet another one, and at last all others.
+    links = linked(met)
+    groups = grouped(links)
+    rest = met.where("n > 2").select("key", "y.*")
     row = F.struct("set_id", "size", "group", *SKETCH)
-    for turn in range(3):
-        grouped = keys.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-        open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(row, F.xxhash64("set_id", F.lit(turn))).alias("x"))
+    for last in (False, True):
+        rest = rest.drop("group").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+        open_keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(row, F.xxhash64("set_id")).alias("x"))
         open_keys = open_keys.where("low < high").select("key", "x")
-        if turn < 2:
-            met = grouped.select("key", row.alias("y")).join(open_keys, "key")
+        met = rest.select("key", row.alias("y"))
+        if last:
+            met = met.join(open_keys.select("key"), "key", "left_semi")
+            met = met.withColumnRenamed("y", "x").join(met, "key").where("x.set_id < y.set_id")
         else:
-            rest = grouped.select("key", row.alias("y")).join(open_keys.select("key"), "key", "left_semi")
-            met = rest.withColumnRenamed("y", "x").join(rest, "key").where("x.set_id < y.set_id")
-        met = met.where((F.col("x.group") != F.col("y.group")) & _may_be_similar("x", "y", percent))
-        pairs = met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-        found = similar_pairs(pairs, sets, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"}).checkpoint()
+            met = met.join(open_keys, "key")
+        links = links.union(linked(met.where("x.group != y.group")))
+        groups = grouped(links)
 
     members = described.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     first = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))

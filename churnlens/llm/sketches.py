@@ -20,13 +20,13 @@ import numpy as np
 from churnlens.llm.words import mixed
 
 BLOCK_BITS = 64
-SHORT_WORDS = 16
+SHORT_WORDS = 4
 
 
-def short_sketch(members: np.ndarray) -> np.ndarray:
-    """Parity sketch of ``SHORT_WORDS`` 64-bit words, to compare two sets at once."""
-    words = np.zeros(SHORT_WORDS, np.uint64)
-    word = (members >> np.uint64(8) & np.uint64(SHORT_WORDS - 1)).astype(np.int64)
+def short_sketch(members: np.ndarray, n_words: int = SHORT_WORDS) -> np.ndarray:
+    """Parity sketch of ``n_words`` 64-bit words, a power of two, to compare two sets at once."""
+    words = np.zeros(n_words, np.uint64)
+    word = (members >> np.uint64(8) & np.uint64(n_words - 1)).astype(np.int64)
     np.bitwise_xor.at(words, word, np.uint64(1) << (members & np.uint64(63)))
     return words
 

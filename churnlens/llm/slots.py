@@ -38,11 +38,18 @@ def may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (slots[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def frequency_maps(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], n_keys: int, least: Sequence[int]) -> np.ndarray:
+def frequency_maps(
+    docs: DataFrame,
+    keys_of: Callable[[list[bytes]], np.ndarray],
+    n_keys: int,
+    least: Sequence[int],
+    chosen: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter,
+) -> np.ndarray:
     """A bitmap for each number in ``least``, in which the keys found so often set their bits.
 
     ``keys_of`` gives the 64-bit keys of some texts, with repeats; ``n_keys``
-    is about their number in all ``docs``. Keys travel as packed 32-bit
+    is about their number in all ``docs``, and ``chosen`` may leave rows out.
+    Keys travel as packed 32-bit
     numbers, dealt out by their leading bits, and every part returns its piece
     of the maps. The maps have ``2 ** FREQUENCY_BITS`` bits whatever the
     input; the fuller they are, the more rare keys pass for common ones.
@@ -51,7 +58,7 @@ def frequency_maps(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]
     piece_bits = FREQUENCY_BITS - part_bits
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=DEAL_BYTES):
+        for batch in slices(chosen(batches), limit=DEAL_BYTES):
             keys = np.sort(keys_of(texts(batch)))
             part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
             short = (keys >> np.uint64(32 - part_bits)).astype("<u4")
@@ -74,7 +81,7 @@ def frequency_maps(docs: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]
             packed = np.packbits(maps, axis=1, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "maps"])
 
-    dealt = docs.select("text").mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")
+    dealt = docs.mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")
     out = np.zeros((len(least), 1 << part_bits, 1 << (piece_bits - 3)), np.uint8)
     for row in dealt.mapInArrow(count, "part int, maps binary").toLocalIterator():
         out[:, row.part] = np.frombuffer(row.maps, np.uint8).reshape(len(least), -1)
