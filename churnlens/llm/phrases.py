@@ -29,8 +29,8 @@ from churnlens.sources.storage import work_path, write_snapshot
 WINDOW = 20
 PHRASE = 8
 STRIDE = WINDOW - PHRASE + 1
-SHARD_WINDOWS = 2_500_000
-ROUND_BYTES = 24 << 20
+SHARD_WINDOWS = 1_200_000
+ROUND_BYTES = 12 << 20
 KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8"), ("place", "<u4")])
 
 

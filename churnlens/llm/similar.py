@@ -71,7 +71,7 @@ def _only(slots: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
 
 
 def meeting_keys(spark: SparkSession, docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows (``key``, ``set_id``, ``size``, short sketch) for the keys that sets may share.
+    """Rows (``key``, ``set_id``) for the keys that sets may share.
 
     Of equal documents little more than the first is read.
     """
@@ -92,24 +92,17 @@ def meeting_keys(spark: SparkSession, docs: DataFrame, described: DataFrame, siz
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(chosen(batches)):
-            keys, ids, sizes, short = [], [], [], []
+            keys, ids = [], []
             for members in shingle_sets(texts(batch), size):
                 if len(members) and (name := set_id(members)) not in seen:
                     seen.add(name)
-                    found = sketches.keys(members, frequency)
-                    if len(found):
-                        keys.append(found)
-                        ids.append(name)
-                        sizes.append(len(members))
-                        short.append(short_sketch(members))
+                    keys.append(sketches.keys(members, frequency))
+                    ids.append(name)
             if keys:
-                n = [len(k) for k in keys]
-                sketch = np.repeat(np.array(short).view(np.int64), n, axis=0)
-                columns = [np.concatenate(keys).view(np.int64), np.repeat(ids, n), np.repeat(sizes, n), *sketch.T]
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["key", "set_id", "size", *SKETCH])
+                owner = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owner)], ["key", "set_id"])
 
-    schema = "key long, set_id long, size long, " + ", ".join(f"{s} long" for s in SKETCH)
-    return _documents(docs).mapInArrow(rows, schema)
+    return _documents(docs).mapInArrow(rows, "key long, set_id long")
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -150,38 +143,37 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     described = describe_sets(docs, size).checkpoint()
     keys = write_snapshot(meeting_keys(spark, docs, described, size, percent), work_path(spark, "meeting-keys"))
 
-    # First each set meets one other under every key. That settles keys of two sets.
-    row = F.struct("set_id", "size", *SKETCH)
-    pivots = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"), F.min_by(row, "set_id").alias("x"))
-    pivots = pivots.where("low < high").select("key", "n", "x")
-    met = keys.select("key", row.alias("y")).join(pivots, "key")
-    met = write_snapshot(met.where((F.col("n") > 2) | _may_be_similar("x", "y", percent)), work_path(spark, "met"))
-    owners = described.join(met.select("y.set_id").union(met.select("x.set_id")).distinct(), "set_id")
-    owners = owners.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"))
+    met = write_snapshot(keys.join(shared.where("low < high").drop("high"), "key"), work_path(spark, "shared-keys"))
+    owners = described.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     chosen = _only(spark.sparkContext.broadcast(slot_map(owners.select("doc_id"))))
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(chosen(batches)):
             sets = [s.view(np.int64) for s in shingle_sets(texts(batch), size)]
             long = [short_sketch(s.view(np.uint64), LONG_SKETCH).view(np.int64) for s in sets]
+            short = np.array([short_sketch(s.view(np.uint64)) for s in sets], np.uint64).reshape(-1, SHORT_WORDS).view(np.int64)
             columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(long, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "members"])
+            columns += [pa.array(np.ascontiguousarray(c)) for c in short.T]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "members", *SKETCH])
 
-    sets = _documents(docs).mapInArrow(load, "doc_id long, size long, sketch array<long>, members array<long>").join(owners, "doc_id").drop("doc_id")
+    schema = "doc_id long, size long, sketch array<long>, members array<long>, " + ", ".join(f"{s} long" for s in SKETCH)
+
+    sets = _documents(docs).mapInArrow(load, schema).join(owners, "doc_id").drop("doc_id")
     sets = write_snapshot(sets, work_path(spark, "shingle-sets"))
 
-    def linked(met: DataFrame) -> DataFrame:
-        pairs = met.where((F.col("x.set_id") != F.col("y.set_id")) & _may_be_similar("x", "y", percent))
-        pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-        return similar_pairs(pairs.distinct(), sets, percent).checkpoint()
+    def linked(x: str, y: str, met: DataFrame) -> DataFrame:
+        pairs = met.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where("a < b").distinct()
+        return similar_pairs(pairs, sets, percent).checkpoint()
 
     def grouped(links: DataFrame) -> DataFrame:
         return connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"}).checkpoint()
 
-    # Then sets of larger keys that are not connected yet meet another one, and at last all others.
-    links = linked(met)
+    # First each set meets the lowest one under every key, which settles keys of two sets. Then sets of larger
+    # keys that are not connected yet meet another one, and at last all others.
+    links = linked("low", "set_id", met)
     groups = grouped(links)
-    rest = met.where("n > 2").select("key", "y.*")
+    rest = met.where("n > 2").select("key", "set_id").join(sets.select("set_id", "size", *SKETCH), "set_id")
     row = F.struct("set_id", "size", "group", *SKETCH)
     for last in (False, True):
         rest = rest.drop("group").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
@@ -193,7 +185,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
             met = met.withColumnRenamed("y", "x").join(met, "key").where("x.set_id < y.set_id")
         else:
             met = met.join(open_keys, "key")
-        links = links.union(linked(met.where("x.group != y.group")))
+        links = links.union(linked("x.set_id", "y.set_id", met.where((F.col("x.group") != F.col("y.group")) & _may_be_similar("x", "y", percent))))
         groups = grouped(links)
 
     members = described.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
