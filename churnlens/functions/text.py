@@ -9,46 +9,15 @@ from churnlens.functions._col import as_col
 
 JUNK = "?"
 
-# Lower-case Latin letters with diacritics, grouped by the base letter they fold to.
-# Letters with a stroke (ø, ł, đ, ħ) fold too, although Unicode gives them no decomposition.
-ACCENTED_LETTERS = {
-    "a": "àáâãäåāăą",
-    "c": "çćĉċč",
-    "d": "ďđ",
-    "e": "èéêëēĕėęě",
-    "g": "ĝğġģ",
-    "h": "ĥħ",
-    "i": "ìíîïĩīĭįı",
-    "j": "ĵ",
-    "k": "ķ",
-    "l": "ĺļľŀł",
-    "n": "ñńņňŉ",
-    "o": "òóôõöøōŏő",
-    "r": "ŕŗř",
-    "s": "śŝşšș",
-    "t": "ţťŧț",
-    "u": "ùúûüũūŭůűų",
-    "w": "ŵ",
-    "y": "ýÿŷ",
-    "z": "źżž",
-}
-_FROM = "".join(ACCENTED_LETTERS.values())
-_TO = "".join(base * len(letters) for base, letters in ACCENTED_LETTERS.items())
-
 
 def strip_junk(text: str | Column, junk: str = JUNK) -> Column:
     """Remove every occurrence of ``junk``; everything else is kept as delivered."""
     return F.replace(as_col(text), F.lit(junk), F.lit(""))
 
 
-def fold_case_accents(text: str | Column) -> Column:
-    """Lower-case ``text`` and replace accented letters by their base letter."""
-    return F.translate(F.lower(as_col(text)), _FROM, _TO)
-
-
-def fold_literal(text: str) -> str:
-    """The same folding applied to a Python string, for parameters."""
-    return text.lower().translate(str.maketrans(_FROM, _TO))
+def ends_with(text: str | Column, suffix: str) -> Column:
+    """Whether ``text`` ends with ``suffix``, without regard to case and accents."""
+    return F.collate(as_col(text), "UNICODE_CI_AI").endswith(F.collate(F.lit(suffix), "UNICODE_CI_AI"))
 
 
 def customer_key(customer_id: str | Column, surname: str | Column) -> Column:

@@ -28,12 +28,11 @@ from churnlens.functions import (
     credit_band,
     exact_mean,
     exact_mean_decimal,
-    fold_case_accents,
+    ends_with,
     pearson,
     rate,
     rounded_mean,
 )
-from churnlens.functions.text import fold_literal
 
 EXIT = "Exit"
 RETAIN = "Retain"
@@ -348,7 +347,7 @@ def geography_churn_rank(joined: DataFrame) -> DataFrame:
 
 def surname_suffix_search(joined: DataFrame, suffix: str = "on") -> DataFrame:
     """Customers whose surname ends with ``suffix``, ignoring case and accents."""
-    return joined.where(fold_case_accents("surname").endswith(fold_literal(suffix))).select(
+    return joined.where(ends_with("surname", suffix)).select(
         "customer_id", "surname", "active_customer"
     )
 

@@ -15,11 +15,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import age_bracket, credit_band, rate
+from churnlens.sources.storage import work_path, write_snapshot
 
 SEGMENT_FEATURES = ["age", "estimated_salary", "credit_score", "tenure", "balance", "num_of_products"]
 
@@ -62,7 +63,7 @@ def _assign(df: DataFrame, zcols: list[str], centres: list[list[float]]) -> Data
 
 
 def kmeans_segments(
-    joined: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 100
+    joined: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 1000
 ) -> DataFrame:
     """Cluster customers on standardized features into ``k`` stable segments.
 
@@ -71,12 +72,13 @@ def kmeans_segments(
     stop moving, so every customer is at its nearest centroid and each
     centroid is the mean of its members. Empty clusters are re-seeded at
     the customers farthest from their centroids. Each step is one distributed
-    pass; only the ``k`` centroids travel to the driver.
+    pass; only the ``k`` centroids travel to the driver. A clustering that is
+    still moving after ``max_refinements`` passes is an error.
     """
     base = joined.select("customer_id", *SEGMENT_FEATURES).dropna()
     scaled = standardize(base, SEGMENT_FEATURES)
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
-    points = scaled.select("customer_id", *zcols).persist()
+    points = write_snapshot(scaled.select("customer_id", *zcols), work_path(joined.sparkSession, "segment-points"))
     customers = points.count()
     if customers < k:
         raise ValueError(f"cannot form {k} clusters from {customers} customers")
@@ -100,6 +102,8 @@ def kmeans_segments(
         centres = new
         if shift < 1e-12 and not missing:
             break
+    else:
+        raise RuntimeError(f"the clusters still moved after {max_refinements} passes")
     result = _assign(points, zcols, centres).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("_d2").alias("distance")
     )
@@ -155,7 +159,7 @@ def churn_model_pipeline(seed: int = 11) -> Pipeline:
             ),
             OneHotEncoder(inputCols=["gender_ix", "region_ix"], outputCols=["gender_oh", "region_oh"]),
             VectorAssembler(inputCols=imputed + ["gender_oh", "region_oh"], outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, seed=seed),
         ]
     )
 
@@ -166,7 +170,8 @@ def train_churn_classifier(joined: DataFrame, model_path: str | None = None):
     ``scores`` has ``customer_id`` and ``churn_probability`` for every joined
     customer. The fitted model is saved to ``model_path`` when given.
     """
-    data = churn_features(joined)
+    spark = joined.sparkSession
+    data = write_snapshot(churn_features(joined), work_path(spark, "churn-features"))
     train = data.where(F.col("label").isNotNull() & ~holdout(F.col("customer_id")))
     model = churn_model_pipeline().fit(train)
     if model_path:
@@ -305,12 +310,12 @@ def segment_survival_lifetime(segmented: DataFrame, segment: list[str]) -> DataF
     )
 
 
-def tenure_value_model(joined: DataFrame) -> DataFrame:
+def tenure_value_model(joined: DataFrame, seed: int = 13) -> DataFrame:
     """Observed, predicted and expected tenure, and tenure value, per customer segment.
 
     Segments are region, age bracket and product count. Two models:
 
-    * a linear regression learns tenure from the customer's attributes (the
+    * boosted regression trees learn tenure from the customer's attributes (the
       exit flag excluded) and gives each segment's mean predicted tenure;
     * a Kaplan-Meier curve per segment, with exits as events at their
       tenure, gives the expected lifetime in years.
@@ -329,6 +334,7 @@ def tenure_value_model(joined: DataFrame) -> DataFrame:
         tidy_region().alias("region"),
         age_bracket("age").alias("age_bracket"),
     )
+    data = write_snapshot(data, work_path(data.sparkSession, "tenure-features"))
     imputed = [f"{c}_i" for c in numeric]
     pipeline = Pipeline(
         stages=[
@@ -336,7 +342,7 @@ def tenure_value_model(joined: DataFrame) -> DataFrame:
             StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["region_ix"], outputCols=["region_oh"]),
             VectorAssembler(inputCols=imputed + ["region_oh"], outputCol="features"),
-            LinearRegression(labelCol="label", featuresCol="features", regParam=0.01),
+            GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, seed=seed),
         ]
     )
     predicted = pipeline.fit(data).transform(data)

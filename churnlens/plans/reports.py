@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions import fold_case_accents, parse_join_date
-from churnlens.functions.text import fold_literal
+from churnlens.functions import ends_with, parse_join_date
 from churnlens.operators import analyses
 from churnlens.plans.tables import BankTables
 
@@ -161,7 +160,7 @@ def geography_churn_rank(spark: SparkSession, source: str, **options) -> DataFra
 def surname_suffix_search(spark: SparkSession, source: str, suffix: str = "on") -> DataFrame:
     """Customers whose surname ends with 'on'."""
     t = BankTables(spark, source)
-    matches = t.joined_where(fold_case_accents("surname").endswith(fold_literal(suffix)))
+    matches = t.joined_where(ends_with("surname", suffix))
     return analyses.surname_suffix_search(matches, suffix=suffix)
 
 

@@ -2,8 +2,8 @@
 
 Jobs never overwrite their input and never write to a machine-local temporary
 folder: every output goes to a fresh folder under a shared root. The root is
-the cluster's ``spark.checkpoint.dir`` when it is set, else the session's
-warehouse folder, unless the caller passes a path.
+the cluster's ``spark.checkpoint.dir``, unless the caller passes a path. Only
+local sessions fall back to their warehouse folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and job output."""
+    """The shared folder named by the session for checkpoints and job output.
+
+    Without ``spark.checkpoint.dir`` only a local session may use its warehouse
+    folder; on a cluster that folder can lie on one machine.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -23,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

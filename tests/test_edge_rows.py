@@ -115,10 +115,10 @@ def test_suffix_search_ignores_case_and_accents(tables):
 
 
 def test_suffix_search_folds_stroke_letters(spark):
-    from churnlens.functions import fold_case_accents
+    from churnlens.functions import ends_with
 
     df = spark.createDataFrame([("NIELSØN",), ("Brón",), ("Bron ",), (None,)], "surname string")
-    out = df.select(fold_case_accents("surname").endswith("on").alias("m")).collect()
+    out = df.select(ends_with("surname", "on").alias("m")).collect()
     assert [r.m for r in out] == [True, True, False, None]
 
 

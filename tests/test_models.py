@@ -110,3 +110,19 @@ def test_segment_lifetime_matches_hand_computation(spark):
     # s: S(0) = 1 - 1/5 = 0.8, S(1) = 0.8, S(2) = 0.8 * (1 - 1/2) = 0.4; lifetime = 1 + 0.8 + 0.8
     assert got["s"] == pytest.approx(2.6)
     assert got["t"] == pytest.approx(4.0)
+
+
+def test_kmeans_that_keeps_moving_is_an_error(spark, small_dir):
+    from churnlens.operators import modeling
+    from churnlens.plans.tables import BankTables
+
+    with pytest.raises(RuntimeError, match="still moved"):
+        modeling.kmeans_segments(BankTables(spark, small_dir).joined, max_refinements=1)
+
+
+def test_surname_endings_ignore_accents_but_not_blanks(spark):
+    from churnlens.functions import ends_with
+
+    names = ["Sim\u1ecdn", "Sim\u01a1n", "Sim\u01d2n", "Simo\u1e47", "Simo\u01f9", "Simo\u0301n", "Simon "]
+    rows = spark.createDataFrame([(n,) for n in names], "s string").select(ends_with("s", "on").alias("m")).collect()
+    assert [r.m for r in rows] == [True] * 6 + [False]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnlens.functions import parse_join_date, rounded_mean, utc_date
-from churnlens.functions.text import fold_case_accents, fold_literal, strip_junk
+from churnlens.functions.text import strip_junk
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -73,10 +73,9 @@ surnames = st.text(alphabet="abcAZ ?'-éøÖÓüá", max_size=12)
 @given(st.lists(st.one_of(surnames, st.none()), min_size=1, max_size=30))
 def test_surname_cleaning_and_folding(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "s string")
-    rows = df.select(strip_junk("s").alias("c"), fold_case_accents("s").alias("f")).collect()
+    rows = df.select(strip_junk("s").alias("c")).collect()
     for n, r in zip(names, rows):
         assert r.c == (None if n is None else n.replace("?", ""))
-        assert r.f == (None if n is None else fold_literal(n))
 
 
 @SETTINGS
