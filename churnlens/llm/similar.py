@@ -34,8 +34,11 @@ SKETCH = [f"s{i}" for i in range(SHORT_WORDS)]
 def shingle_sets(values: list[bytes], size: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``size`` words; a shorter text is one run."""
     words, counts = hash_words(values, fold_case=True)
-    ends = np.cumsum(counts)
-    return [np.unique(hash_windows(words[e - n : e], min(size, n))) if n else words[:0] for e, n in zip(ends, counts, strict=True)]
+    hashes, sets = hash_windows(words, size), []
+    for end, n in zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True):
+        own = np.sort(hashes[end - n : end - size + 1] if n >= size else hash_windows(words[end - n : end], n) if n else words[:0])
+        sets.append(own[np.concatenate([np.ones(len(own[:1]), bool), own[1:] != own[:-1]])])
+    return sets
 
 
 def set_id(members: np.ndarray) -> int:

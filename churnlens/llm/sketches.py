@@ -6,6 +6,10 @@ differ in members. Sets with a Jaccard similarity of at least t differ in at
 most (1 - t) / (1 + t) of the sum of their sizes. So if a sketch is cut into
 more blocks than that, similar sets agree on some whole block.
 
+Blocks have a slot for every hash, since with few slots different sets agree on
+many blocks by chance. Their bits are never laid out: the XOR of the slots whose
+bit is set names a block's content.
+
 Sizes fall into bands whose bounds grow by 1 / t, so that similar sets are in
 the same band or in neighbouring ones. A set is sketched for its own band and
 for the one below, where it meets smaller sets.
@@ -19,7 +23,6 @@ import numpy as np
 
 from churnlens.llm.words import mixed
 
-BLOCK_BITS = 64
 SHORT_WORDS = 4
 
 
@@ -49,8 +52,9 @@ class SketchKeys:
         """For each band: keys of the blocks in use, the most members in which a similar set can differ,
         and a key for nearly empty sketches, or 0.
 
-        There are twice as many blocks as needed, so that every set can leave
-        out half of them, as :meth:`keys` does.
+        ``members`` are sorted hashes, so every block is a run of them. There
+        are twice as many blocks as needed, so that every set can leave out
+        half of them, as :meth:`keys` does.
         """
         size, found = len(members), []
         band = int(np.searchsorted(self.bounds, size, "right")) - 1
@@ -60,11 +64,10 @@ class SketchKeys:
             if not differ:
                 continue
             blocks = 2 * (self.most_different(top, top * 100 // self.percent) + 1)
-            values = np.zeros(blocks, np.uint64)
-            block = ((members >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-            np.bitwise_xor.at(values, block, np.uint64(1) << (members & np.uint64(BLOCK_BITS - 1)))
-            used = np.flatnonzero(values)
-            keys = mixed(mixed(values[used]) + np.uint64(home << 40) + used.astype(np.uint64))
+            block = (members >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+            used = block[first]
+            keys = mixed(np.bitwise_xor.reduceat(members, first) + np.uint64(home << 40) + used)
             found.append((keys, differ, home + 1 if len(used) <= differ else 0))
         return found
 
