@@ -89,7 +89,8 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
 
 
 def test_personal_data_is_confirmed(spark):
-    text = "é a@b.cd 1.2.3.4 1.2.3.400 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (724) 555-7058 GB82 WEST 1234 5698 7654 32"
+    # All of this is made up for the test.
+    text = "é a@b.cd 1.2.3.4 1.2.3.400, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (724) 555-7058 GB82 WEST 1234 5698 7654 32"
     got = by_id(pii.find_personal_data(spark.createDataFrame([(1, text, "x"), (2, None, "x")], DOCS)))
     assert [(s.kind, text[s.start : s.end]) for s in got[1].spans] == [
         ("email", "a@b.cd"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"),
