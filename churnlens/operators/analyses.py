@@ -479,9 +479,9 @@ ROLLUP_DIMENSIONS = ["geography", "gender", "age_bracket", "credit_band"]
 def segment_churn_rollup(joined: DataFrame) -> DataFrame:
     """Churn counts and rates for every subset of region, gender, age bracket and band.
 
-    ``cube`` expands each row once per grouping set before the partial
-    aggregation, so the shuffle carries only partial counts. ``grouping_id``
-    tells a rolled-up dimension apart from a NULL value of it.
+    Customers are counted once per full combination of values; ``cube`` then
+    expands only those few rows. ``grouping_id`` tells a rolled-up dimension
+    apart from a NULL value of it.
     """
     dims = joined.select(
         "geography",
@@ -490,10 +490,13 @@ def segment_churn_rollup(joined: DataFrame) -> DataFrame:
         credit_band("credit_score").alias("credit_band"),
         "exited",
     )
-    cubed = dims.cube(*ROLLUP_DIMENSIONS).agg(
+    counts = dims.groupBy(*ROLLUP_DIMENSIONS).agg(
+        _count().alias("_total"), F.count_if(F.col("exited") == 1).alias("_churned")
+    )
+    cubed = counts.cube(*ROLLUP_DIMENSIONS).agg(
         F.grouping_id().alias("_gid"),
-        _count().alias("total_customers"),
-        F.count_if(F.col("exited") == 1).alias("churned_customers"),
+        F.sum("_total").alias("total_customers"),
+        F.sum("_churned").alias("churned_customers"),
     )
     n = len(ROLLUP_DIMENSIONS)
     # bit (n - 1 - i) of grouping_id is 1 when dimension i is rolled up

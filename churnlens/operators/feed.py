@@ -137,9 +137,9 @@ def distinct_updated_customers_daily_approx(updates: DataFrame, exact_below: int
     )
 
 
-MERGED_COLUMNS = (
-    ["customer_id"] + STATE_COLUMNS + list(LABEL_RULES) + ["last_event_ts"]
-)
+#: Where the change that an account's state comes from stands in the order of changes.
+CHANGE_ORDER = {"last_event_ts": "event_ts", "last_load_ts": "load_ts", "last_update_id": "update_id"}
+MERGED_COLUMNS = ["customer_id"] + STATE_COLUMNS + list(LABEL_RULES) + ["last_event_ts"]
 
 
 def apply_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -147,24 +147,28 @@ def apply_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 
     Accounts without changes are kept unchanged; changed or new accounts take
     the winning change's state, with labels derived from its flags. The
-    latest-state aggregate is already hash-partitioned by ``customer_id``, so
-    the full outer join shuffles only the account table.
+    result has ``MERGED_COLUMNS`` and the rest of ``CHANGE_ORDER``. Where
+    ``accounts`` has these columns from an earlier merge, a change replaces
+    only an account whose own last change comes before it, so deliveries can
+    be merged in any order. The aggregate over the feed is already
+    hash-partitioned by ``customer_id``, so the full outer join shuffles only
+    the account table.
     """
-    latest = latest_account_state(updates).select(
-        "customer_id", "event_ts", *[F.col(c).alias(f"_u_{c}") for c in STATE_COLUMNS],
-        F.lit(True).alias("_changed"),
-    )
+    latest = updates.groupBy("customer_id").agg(winning_change(updates).alias("_w"))
+    for name, source in CHANGE_ORDER.items():
+        if name not in accounts.columns:
+            accounts = accounts.withColumn(name, F.lit(None).cast(updates.schema[source].dataType))
     merged = accounts.join(latest, "customer_id", "full_outer")
-    changed = F.col("_changed").isNotNull()
-    cols = [F.col("customer_id")]
-    for c in STATE_COLUMNS:
-        cols.append(F.when(changed, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
-    for label, (flag, _, _) in LABEL_RULES.items():
-        cols.append(
-            F.when(changed, flag_label(label, F.col(f"_u_{flag}"))).otherwise(F.col(label)).alias(label)
-        )
-    cols.append(F.col("event_ts").alias("last_event_ts"))
-    return merged.select(*cols)
+    wins = F.struct(*[F.col(f"_w.{c}").alias(c) for c in CHANGE_ORDER.values()]) >= F.struct(
+        *[F.col(name).alias(c) for name, c in CHANGE_ORDER.items()]
+    )
+    changed = F.col("_w").isNotNull() & wins
+    new = {c: F.col(f"_w.{c}") for c in STATE_COLUMNS}
+    new |= {label: flag_label(label, F.col(f"_w.{flag}")) for label, (flag, _, _) in LABEL_RULES.items()}
+    new |= {name: F.col(f"_w.{c}") for name, c in CHANGE_ORDER.items()}
+    return merged.select(
+        "customer_id", *[F.when(changed, value).otherwise(F.col(c)).alias(c) for c, value in new.items()]
+    )
 
 
 UNKNOWN_BROADCAST_LIMIT = 2_000_000

@@ -2,12 +2,9 @@
 
 Spark's exact ``percentile`` keeps every distinct value of the group in one
 aggregation buffer, which does not scale to a large table. The exact method
-here first brackets each wanted rank with approximate percentiles (a
-fixed-size sketch per partition), then counts values below the bracket and
-ranks only the distinct values inside it. Only a handful of scalars reach the
-driver. If a bracket misses its rank, it is widened step by step, and only
-after that is the rank recomputed over the whole value range, so the answer
-stays exact.
+here counts the values in equal ranges, moves into the range that holds the
+wanted rank and repeats until one value is left. Every pass is one grouped
+count, and at most ``RANGES`` counts reach the driver.
 """
 
 from __future__ import annotations
@@ -15,76 +12,52 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-APPROX_ACCURACY = 200_000
-BRACKET = 0.0005
-WIDENINGS = 4
+RANGES = 1 << 15
 
 
-def _value_at_ranks(values: DataFrame, col: str, ranks: list[int], low, high) -> dict[int, object]:
-    """Values at 0-based ``ranks`` of ``col`` (ascending), searching only [low, high]."""
-    below = values.where(F.col(col) < F.lit(low)).count() if low is not None else 0
-    window = values
-    if low is not None:
-        window = window.where(F.col(col) >= F.lit(low))
-    if high is not None:
-        window = window.where(F.col(col) <= F.lit(high))
-    counts = window.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    cumulative = counts.withColumn(
-        "_upto",
-        F.sum("_n").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    # cumulative counts grow with the value, so the value at a rank is the
-    # smallest one whose cumulative count exceeds it
-    picks = [
-        F.min(F.when(F.col("_upto") > F.lit(r - below), F.col(col))).alias(f"r{i}")
-        for i, r in enumerate(ranks)
-    ]
-    row = cumulative.agg(*picks).first()
-    return {r: row[f"r{i}"] for i, r in enumerate(ranks) if r >= below and row[f"r{i}"] is not None}
+def _value_at_rank(units: DataFrame, rank: int, low: int, high: int) -> int:
+    """The value at 0-based ``rank`` of the whole numbers ``unit``, which all lie in [low, high]."""
+    while low < high:
+        width = (high - low) // RANGES + 1
+        part = F.expr(f"(unit - {low}L) div {width}L").alias("part")
+        counts = units.where(F.col("unit").between(low, high)).groupBy(part).count()
+        for part, n in sorted(tuple(r) for r in counts.collect()):
+            if rank < n:
+                break
+            rank -= n
+        low += part * width
+        high = min(low + width - 1, high)
+    return low
 
 
 def exact_percentiles(values: DataFrame, col: str, ps: list[float]) -> dict[float, Decimal | None]:
-    """Percentiles of the non-NULL values of ``col`` by linear interpolation.
+    """Percentiles of the non-NULL values of ``col``, a decimal or whole number, by linear interpolation.
 
     The p-th percentile is the value at position ``p * (n - 1)`` of the
     ascending values, counting from 0, interpolated between its neighbours.
     Returns ``{p: value}``; values are ``None`` when there are no values.
     """
-    data = values.select(col).where(F.col(col).isNotNull())
-    bounds = []
-    for p in ps:
-        bounds += [max(p - BRACKET, 0.0), min(p + BRACKET, 1.0)]
-    stats = data.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(col, bounds, APPROX_ACCURACY).alias("q")
-    ).first()
-    n = stats["n"]
+    kind = values.schema[col].dataType
+    scale = kind.scale if isinstance(kind, DecimalType) else 0
+    units = values.select((F.col(col) * 10**scale).cast("long").alias("unit")).where("unit is not null")
+    n, least, most = units.agg(F.count("unit"), F.min("unit"), F.max("unit")).first()
     if n == 0:
         return {p: None for p in ps}
     result = {}
-    for i, p in enumerate(ps):
+    for p in ps:
         pos = Decimal(str(p)) * (n - 1)
-        lo_rank = int(math.floor(pos))
-        hi_rank = min(lo_rank + 1, n - 1)
-        wanted = [lo_rank, hi_rank]
-        low, high = stats["q"][2 * i], stats["q"][2 * i + 1]
-        width = BRACKET
-        # the sketch's rank error (n / accuracy) is far inside the bracket, so the
-        # first bracket nearly always holds both ranks; if not, widen it fourfold
-        for _ in range(WIDENINGS):
-            found = _value_at_ranks(data, col, wanted, low, high)
-            if len(found) == len(set(wanted)):
-                break
-            width *= 4
-            low, high = data.agg(
-                F.percentile_approx(col, [max(p - width, 0.0), min(p + width, 1.0)], APPROX_ACCURACY)
-            ).first()[0]
-        else:
-            found = _value_at_ranks(data, col, wanted, None, None)
-        v_lo, v_hi = Decimal(found[lo_rank]), Decimal(found[hi_rank])
-        result[p] = v_lo + (pos - lo_rank) * (v_hi - v_lo)
+        rank = math.floor(pos)
+        value = following = _value_at_rank(units, rank, least, most)
+        if pos > rank:
+            up_to, above = units.agg(
+                F.count_if(F.col("unit") <= value), F.min(F.when(F.col("unit") > value, F.col("unit")))
+            ).first()
+            following = value if up_to > rank + 1 else above
+        result[p] = (value + (pos - rank) * (following - value)).scaleb(-scale)
     return result
 
 

@@ -140,7 +140,8 @@ def run_apply_account_updates(
     leaves the previous one readable. A run that stops
     before committing leaves no version behind, and running again writes the
     same version, so a change is never applied twice; merging the same feed
-    into its own result changes nothing.
+    into its own result changes nothing. Feeds may be merged in any order. A
+    table whose card flag was renamed keeps that name.
     """
     root = _out(spark, table_root, "accounts")
     table = VersionedTable(spark, root)
@@ -148,13 +149,16 @@ def run_apply_account_updates(
     if versions:
         current = table.read(versions[-1])
     else:
-        current = read_table(spark, source, "bankchurn").withColumn(
-            "last_event_ts", F.lit(None).cast("timestamp")
-        )
+        current = read_table(spark, source, "bankchurn")
+    renamed = "has_creditcard" in current.columns
+    current = current.withColumnRenamed("has_creditcard", "has_credit_card")
     merged = feed.apply_account_updates(current, read_table(spark, source, "account_updates"))
+    if renamed:
+        merged = cleaning.rename_card_column(merged)
     new_version = (versions[-1] if versions else 0) + 1
     table.commit(merged, new_version)
-    return JobResult(table.read(new_version), table.path(new_version), {"version": new_version})
+    result = table.read(new_version).drop("last_load_ts", "last_update_id")
+    return JobResult(result, table.path(new_version), {"version": new_version})
 
 
 def run_validate_account_updates(
@@ -271,6 +275,9 @@ SUITE_REPORTS = {
     "segment_churn_rollup": ("joined",),
     "tenure_retention_curve": ("accounts",),
     "latest_cohort_churn_rate": ("customers", "joined"),
+    "lookup_exit_category": ("accounts", "exit_categories"),
+    "audit_surname": ("raw_customers",),
+    "audit_active_flag": ("raw_accounts",),
 }
 
 
@@ -294,11 +301,20 @@ def run_churn_report_suite(
     joined = write_snapshot(
         customers.table.join(accounts.table, "customer_id", "inner"), f"{root}/clean/joined"
     )
-    inputs = {"customers": customers.table, "accounts": accounts.table, "joined": joined}
+    bank = BankTables(spark, source)
+    inputs = {
+        "customers": customers.table,
+        "accounts": accounts.table,
+        "joined": joined,
+        "exit_categories": bank.exit_categories,
+        "raw_customers": bank.raw_customers,
+        "raw_accounts": bank.raw_accounts,
+    }
 
     def publish(item):
         name, kinds = item
-        report = getattr(analyses, name)(*[inputs[k] for k in kinds])
+        home = next(m for m in (analyses, cleaning, quality) if hasattr(m, name))
+        report = getattr(home, name)(*[inputs[k] for k in kinds])
         path = f"{root}/reports/{name}"
         obs = Observation(name)
         report.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)

@@ -1,5 +1,7 @@
 """Invariants the queries must keep on the full tables."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,27 +164,38 @@ def test_exact_percentiles_match_brute_force(spark, bank):
         assert v == vals[lo] + (pos - lo) * (vals[hi] - vals[lo])
 
 
-def test_exact_percentiles_fall_back_when_bracket_misses(spark):
+def test_exact_percentiles_narrow_over_several_passes(spark, monkeypatch):
     from churnlens.operators import quantiles as q
 
-    # made-up values: a long run of equal values makes the bracket degenerate
-    df = spark.createDataFrame([(float(i // 1000),) for i in range(5000)], "v double")
-    saved = q.BRACKET
-    try:
-        q.BRACKET = 0.0
-        got = q.exact_percentiles(df, "v", [0.25, 0.5, 0.999])
-        q.BRACKET = 1e-9
-        assert q.exact_percentiles(df, "v", [0.25, 0.5, 0.999]) == got
-    finally:
-        q.BRACKET = saved
-    vals = sorted(float(i // 1000) for i in range(5000))
-    from decimal import Decimal
+    df = spark.createDataFrame([(v,) for v in [None, -7, -7, 0, 3, 900, 10**12]], "v long")
+    monkeypatch.setattr(q, "RANGES", 50)
+    assert q.exact_percentiles(df, "v", [0.0, 0.2, 0.5, 0.7, 1.0]) == {0.0: -7, 0.2: -7, 0.5: Decimal("1.5"), 0.7: Decimal("451.5"), 1.0: 10**12}
 
-    for p, v in got.items():
-        pos = Decimal(str(p)) * (len(vals) - 1)
-        lo = int(pos)
-        expect = Decimal(vals[lo]) + (pos - lo) * (Decimal(vals[min(lo + 1, len(vals) - 1)]) - Decimal(vals[lo]))
-        assert v == expect
+
+def test_late_deliveries_merge_in_any_order(spark, bank):
+    row = bank.updates.where("balance is not null").limit(1).withColumn("customer_id", F.lit(1).cast("long"))
+
+    def delivery(day, update_id, balance):
+        return (
+            row.withColumn("event_ts", F.lit(f"2025-01-{day} 00:00:00").cast("timestamp"))
+            .withColumn("load_ts", F.lit("2025-02-01 00:00:00").cast("timestamp"))
+            .withColumn("update_id", F.lit(update_id).cast("long"))
+            .withColumn("balance", F.lit(balance).cast("decimal(18,2)"))
+        )
+
+    none = bank.raw_accounts.limit(0)
+    late, newest, tie = delivery("05", 3, 50), delivery("20", 1, 100), delivery("20", 2, 200)
+    for order in ([late, newest, tie], [tie, newest, late], [newest.union(late).union(tie)]):
+        table = none
+        for updates in order:
+            table = feed.apply_account_updates(table, updates)
+        assert [(r.balance, r.last_update_id) for r in table.collect()] == [(200, 2)]
+
+
+def test_merge_keeps_a_renamed_card_column(spark, small_dir, scratch):
+    jobs.run_rename_card_column(spark, small_dir, scratch + "/renamed")
+    merged = jobs.run_apply_account_updates(spark, small_dir, scratch + "/renamed").table
+    assert "has_creditcard" in merged.columns and "has_credit_card" not in merged.columns
 
 
 def test_report_suite_publishes_every_report(spark, small_dir, scratch):
