@@ -71,12 +71,25 @@ CRM_CONTACTS = T.StructType(
     ]
 )
 
+PRODUCT_HOLDINGS = T.StructType(
+    [
+        T.StructField("holding_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("opened_on", T.DateType()),
+        T.StructField("closed_on", T.DateType()),
+        T.StructField("open_reason", T.StringType()),
+        T.StructField("close_reason", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "customerinfo": CUSTOMERINFO,
     "bankchurn": BANKCHURN,
     "exitcustomers": EXITCUSTOMERS,
     "account_updates": ACCOUNT_UPDATES,
     "crm_contacts": CRM_CONTACTS,
+    "product_holdings": PRODUCT_HOLDINGS,
 }
 
 STATE_COLUMNS = [f.name for f in ACCOUNT_STATE]
