@@ -1,11 +1,11 @@
 """Remove passages that occurred before, wherever they start and end.
 
 A passage counts as repeated if twenty consecutive words of it were found
-earlier. Such windows are confirmed by hash over the whole corpus. From the
-place where each was found first, short phrases are taken so that every
-repeated window holds one of them. Automata of these phrases, in shards of
-bounded size, then find every occurrence in all documents in one pass each, and
-the windows around a phrase tell which words go.
+earlier. Such windows are confirmed by hash over the whole corpus. Each
+repeated window names one short phrase inside it, which its neighbours mostly
+share. Automata of these phrases, in shards of bounded size, then find every
+occurrence in all documents in one pass each, and the windows around a phrase
+tell which words go.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlens.llm.shared import read_file, write_file
-from churnlens.llm.slots import frequency_maps, is_frequent, may_hold, slot_map
+from churnlens.llm.slots import frequency_maps, is_frequent
 from churnlens.llm.words import hash_windows, hash_words, slices, texts, whole_windows
 from churnlens.sources.storage import work_path, write_snapshot
 
@@ -31,14 +31,17 @@ PHRASE = 8
 STRIDE = WINDOW - PHRASE + 1
 SHARD_WINDOWS = 1_200_000
 ROUND_BYTES = 12 << 20
-KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8"), ("place", "<u4")])
+KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8")])
+#: Phrases as numbers have six bits a word; an odd factor spreads them, so that no word is preferred.
+PHRASE_CODES = 1 << 6 * PHRASE
+SPREAD = 0x9E3779B97F4B
+FIRST_SYMBOL = 48
 
 
-def _windows(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of all windows of some texts, and the number of words in each text."""
+def _windows(values: list[bytes]) -> np.ndarray:
+    """Hashes of all windows of some texts."""
     words, counts = hash_words(values)
-    place = whole_windows(counts, WINDOW)
-    return place, hash_windows(words, WINDOW)[place] if len(place) else words[:0], counts
+    return hash_windows(words, WINDOW)[whole_windows(counts, WINDOW)]
 
 
 def _covered(starts: np.ndarray, n_words: int) -> np.ndarray:
@@ -47,77 +50,89 @@ def _covered(starts: np.ndarray, n_words: int) -> np.ndarray:
     return np.cumsum(change[:n_words]) > 0
 
 
-def _symbols(words: np.ndarray) -> str:
+def _symbols(words: np.ndarray) -> np.ndarray:
     """One of 64 characters per word. Eight words in a row still tell phrases apart, and automata stay narrow."""
-    return ((words >> np.uint64(58)) + np.uint64(48)).astype(np.uint8).tobytes().decode("ascii")
+    return ((words >> np.uint64(58)) + np.uint64(FIRST_SYMBOL)).astype(np.uint8)
+
+
+def window_phrases(words: np.ndarray) -> np.ndarray:
+    """For every window of ``words`` the phrase that stands for it, as a number.
+
+    The choice depends on the window's own words alone, so every copy of a
+    window picks the same phrase, and neighbouring windows mostly share theirs.
+    """
+    n = len(words) - PHRASE + 1
+    code = np.zeros(max(n, 0), np.uint64)
+    for k in range(PHRASE if n > 0 else 0):
+        code = code << np.uint64(6) | words[k : k + n] >> np.uint64(58)
+    code = code * np.uint64(SPREAD) & np.uint64(PHRASE_CODES - 1)
+    out = code[: max(n - STRIDE + 1, 0)].copy()
+    for k in range(1, STRIDE):
+        np.minimum(out, code[k : k + len(out)], out=out)
+    return out
+
+
+def phrase_texts(phrases: np.ndarray) -> list[str]:
+    """The symbols of phrases that :func:`window_phrases` gave as numbers."""
+    code = phrases.astype(np.uint64) * np.uint64(pow(SPREAD, -1, PHRASE_CODES)) & np.uint64(PHRASE_CODES - 1)
+    steps = np.arange(6 * (PHRASE - 1), -1, -6, dtype=np.uint64)
+    joined = ((code[:, None] >> steps & np.uint64(63)) + np.uint64(FIRST_SYMBOL)).astype(np.uint8).tobytes().decode("ascii")
+    return [joined[i : i + PHRASE] for i in range(0, len(joined), PHRASE)]
 
 
 def window_map(spark: SparkSession, docs: DataFrame) -> Broadcast:
     """Bitmap that rules out most windows which occur once."""
     n_words = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // 6
-    return spark.sparkContext.broadcast(frequency_maps(docs, lambda values: _windows(values)[1], n_words, (2,))[0])
+    return spark.sparkContext.broadcast(frequency_maps(docs, _windows, n_words, (2,))[0])
 
 
 def repeated_windows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
-    """Windows found more than once: ``window`` (hash) and its first place, ``doc_id`` and ``place``."""
+    """Windows found more than once: ``window`` (hash), ``phrase`` and the smallest ``doc_id`` that holds it."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            place, window, counts = _windows(texts(batch))
-            kept = np.flatnonzero(is_frequent(repeated.value, window))
-            place, window, ends = place[kept], window[kept], np.cumsum(counts)
-            owner = np.searchsorted(ends, place, "right")
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]
-            columns = [window.view(np.int64), ids, place - (ends - counts)[owner]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["window", "doc_id", "place"])
-
-    found = docs.mapInArrow(rows, "window long, doc_id long, place long")
-    found = found.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    return found.where("n > 1").select("window", "first.doc_id", "first.place")
-
-
-def write_automata(spark: SparkSession, docs: DataFrame, windows: DataFrame) -> tuple[str, list[str]]:
-    """Write a shard of phrases and windows for about every ``SHARD_WINDOWS`` windows; folder and files."""
-    owned = windows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "window"))).alias("windows"))
-    owned = owned.select("doc_id", F.col("windows.place").alias("places"), F.col("windows.window").alias("windows"))
-    slots = spark.sparkContext.broadcast(slot_map(windows.select("doc_id").distinct()))
-    folder, shards = work_path(spark, "phrase-automata"), windows.count() // SHARD_WINDOWS + 1
+            words, counts = hash_words(texts(batch))
+            place = whole_windows(counts, WINDOW)
+            window = hash_windows(words, WINDOW)
+            place = place[is_frequent(repeated.value, window[place])] if len(place) else place
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[np.searchsorted(np.cumsum(counts), place, "right")]
+            columns = [window[place].view(np.int64), window_phrases(words)[place].view(np.int64), ids]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["window", "phrase", "doc_id"])
+
+    found = docs.mapInArrow(rows, "window long, phrase long, doc_id long")
+    found = found.groupBy("window").agg(F.min("phrase").alias("phrase"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    return found.where("n > 1").drop("n")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
-            for part in slices([batch.filter(pa.array(may_hold(slots.value, ids)))]):
-                words, counts = hash_words(texts(part))
-                split = [w.tobytes() for w in np.split(words, np.cumsum(counts)[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(split, pa.binary())], ["doc_id", "words"])
+
+def write_automata(spark: SparkSession, windows: DataFrame) -> tuple[str, list[str]]:
+    """Write an automaton of phrases, with their windows, for about every ``SHARD_WINDOWS`` windows; folder and files.
+
+    Windows of one phrase in one document stay together, so a phrase that very
+    many documents hold is spread over the shards.
+    """
+    folder, shards = work_path(spark, "phrase-automata"), windows.count() // SHARD_WINDOWS + 1
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        shard: dict[int, tuple] = {}
-        for doc_id, words, places, windows, number in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-            automaton, found = shard.setdefault(number.as_py(), (ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []))
-            symbols, last, phrase = _symbols(np.frombuffer(words.as_buffer(), np.uint64)), -2, -1
-            places = places.values.to_numpy()
-            for place in places.tolist():
-                if place != last + 1 or place > phrase:
-                    phrase = place + STRIDE - 1
-                    automaton.add_word(symbols[phrase : phrase + PHRASE])
-                last = place
-            known = np.empty(len(places), KNOWN)
-            known["window"], known["doc_id"], known["place"] = windows.values.to_numpy().view(np.uint64), doc_id.as_py(), places
-            found.append(known)
-        for automaton, found in shard.values():
+        known, phrases = [np.empty(0, KNOWN)], [np.empty(0, np.int64)]
+        for batch in batches:
+            part = np.empty(batch.num_rows, KNOWN)
+            part["window"] = batch.column("window").to_numpy().view(np.uint64)
+            part["doc_id"] = batch.column("doc_id").to_numpy()
+            known.append(part)
+            phrases.append(np.unique(batch.column("phrase").to_numpy()))
+        windows = np.concatenate(known)
+        if len(windows):
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            for phrase in phrase_texts(np.unique(np.concatenate(phrases))):
+                automaton.add_word(phrase)
             automaton.make_automaton()
-            windows = np.concatenate(found)
-            found.clear()
-            windows = windows[np.argsort(windows["window"])]
             name = f"{uuid.uuid4().hex}.pickle"
-            write_file(folder, name, pickle.dumps((automaton, windows)))
+            write_file(folder, name, pickle.dumps((automaton, windows[np.argsort(windows["window"])])))
             yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
 
-    texts_of = docs.mapInArrow(read, "doc_id long, words binary").join(owned, "doc_id")
-    parts = texts_of.select("doc_id", "words", "places", "windows").withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition(shards, "shard")
+    parts = windows.repartition(shards, "phrase", "doc_id")
     return folder, [r.name for r in parts.mapInArrow(build, "name string").collect()]
 
 
@@ -142,8 +157,9 @@ def _repeats(shard: tuple, symbols: str, spots: np.ndarray, windows: np.ndarray,
     same = known["window"][row] == windows[starts]
     starts, row = starts[same], row[same]
     text = np.searchsorted(bounds, starts, "right") - 1
-    first = (known["doc_id"][row] == ids[text]) & (known["place"][row] == starts - bounds[text])
-    return starts[~first]
+    own = np.flatnonzero(known["doc_id"][row] == ids[text])
+    _, first = np.unique(text[own] * len(known) + row[own], return_index=True)
+    return np.delete(starts, own[first])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -153,14 +169,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     in a smaller ``doc_id``, or before it in the same text. Windows are judged
     on the texts as given. What is left is joined by single spaces, also where
     nothing was removed; a null text becomes empty. Rows with a null
-    ``doc_id`` are left out. Earlier columns ``n_words`` and ``n_removed`` are
+    ``doc_id`` are left out, and rows that share one do not count as earlier
+    than each other. Earlier columns ``n_words`` and ``n_removed`` are
     replaced.
     """
     docs = docs.where("doc_id is not null").drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     plain = docs.select("doc_id", "text")
     repeated = window_map(spark, plain)
     windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
-    folder, files = write_automata(spark, plain, windows)
+    folder, files = write_automata(spark, windows)
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         only = None
@@ -173,7 +190,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 hashes[whole] = hash_windows(words, WINDOW)[whole]
             maybe = np.flatnonzero(is_frequent(repeated.value, hashes) & (hashes != 0))
             spots = np.flatnonzero(_covered(maybe, len(words)))
-            symbols, cover = _symbols(words[spots]), []
+            symbols, cover = _symbols(words[spots]).tobytes().decode("ascii"), []
             del words
             for name in files if len(spots) else []:
                 shard = only or load_shard(folder, name)
