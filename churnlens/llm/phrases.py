@@ -27,10 +27,10 @@ from churnlens.llm.words import hash_windows, hash_words, slices, texts, whole_w
 from churnlens.sources.storage import work_path, write_snapshot
 
 WINDOW = 20
-PHRASE = 8
+PHRASE = 5
 STRIDE = WINDOW - PHRASE + 1
-SHARD_WINDOWS = 1_200_000
-ROUND_BYTES = 12 << 20
+SHARD_WINDOWS = 1_600_000
+ROUND_BYTES = 6 << 20
 KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8")])
 #: Phrases as numbers have six bits a word; an odd factor spreads them, so that no word is preferred.
 PHRASE_CODES = 1 << 6 * PHRASE
@@ -51,7 +51,7 @@ def _covered(starts: np.ndarray, n_words: int) -> np.ndarray:
 
 
 def _symbols(words: np.ndarray) -> np.ndarray:
-    """One of 64 characters per word. Eight words in a row still tell phrases apart, and automata stay narrow."""
+    """One of 64 characters per word. Five words in a row still tell phrases apart, and automata stay narrow."""
     return ((words >> np.uint64(58)) + np.uint64(FIRST_SYMBOL)).astype(np.uint8)
 
 
