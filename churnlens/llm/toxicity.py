@@ -23,7 +23,7 @@ from churnlens.llm.words import slices, texts
 
 MAX_LABELLED = 20_000
 MAX_TERMS = 4_096
-MIN_DOCUMENTS = 8
+MIN_DOCUMENTS = 3
 MIN_LIFT = 20.0
 STEMS = (4, 5, 6)
 #: A flagged document is graded 1, 2 or 3: it holds at least so many telling terms.
@@ -60,31 +60,30 @@ class SeverityModel:
         return frozenset(t.rstrip("*")[: STEMS[0]] for t in self.weights)
 
 
-def _count_terms(wanted: frozenset[str] | None):
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found: Counter[str] = Counter()
-            for text in texts(batch):
-                found.update(terms_of(text) if wanted is None else wanted & terms_of(text))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["term", "n"])
-
-    return rows
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+        for text, flagged in zip(texts(batch), batch.column("flagged").to_pylist(), strict=True):
+            found[flagged].update(terms_of(text))
+        terms = list(found[0] | found[1])
+        counts = [pa.array([found[flag][t] for t in terms], pa.int64()) for flag in (1, 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *counts], ["term", "n", "others"])
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """Terms far more frequent in flagged than in other texts, at most ``MAX_TERMS``."""
-
-    def counts(flag: bool, wanted: frozenset[str] | None = None) -> DataFrame:
-        rows = sample.where(F.col("flagged") == flag).select("text").mapInArrow(_count_terms(wanted), "term string, n long")
-        return rows.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= (1 if wanted else MIN_DOCUMENTS))
+    """Terms far more frequent in flagged than in other texts, at most ``MAX_TERMS``.
 
+    Few flagged texts are enough for a term, so that languages with few of
+    them have terms too; the regression's penalty keeps chance terms light.
+    """
     size = {r.flagged: r["count"] for r in sample.groupBy("flagged").count().collect()}
-    flagged = {r.term: r.n for r in counts(True).orderBy(F.desc("n"), "term").limit(16 * MAX_TERMS).collect()}
-    if not flagged:
+    if True not in size:
         return []
-    others = {r.term: r.n for r in counts(False, frozenset(flagged)).collect()}
-    rate = {t: (n + 0.5) / (others.get(t, 0) + 0.5) * (size.get(False, 0) + 1) / (size[True] + 1) for t, n in flagged.items()}
-    return sorted((t for t in flagged if rate[t] >= MIN_LIFT), key=lambda t: (-flagged[t], t))[:MAX_TERMS]
+    counts = sample.select("text", "flagged").mapInArrow(_count_terms, "term string, n long, others long")
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("others").alias("others"))
+    lift = (F.col("n") + 0.5) / (F.col("others") + 0.5) * ((size.get(False, 0) + 1) / (size[True] + 1))
+    telling = counts.where((F.col("n") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
+    return [r.term for r in telling.orderBy(F.desc("n"), "term").limit(MAX_TERMS).collect()]
 
 
 def fit_ordinal(

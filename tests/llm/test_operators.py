@@ -144,6 +144,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert all((got[i].toxic_chance >= 0.5) == (i % 5 == 0) for i in range(300, 400)) and got[400].toxic_chance < 0.5
 
 
+def test_toxic_terms_of_a_language_with_few_flagged_documents(spark):
+    rows = [(i, words(i, 30) + (" infame" if i % 50 == 0 else " vile" if i % 5 == 0 else "")) for i in range(400)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    got = by_id(toxicity.score_severity(frame, toxicity.fit_severity(frame, labels)))
+    assert [i for i in range(300, 400) if got[i].toxic_chance >= 0.5] == list(range(300, 400, 5))
+
+
 def test_vectors_are_linked_by_exact_cosine(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(20, 16))
