@@ -4,12 +4,14 @@ Each half of the vectors has a small codebook of its own; the pairs of codes
 form a grid of cells. A vector is stored in the cell of its nearest codes and
 looks for partners in the nearest cells, taken in order of the two halves'
 summed distances. How many cells that takes for the wanted recall is measured
-on a sample. Partners are then confirmed by their exact cosine.
+by comparing some vectors with all others of their label. Partners are then
+confirmed by their exact cosine.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from churnlens.llm.components import connected_components
 
 MIN_COSINE = 0.93
 SAMPLE = 10_000
+QUERIES = 4_000
 RECALL = 0.995
 CELL_VECTORS = 500
 BLOCK = 2_000
@@ -82,24 +85,60 @@ class MultiIndex:
         return np.take_along_axis(left[:, i] * b.shape[1] + right[:, j], order, 1)
 
 
-def fit_index(sample: np.ndarray, labels: np.ndarray, n_vectors: int, min_cosine: float, recall: float = RECALL) -> MultiIndex:
-    """Codebooks for ``n_vectors`` vectors, and the visits that reach ``recall`` of the sample's pairs."""
-    n_labels = max(1, len(np.unique(labels)))
+def fit_index(sample: np.ndarray, n_labels: int, n_vectors: int) -> MultiIndex:
+    """Codebooks for ``n_vectors`` vectors."""
     codes = int(np.clip(round((n_vectors / n_labels / CELL_VECTORS) ** 0.5), 1, min(MAX_CODES, len(sample))))
     half = sample.shape[1] // 2
-    index = MultiIndex(codebook(sample[:, :half], codes), codebook(sample[:, half:], codes))
-    cells, needed = index.cells(sample), []
-    for start in range(0, len(sample), BLOCK):
-        part = slice(start, start + BLOCK)
-        close = (sample[part] @ sample.T >= min_cosine) & (labels[part, None] == labels)
-        close &= np.arange(len(sample))[part, None] < np.arange(len(sample))
-        a, b = index.distances(sample[part])
-        for row in np.flatnonzero(close.any(1)).tolist():
-            order = np.empty(codes * codes, int)
-            order[(a[row][:, None] + b[row]).ravel().argsort(kind="stable")] = np.arange(codes * codes)
-            needed.append(order[cells[close[row]]])
-    found = np.quantile(np.concatenate(needed), recall, method="higher") + 1 if needed else 1
-    return MultiIndex(index.left, index.right, int(min(codes * codes, max(LEAST_CELLS, found))))
+    return MultiIndex(codebook(sample[:, :half], codes), codebook(sample[:, half:], codes))
+
+
+def _partner_cells(index: MultiIndex, vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, labels: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Rows of query, cell and number of its partners stored there, among all ``vectors``."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK)
+                points, own = unit(np.array(part.column("embedding").to_pylist())), np.array(part.column("label").to_pylist())
+                close = (queries @ points.T >= min_cosine) & (labels[:, None] == own) & (ids[:, None] != part.column("first").to_numpy())
+                query, row = close.nonzero()
+                found, n = np.unique(np.stack([query, index.cells(points)[row]]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*found, n)], ["query", "cell", "n"])
+
+    found = vectors.select("first", "label", "embedding").mapInArrow(search, "query long, cell long, n long")
+    table = found.groupBy("query", "cell").agg(F.sum("n").alias("n")).toArrow()
+    return np.stack([c.to_numpy() for c in table.columns], axis=1)
+
+
+def _cells_until(index: MultiIndex, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many cells each query visits until it has seen the given one."""
+    a, b = index.distances(queries)
+    i, j = np.divmod(cells, b.shape[1])
+    return np.array([(x[:, None] + y <= x[k] + y[m]).sum() for x, y, k, m in zip(a, b, i, j, strict=True)], int)
+
+
+def with_visits(index: MultiIndex, vectors: DataFrame, sample: pa.Table, min_cosine: float, recall: float = RECALL) -> MultiIndex:
+    """``index`` with the visits that find ``recall`` of the partners of sampled vectors.
+
+    Every query counts the same, however many partners it has. Where too few
+    have any to tell, partners at just ``min_cosine`` are made up as well.
+    """
+    n_cells = len(index.left) * len(index.right)
+    if n_cells == 1:
+        return index
+    sample = sample.slice(0, QUERIES)
+    queries, labels = unit(np.array(sample.column("embedding").to_pylist())), np.array(sample.column("label").to_pylist())
+    query, cell, n = _partner_cells(index, vectors, sample.column("first").to_numpy(), queries, labels, min_cosine).T
+    needed, share = _cells_until(index, queries[query], cell), n / np.bincount(query, n)[query]
+    order = needed.argsort()
+    reached = share[order].cumsum() >= recall * share.sum()
+    visits = needed[order][reached.argmax()] if len(needed) else 1
+    if share.sum() * (1 - recall) < 1:
+        aside = np.random.default_rng(7).normal(size=queries.shape)
+        aside = unit(aside - (aside * queries).sum(1, keepdims=True) * queries)
+        partners = min_cosine * queries + (1 - min_cosine**2) ** 0.5 * aside
+        visits = max(visits, np.quantile(_cells_until(index, queries, index.cells(partners)), recall, method="higher"))
+    return replace(index, visits=int(min(n_cells, max(LEAST_CELLS, visits))))
 
 
 def _local_groups(close: np.ndarray, seekers: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +171,11 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, min_cosine: float = MI
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sound = sound.where(F.size("embedding") == widths.width)
     distinct = sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    sample = distinct.orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
-    points = unit(np.array(sample.column("embedding").to_pylist()))
-    index = fit_index(points, np.array(sample.column("label").to_pylist()), distinct.count(), min_cosine)
+    sample = distinct.orderBy(F.xxhash64("first")).limit(QUERIES + SAMPLE).toArrow()
+    # The codebooks fit their own vectors best, so the queries are others where there are enough.
+    points = unit(np.array(sample.column("embedding").to_pylist()))[-SAMPLE:]
+    index = fit_index(points, len(set(sample.column("label").to_pylist())), distinct.count())
+    index = with_visits(index, distinct, sample, min_cosine)
 
     def place(batches):
         for batch in batches:

@@ -164,6 +164,19 @@ def test_vectors_are_linked_by_exact_cosine(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (90, 91, 92, 93))
 
 
+def test_vectors_are_linked_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(vectors, "SAMPLE", 400)
+    rng = np.random.default_rng(5)
+    base = vectors.unit(rng.normal(size=(4000, 64)))
+    points = np.concatenate([base, base[:1000] + 0.36 * vectors.unit(rng.normal(size=(1000, 64)))])
+    rows = [(i, 1, p.tolist()) for i, p in enumerate(points)]
+    got = by_id(vectors.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")), "vec_id")
+    unit = vectors.unit(points)
+    expected = (unit @ unit.T >= vectors.MIN_COSINE).sum() - len(points)
+    assert expected > 1000 and sum(r.n_links for r in got.values()) >= 0.98 * expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert lines.drop_repeated_lines(spark, none).count() == 0
