@@ -3,7 +3,8 @@
 A blocked page often comes back under another address that redirects to it or
 names it as its canonical page. Addresses connected by such links form one
 group; a page that no rule names follows the rules that fit its group, and an
-explicit allow in the group wins over a block.
+explicit allow in the group wins over a block. Rules also fit addresses that
+links only lead to and that are no pages of the table.
 """
 
 from __future__ import annotations
@@ -60,17 +61,42 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+
+    def step(kept: Column, part: Column) -> Column:
+        back = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", back).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
+def absolute_address(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to."""
+    site, path = F.regexp_extract(url, "^.*?://[^/?#]*", 0), path_of(url)
+    folder = F.concat(site, F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", "")))
+    address = (
+        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(folder, target))
+    )
+    start, rest = F.regexp_extract(address, "^[^/?#]*//[^/?#]*", 0), F.regexp_extract(address, "^[^?#]*(.*)", 1)
+    return F.concat(start, _without_dots(path_of(address)), rest)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (``page``, ``target``) between page keys, from canonical links and redirects in the HTML."""
+    """Links (``page``, ``target``) between page keys, from canonical links and redirects in the HTML.
+
+    ``address`` is the target's address in full.
+    """
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
     links = pages.where("url like '%://%'").select("url", target.alias("target")).where("target != ''")
-    base = F.regexp_extract("url", "^.*?://[^/?#]*", 0)
-    absolute = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(base, "target"))
-        .otherwise(F.col("target"))
-    )
-    return links.select(page_key(F.col("url")).alias("page"), page_key(absolute).alias("target"))
+    links = links.select("url", absolute_address(F.col("target"), F.col("url")).alias("address"))
+    return links.select(page_key(F.col("url")).alias("page"), page_key(F.col("address")).alias("target"), "address")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -83,10 +109,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     url = F.col("url")
     judged = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), page_key(url).alias("key"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    groups = connected_components(alias_links(pages)).withColumnsRenamed({"node": "key", "component": "group"})
+    links = alias_links(pages).checkpoint()
+    groups = connected_components(links.select("page", "target")).withColumnsRenamed({"node": "key", "component": "group"})
     judged = judged.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+    address = F.col("address")
+    targets = links.select(F.col("target").alias("key"), matching_rule(host_of(address), path_of(address), rules).alias("found")).distinct()
+    targets = targets.join(groups, "key", "left").select(F.coalesce("group", "key").alias("group"), "found")
     blocked = (
-        judged.where("group is not null and found is not null")
+        judged.select("group", "found").union(targets)
+        .where("group is not null and found is not null")
         .groupBy("group")
         .agg(F.max(F.col("found.verdict") == "allow").alias("allowed"))
         .where("not allowed")

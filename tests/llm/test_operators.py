@@ -130,6 +130,21 @@ def test_aliases_inherit_a_block_unless_one_is_allowed(spark):
     assert [got[i].verdict for i in (1, 2, 3)] == ["block", "block", "allow"]
 
 
+def test_pages_follow_rules_on_addresses_they_only_link_to(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [
+        (1, "http://new.org/q", refresh % "http://bad.org/p"),
+        (2, "http://new.org/b/x.html?a=1", '<link rel="canonical" href="../shut/./page.html">'),
+        (3, "http://new.org/shut2/y", refresh % "next.html"),
+        (4, "http://new.org", refresh % "shut/z"),
+        (5, "http://new.org/r", refresh % "mailto:a@bad.org"),
+        (6, "http://new.org/s", refresh % "http://bad.org/fine/p"),
+    ]
+    rules = [("block", "bad.org", "/"), ("allow", "bad.org", "/fine/"), ("block", "new.org", "/shut/"), ("block", "new.org", "/shut2/next")]
+    got = by_id(urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules), "page_id")
+    assert [got[i].verdict for i in range(1, 7)] == ["block"] * 4 + ["allow"] * 2
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     got = by_id(connected_components(spark.createDataFrame(edges, "a long, b long")), "node")
