@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, lines, packing, phrases, pii, similar, toxicity, urls, vectors, warc
+from churnlens.llm import bpe, decontamination, importance, lines, packing, phrases, pii, similar, toxicity, urls, vectors, warc
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +87,17 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Per document the number of words and of removed words, and a digest of what is left."""
     kept = phrases.drop_repeated_passages(spark, table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's language, and its rank if it was drawn."""
+    return importance.resample(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def byte_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the number of byte-level tokens, and digests of the ids and of the text decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = bpe.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    ids = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    found = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"))
+    return bpe.decode_documents(found, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
