@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ class Transducer:
         # What bytes that begin a token mean: its own id or None, and whether longer tokens begin with them too.
         self.begun: dict[bytes, tuple[int | None, bool]] = {token[:n]: (None, True) for token in ranks for n in range(1, len(token))}
         self.begun |= {token: (rank, token in self.begun) for token, rank in ranks.items()}
+        self.together: dict[int, bool] = {}
         self.firsts: dict[int, list] = {}
         self.lasts: dict[int, list] = {-1: []}
         self.forget()
@@ -83,6 +85,14 @@ class Transducer:
         It does if the parts that meet between them never form a pair that is
         merged before one of the parts grows on its own side.
         """
+        known = self.together.get(last << 32 | token)
+        if known is None:
+            if len(self.together) > MOST_STATES:
+                self.together.clear()
+            known = self.together[last << 32 | token] = self._stay_apart(last, token)
+        return known
+
+    def _stay_apart(self, last: int, token: int) -> bool:
         if token not in self.firsts:
             self.firsts[token], self.lasts[token] = self.history(self.tokens[token])
         firsts, lasts, i, k = self.firsts[token], self.lasts[last], 0, 0
@@ -135,10 +145,16 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         state, ids = 0, []
-        for byte in piece:
+        for byte in piece[:-1]:
             state, settled = self.moves.get(state << 8 | byte) or self.move(state, byte)
             ids += settled
-        return ids + [t for waiting, unfinished in self.states[state][1] if not unfinished for t in waiting]
+        # No way stays open after the last byte, so the one that it finishes needs no state.
+        last, ways = self.states[state]
+        for waiting, unfinished in ways:
+            token = self.ranks.get(unfinished + piece[-1:])
+            if token is not None and self.may_follow(waiting[-1] if waiting else last, token):
+                return [*ids, *waiting, token]
+        return ids
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -153,7 +169,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
         self.transducer = Transducer(ranks)
         self.pattern = regex.compile(pattern)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> Iterable[Sequence[str]]:
         """The pieces of a text in lists of bounded length."""
@@ -163,14 +179,14 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        parts = [np.zeros(0, np.int32)]
+        parts = []
         for pieces in self.pieces(text):
             if len(self.known) > MOST_PIECES:
                 self.known.clear()
             for piece in set(pieces).difference(self.known):
-                self.known[piece] = tuple(self.transducer.encode(piece.encode()))
-            parts.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32))
-        return np.concatenate(parts)
+                self.known[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+            parts.append(b"".join(map(self.known.__getitem__, pieces)))
+        return np.frombuffer(b"".join(parts), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -198,7 +214,7 @@ def decoded(ids: np.ndarray, tokens: list[bytes]) -> Iterator[str]:
     """
     decoder = codecs.getincrementaldecoder("utf-8")("replace")
     for start in range(0, len(ids), DECODED_AT_ONCE):
-        yield decoder.decode(b"".join([tokens[i] for i in ids[start : start + DECODED_AT_ONCE].tolist()]))
+        yield decoder.decode(b"".join(map(tokens.__getitem__, ids[start : start + DECODED_AT_ONCE].tolist())))
     yield decoder.decode(b"", final=True)
 
 
