@@ -15,7 +15,7 @@ from churnlens.functions.segments import (
     LABEL_RULES,
 )
 from churnlens.functions.stats import exact_mean, exact_mean_decimal, pearson, rate, rounded_mean
-from churnlens.functions.text import customer_key, ends_with, strip_junk
+from churnlens.functions.text import customer_key, ends_with, key_owner, strip_junk
 
 __all__ = [
     "parse_join_date",
@@ -36,5 +36,6 @@ __all__ = [
     "rounded_mean",
     "customer_key",
     "ends_with",
+    "key_owner",
     "strip_junk",
 ]

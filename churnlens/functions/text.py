@@ -20,6 +20,18 @@ def ends_with(text: str | Column, suffix: str) -> Column:
     return F.collate(as_col(text), "UNICODE_CI_AI").endswith(F.collate(F.lit(suffix), "UNICODE_CI_AI"))
 
 
+def key_owner(key: str | Column) -> Column:
+    """The customer id before the first ``_`` of a partner key, as a number.
+
+    NULL if there is no ``_`` or the text before it is not the plain decimal
+    form of a number, such as ``007``.
+    """
+    k = as_col(key)
+    text = F.when(F.instr(k, "_") > 0, F.substring_index(k, "_", 1))
+    number = text.try_cast("bigint")
+    return F.when(number.cast("string") == text, number)
+
+
 def customer_key(customer_id: str | Column, surname: str | Column) -> Column:
     """``<customer_id>_<surname>``; NULL when either part is NULL."""
     return F.concat(as_col(customer_id).cast("string"), F.lit("_"), as_col(surname))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions import customer_key, rate
+from churnlens.functions import customer_key, key_owner, rate, strip_junk
 
 RETENTION_OFFER = "retention_offer"
 
@@ -135,3 +135,36 @@ def exits_with_prior_contact(
         .withColumn("contacted_share", rate(F.col("contacted_before_exit"), F.col("exited_customers")))
         .orderBy("exit_year", "exit_month")
     )
+
+
+def repair_contact_keys(customers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``contacts`` with ``repaired_key`` and ``status``, the first that applies.
+
+    ``missing``: no key; ``unknown_customer``: the part before the first ``_``
+    is no customer's id; ``valid``: the key is right; ``repaired``: the name
+    is right but for stray ``?``, spaces around it and case; else
+    ``name_differs``. Accents matter. ``customers`` have one row each, with
+    the surname as delivered. A key that was repaired is ``valid`` next time.
+    """
+    right = customers.select(
+        F.col("customer_id").alias("_owner"),
+        F.lit(True).alias("_known"),
+        strip_junk("surname").alias("_surname"),
+        customer_key("customer_id", strip_junk("surname")).alias("_right_key"),
+    )
+    joined = contacts.withColumn("_owner", key_owner("customer_key")).join(right, "_owner", "left")
+    key = F.col("customer_key")
+    name = F.substring(key, F.instr(key, "_") + 1, F.length(key))
+
+    def plain(text):
+        return F.lower(F.trim(strip_junk(text)))
+
+    status = (
+        F.when(key.isNull(), "missing")
+        .when(F.col("_known").isNull(), "unknown_customer")
+        .when(key == F.col("_right_key"), "valid")
+        .when(plain(name) == plain(F.col("_surname")), "repaired")
+        .otherwise("name_differs")
+    )
+    usable = F.when(F.col("status").isin("valid", "repaired"), F.col("_right_key"))
+    return joined.withColumn("status", status).select(*contacts.columns, usable.alias("repaired_key"), "status")

@@ -88,7 +88,7 @@ class VersionedTable:
         return path.getFileSystem(conf), jvm
 
     def _committed(self) -> dict[int, str]:
-        """Version number -> path of its first committed attempt."""
+        """Version number -> path of its first committed attempt, by the time of the commit."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -98,14 +98,13 @@ class VersionedTable:
             name = version_dir.getPath().getName()
             if not (name.startswith("v=") and version_dir.isDirectory()):
                 continue
-            attempts = sorted(
-                a.getPath().toString()
-                for a in fs.listStatus(version_dir.getPath())
-                if a.getPath().getName().startswith("attempt=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), self.MARKER))
-            )
+            attempts = []
+            for attempt in fs.listStatus(version_dir.getPath()):
+                marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), self.MARKER)
+                if attempt.getPath().getName().startswith("attempt=") and fs.exists(marker):
+                    attempts.append((fs.getFileStatus(marker).getModificationTime(), attempt.getPath().toString()))
             if attempts:
-                found[int(name[2:])] = attempts[0]
+                found[int(name[2:])] = min(attempts)[1]
         return found
 
     def versions(self) -> list[int]:

@@ -16,11 +16,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlens.functions import parse_join_date, utc_date
 from churnlens.operators.feed import winning_change
+from churnlens.sources.layers import LayeredTable
 from churnlens.sources.storage import VersionedTable, work_path
-from churnlens.sources.tables import STATE_COLUMNS, stream_table
+from churnlens.sources.tables import ACCOUNT_UPDATES, STATE_COLUMNS, stream_table
 
 
 @dataclass
@@ -59,6 +61,12 @@ def _run(query_builder, run: StreamRun, once: bool = True, checkpoint: str | Non
 LATEST_COLUMNS = ["customer_id", "update_id", "event_ts"] + STATE_COLUMNS
 
 
+def latest_state_table(spark: SparkSession, run: StreamRun) -> LayeredTable:
+    """The table of latest account states that a run maintains."""
+    schema = StructType([ACCOUNT_UPDATES[c] for c in LATEST_COLUMNS])
+    return LayeredTable(spark, f"{run.root}/state", ["customer_id"], schema)
+
+
 def run_stream_latest_account_state(
     spark: SparkSession,
     source: str,
@@ -71,19 +79,20 @@ def run_stream_latest_account_state(
     A streaming aggregation keeps, per customer, the ``max`` of the change
     struct (event_ts, load_ts, update_id, state). In update mode each
     micro-batch emits only the customers it changed, and ``foreachBatch``
-    upserts them by ``customer_id`` into the next version of the state
-    table. ``max`` is idempotent and order-free, so repeated deliveries,
-    late records and any batching give the same final table.
+    writes just these as the next layer of the state table, whose readers take
+    each customer's newest row. ``max`` is idempotent and order-free, so
+    repeated deliveries, late records and any batching give the same final
+    table.
     """
     run = StreamRun(root or work_path(spark, "stream_latest_account_state"))
-    table = run.table(spark, "state")
+    table = latest_state_table(spark, run)
     updates = stream_table(spark, source, "account_updates", max_files_per_trigger)
     latest = updates.groupBy("customer_id").agg(winning_change(updates).alias("_w")).select(
         "customer_id", "_w.update_id", "_w.event_ts", *[f"_w.{c}" for c in STATE_COLUMNS]
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_batch(batch, ["customer_id"], batch_id + 1)
+        table.commit(batch, batch_id + 1)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), run, once)
     return run
@@ -92,7 +101,7 @@ def run_stream_latest_account_state(
 def stream_latest_account_state(spark: SparkSession, source: str) -> DataFrame:
     """The latest account state table after streaming the whole change feed."""
     run = run_stream_latest_account_state(spark, source)
-    return run.table(spark, "state").read().select(*LATEST_COLUMNS)
+    return latest_state_table(spark, run).read()
 
 
 def run_stream_daily_update_counts(

@@ -43,12 +43,13 @@ def test_latest_state_survives_restart(spark, small_dir, scratch):
     feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=1)
     delivery.send()
     run = feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=2)
-    got = run.table(spark, "state").read().select(*feeds.LATEST_COLUMNS).collect()
+    got = feeds.latest_state_table(spark, run).read().collect()
     want = feed.latest_account_state(BankTables(spark, small_dir).updates).collect()
     assert_same_rows(got, want, "latest state")
-    assert len(run.table(spark, "state").versions()) >= 4
-    staging = os.path.join(root, "state", "_staging")
-    assert not os.path.exists(staging) or os.listdir(staging) == []
+    table = feeds.latest_state_table(spark, run)
+    assert len(table.versions()) >= 4
+    first = {r.customer_id for r in spark.read.parquet(delivery.folder + "/part-000.parquet").collect()}
+    assert table.changes.read(1).count() == len(first)
 
 
 def test_daily_counts_survive_restart(spark, small_dir, scratch):
@@ -98,7 +99,7 @@ def test_latest_state_ignores_arrival_order(spark, odd_dir, scratch):
     feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=3)
     delivery.send()
     run = feeds.run_stream_latest_account_state(spark, src, root, max_files_per_trigger=1)
-    got = run.table(spark, "state").read().select(*feeds.LATEST_COLUMNS).collect()
+    got = feeds.latest_state_table(spark, run).read().collect()
     want = feed.latest_account_state(BankTables(spark, odd_dir).updates).collect()
     assert_same_rows(got, want, "latest state, shuffled arrival")
 
