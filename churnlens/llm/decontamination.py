@@ -19,6 +19,8 @@ from churnlens.llm.slots import may_hold, slot_map
 from churnlens.llm.words import hash_words, mixed, slices, texts, whole_windows
 
 MASKS = ("1101011011", "1110010111", "1011101101")
+#: Finds items that are too short for the other masks. All their words must agree.
+SHORT_MASK = "11111"
 MIN_WORDS = 12
 MIN_SHARE = 0.8
 MAX_GAP = 4
@@ -31,15 +33,21 @@ def _picks(mask: str) -> list[int]:
 
 
 def _seeds(column: str, keep: Callable[[np.ndarray], np.ndarray] | None = None):
-    """Function for ``mapInArrow``: a row for each mask at each place of each text."""
+    """Function for ``mapInArrow``: a row for each mask at each place of each text.
+
+    With ``keep``, only seeds that pass it are returned; without it, texts are
+    benchmark items, of which only short ones need the short mask.
+    """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids = batch.column(column).to_numpy(zero_copy_only=False)
             words, counts = hash_words(texts(batch), fold_case=True, letters_only=True)
             ends = np.cumsum(counts)
-            for number, mask in enumerate(MASKS):
+            for number, mask in enumerate((*MASKS, SHORT_MASK)):
                 place = whole_windows(counts, len(mask))
+                if keep is None and mask == SHORT_MASK:
+                    place = place[counts[np.searchsorted(ends, place, "right")] < len(MASKS[0])]
                 seed = np.full(len(place), number + 1, np.uint64)
                 for pick in _picks(mask):
                     seed = seed * np.uint64(0x9E3779B97F4A7C15) + words[place + pick]
@@ -67,9 +75,10 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     ``first_word`` (place in the document). Words are runs of letters and
     digits without regard to A-Z or a-z. A stretch needs ``MIN_WORDS`` equal
     words, or ``MIN_SHARE`` of a shorter item, and at least ``MIN_SHARE`` of
-    its words equal. Items of fewer than ten words are too short to tell from
-    chance and match nothing, as do null texts and rows with a null key. Of
-    items with one text the smallest ``item_id`` is named.
+    its words equal. Items of five to nine words are found only whole and
+    unchanged. Shorter ones are too short to tell from chance and match
+    nothing, as do null texts and rows with a null key. Of items with one text
+    the smallest ``item_id`` is named.
     """
     items = benchmark.where("item_id is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     items = items.select("item_id", "text").mapInArrow(_seeds("item_id"), SEEDS).checkpoint()
@@ -79,7 +88,7 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "seed", F.col("n_words").alias("item_words"))
     hits = found.select(F.col("id").alias("doc_id"), "place", "mask", "seed").join(items, "seed")
 
-    picks = F.array(*[F.array(*map(F.lit, _picks(mask))) for mask in MASKS])
+    picks = F.array(*[F.array(*map(F.lit, _picks(mask))) for mask in (*MASKS, SHORT_MASK)])
     stretch = ["doc_id", "item_id", "item_words", "shift"]
     equal = hits.select(
         "doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("shift"), "place", F.explode(picks[F.col("mask")]).alias("pick")
@@ -92,7 +101,7 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         (F.max("word") - F.min("word") + 1).cast("long").alias("overlap_words"),
         F.min("word").alias("first_word"),
     )
-    least = F.least(F.lit(float(MIN_WORDS)), F.col("item_words") * MIN_SHARE)
+    least = F.least(F.lit(float(MIN_WORDS)), F.col("item_words") * F.when(F.col("item_words") < len(MASKS[0]), 1.0).otherwise(MIN_SHARE))
     runs = runs.where((F.col("matched_words") >= least) & (F.col("matched_words") >= MIN_SHARE * F.col("overlap_words")))
     best = F.max(F.struct("matched_words", -F.col("overlap_words"), -F.col("first_word"))).alias("best")
     return runs.groupBy("doc_id", "item_id").agg(best).select(

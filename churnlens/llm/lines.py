@@ -157,9 +157,9 @@ def _shard(folder: str, name: str) -> tuple[PerfectHash, np.ndarray, np.ndarray]
         return index, file["fingerprint"], file["keeper"]
 
 
-def keepers(hashes: np.ndarray, folder: str, files: list[str | None]) -> np.ndarray:
-    """For each line hash the only document that keeps the line, or -1 where every document does."""
-    out = np.full(len(hashes), -1, np.int64)
+def keepers(hashes: np.ndarray, folder: str, files: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For each line hash whether only one document keeps the line, and which."""
+    repeated, out = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
     shard = hashes.view(np.int64) % len(files)
     for number in np.unique(shard[hashes > 0]).tolist():
         if files[number]:
@@ -167,8 +167,8 @@ def keepers(hashes: np.ndarray, folder: str, files: list[str | None]) -> np.ndar
             own = np.flatnonzero((shard == number) & (hashes > 0))
             slot = index.slots(hashes[own])
             hit = (slot >= 0) & (fingerprint[slot] == hashes[own])
-            out[own[hit]] = keeper[slot[hit]]
-    return out
+            repeated[own[hit]], out[own[hit]] = True, keeper[slot[hit]]
+    return repeated, out
 
 
 def drop_repeated_lines(
@@ -192,8 +192,8 @@ def drop_repeated_lines(
             sizes = np.array([len(x) for x in split])
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
-            keeper = keepers(line_hashes([line for x in split for line in x], min_length), folder, files)
-            gone = (keeper != -1) & (keeper != np.repeat(ids, sizes)) & np.repeat(known, sizes)
+            repeated, keeper = keepers(line_hashes([line for x in split for line in x], min_length), folder, files)
+            gone = repeated & (keeper != np.repeat(ids, sizes)) & np.repeat(known, sizes)
             ends = np.cumsum(sizes)
             dropped = np.add.reduceat(gone, ends - sizes, dtype=np.int64)
             for i in np.flatnonzero(dropped).tolist():

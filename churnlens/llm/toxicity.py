@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from churnlens.llm.words import slices, texts
 
 MAX_LABELLED = 20_000
-MAX_TERMS = 4_096
 MIN_DOCUMENTS = 3
 MIN_LIFT = 20.0
 STEMS = (4, 5, 6)
@@ -71,7 +70,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """Terms far more frequent in flagged than in other texts, at most ``MAX_TERMS``.
+    """Terms far more frequent in flagged than in other texts.
 
     Few flagged texts are enough for a term, so that languages with few of
     them have terms too; the regression's penalty keeps chance terms light.
@@ -83,7 +82,7 @@ def telling_terms(sample: DataFrame) -> list[str]:
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("others").alias("others"))
     lift = (F.col("n") + 0.5) / (F.col("others") + 0.5) * ((size.get(False, 0) + 1) / (size[True] + 1))
     telling = counts.where((F.col("n") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
-    return [r.term for r in telling.orderBy(F.desc("n"), "term").limit(MAX_TERMS).collect()]
+    return [r.term for r in telling.orderBy("term").collect()]
 
 
 def fit_ordinal(
@@ -118,7 +117,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["text"])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
     sample = sample.select("text", "toxic", (F.col("toxic") > 0).alias("flagged")).checkpoint()
     terms = telling_terms(sample)
     if not terms:

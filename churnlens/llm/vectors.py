@@ -157,47 +157,52 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, min_cosine: float = MI
 
     Vectors of one label are linked from a cosine of ``min_cosine``.
     ``component_id`` is the smallest ``vec_id`` that links lead to; that vector
-    is kept. Vectors that are null, zero, of another length than most, or with
-    null or non-finite parts are linked with nothing, as are those without a
-    label. Equal vectors are compared once. Larger cells are compared block by
+    is kept. Only vectors of one length are compared, and every length with
+    more than ``CELL_VECTORS`` of them has an index of its own. Vectors that
+    are null, zero, or with null or non-finite parts are linked with nothing,
+    as are those without a label. Equal vectors are compared once. Larger cells are compared block by
     block, and a block returns sums and groups, never its pairs. Rows with a
     null ``vec_id`` are left out.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "label", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    widths = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("embedding") == widths.width)
-    distinct = sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    sample = distinct.orderBy(F.xxhash64("first")).limit(QUERIES + SAMPLE).toArrow()
-    # The codebooks fit their own vectors best, so the queries are others where there are enough.
-    points = unit(np.array(sample.column("embedding").to_pylist()))[-SAMPLE:]
-    index = fit_index(points, len(set(sample.column("label").to_pylist())), distinct.count())
-    index = with_visits(index, distinct, sample, min_cosine)
+    sound = sound.withColumn("width", F.size("embedding"))
+    distinct = sound.groupBy("width", "label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    indexes = {}
+    for width, n in distinct.groupBy("width").count().where(F.col("count") > CELL_VECTORS).collect():
+        alike = distinct.where(F.col("width") == width)
+        sample = alike.orderBy(F.xxhash64("first")).limit(QUERIES + SAMPLE).toArrow()
+        # The codebooks fit their own vectors best, so the queries are others where there are enough.
+        points = unit(np.array(sample.column("embedding").to_pylist()))[-SAMPLE:]
+        index = fit_index(points, len(set(sample.column("label").to_pylist())), n)
+        indexes[width] = with_visits(index, alike, sample, min_cosine)
 
     def place(batches):
         for batch in batches:
-            if batch.num_rows:
-                cells = index.nearest(unit(np.array(batch.column("embedding").to_pylist())))
-                home = index.cells(unit(np.array(batch.column("embedding").to_pylist())))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home), pa.array(cells.tolist())], [*batch.schema.names, "home", "visits"])
+            widths = batch.column("width").to_numpy()
+            for width in np.unique(widths).tolist():
+                part, index = batch.filter(pa.array(widths == width)), indexes.get(width)
+                home, cells = np.zeros(part.num_rows, np.int64), np.zeros((part.num_rows, 1), np.int64)
+                if index:
+                    points = unit(np.array(part.column("embedding").to_pylist()))
+                    home, cells = index.cells(points), index.nearest(points)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home), pa.array(cells.tolist())], [*part.schema.names, "home", "visits"])
 
     schema = distinct.schema
     placed = distinct.mapInArrow(place, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema) + ", home long, visits array<long>")
     placed = placed.checkpoint()
-    stored = placed.select("label", F.col("home").alias("cell"), "first", "copies", "embedding")
-    seeking = placed.select("label", F.explode("visits").alias("cell"), "first", "copies", "embedding")
-    blocks = stored.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("stored_blocks"))
-    blocks = blocks.join(seeking.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("seeking_blocks")), ["label", "cell"])
+    stored = placed.select("width", "label", F.col("home").alias("cell"), "first", "copies", "embedding")
+    seeking = placed.select("width", "label", F.explode("visits").alias("cell"), "first", "copies", "embedding")
+    blocks = stored.groupBy("width", "label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("stored_blocks"))
+    blocks = blocks.join(seeking.groupBy("width", "label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("seeking_blocks")), ["width", "label", "cell"])
 
     def dealt(side: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
         """Each row in a block of its own side, once for every block of the other."""
-        side = side.join(blocks, ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("first"), own))
+        side = side.join(blocks, ["width", "label", "cell"]).withColumn("own", F.pmod(F.xxhash64("first"), own))
         side = side.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
         pair = ["own", "other"] if seeks else ["other", "own"]
-        return side.select("label", "cell", F.col(pair[0]).alias("a"), F.col(pair[1]).alias("b"), F.lit(seeks).alias("seeks"), "first", "copies", "embedding")
+        return side.select("width", "label", "cell", F.col(pair[0]).alias("a"), F.col(pair[1]).alias("b"), F.lit(seeks).alias("seeks"), "first", "copies", "embedding")
 
     def compare(group: pa.Table) -> pa.Table:
         seeks = group.column("seeks").to_numpy()
@@ -210,7 +215,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, min_cosine: float = MI
         return table.filter(pa.array(columns[1] > 0))
 
     pairs = dealt(seeking, "seeking_blocks", "stored_blocks", True).union(dealt(stored, "stored_blocks", "seeking_blocks", False))
-    found = pairs.groupBy("label", "cell", "a", "b").applyInArrow(compare, "first long, n_links long, low long").checkpoint()
+    found = pairs.groupBy("width", "label", "cell", "a", "b").applyInArrow(compare, "first long, n_links long, low long").checkpoint()
     groups = connected_components(found.select("first", "low")).withColumnsRenamed({"node": "first", "component": "group"})
     links = found.groupBy("first").agg(F.sum("n_links").alias("others"))
     known = distinct.join(links, "first", "left").join(groups, "first", "left")

@@ -38,6 +38,13 @@ def test_repeated_lines_stay_only_in_the_largest_document(spark):
     assert [(got[i].n_lines, got[i].n_dropped) for i in range(1, 6)] == [(2, 1), (2, 1), (3, 0), (1, 0), (1, 0)]
 
 
+def test_repeated_lines_stay_in_a_document_of_any_number(spark):
+    line = "A line of more than twenty characters"
+    rows = [(i, line, "x") for i in (-3, -2, -1)]
+    got = by_id(lines.drop_repeated_lines(spark, spark.createDataFrame(rows, DOCS)))
+    assert [got[i].text for i in (-3, -2, -1)] == ["", "", line]
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = np.random.default_rng(1).integers(0, 1 << 64, 5000, np.uint64)
     assert sorted(lines.PerfectHash.build(keys).slots(keys).tolist()) == list(range(5000))
@@ -88,6 +95,14 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert [(r.doc_id, r.item_id) for r in got] == [(1, 5)]
 
 
+def test_short_benchmark_items_are_found_only_whole(spark):
+    items = {1: "Who wrote the old song?", 2: "name the seven tallest hills of the town", 3: "too short to tell"}
+    texts = ["so, who wrote the OLD song", "who wrote the new song", "now name the seven tallest hills of the town please", "name the seven tallest trees of the town", "too short to tell"]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    found = decontamination.benchmark_overlaps(spark, frame, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (2, 2)}
+
+
 def test_personal_data_is_confirmed(spark):
     # All of this is made up for the test.
     text = "é a@b.cd 1.2.3.4 1.2.3.400, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (724) 555-7058 GB82 WEST 1234 5698 7654 32"
@@ -179,6 +194,14 @@ def test_vectors_are_linked_by_exact_cosine(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (90, 91, 92, 93))
 
 
+def test_vectors_are_compared_within_each_length(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 5)
+    rng = np.random.default_rng(9)
+    rows = [(i * 10 + k, 1, p.tolist()) for i, n in enumerate([8, 8, 8, 8, 5, 5, 5, 5, 5, 3]) for p in [rng.normal(size=n)] for k in range(2 if i % 2 else 1)]
+    got = by_id(vectors.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")), "vec_id")
+    assert [got[i * 10].n_links for i in range(10)] == [0, 1] * 5 and got[91].component_id == 90
+
+
 def test_vectors_are_linked_across_many_cells(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_VECTORS", 20)
     monkeypatch.setattr(vectors, "SAMPLE", 400)
