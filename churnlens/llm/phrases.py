@@ -1,11 +1,12 @@
 """Remove passages that occurred before, wherever they start and end.
 
 A passage counts as repeated if twenty consecutive words of it were found
-earlier. Such windows are confirmed by hash over the whole corpus. Each
-repeated window names one short phrase inside it, which its neighbours mostly
-share. Automata of these phrases, in shards of bounded size, then find every
-occurrence in all documents in one pass each, and the windows around a phrase
-tell which words go.
+earlier. Such windows are confirmed by hash over the whole corpus. Each window
+names one short phrase inside it, which its neighbours mostly share. Automata
+of the repeated windows' phrases lie in shards. Every stretch of text that may
+be repeated goes only to the shard that knows its phrase, whose automaton
+locates the phrase and whose windows tell which words go. So the work grows in
+proportion to the texts.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,13 +31,15 @@ from churnlens.sources.storage import work_path, write_snapshot
 WINDOW = 20
 PHRASE = 5
 STRIDE = WINDOW - PHRASE + 1
-SHARD_WINDOWS = 1_600_000
-ROUND_BYTES = 6 << 20
+SHARD_WINDOWS = 800_000
+PASSAGE_BYTES = 4 << 20
 KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8")])
 #: Phrases as numbers have six bits a word; an odd factor spreads them, so that no word is preferred.
 PHRASE_CODES = 1 << 6 * PHRASE
 SPREAD = 0x9E3779B97F4B
 FIRST_SYMBOL = 48
+#: Columns that meet a document's own ones; their names should not clash.
+FOUND, FOUND_DOC, FOUND_ROW = "repeated spans", "repeated doc", "repeated row"
 
 
 def _windows(values: list[bytes]) -> np.ndarray:
@@ -44,12 +48,6 @@ def _windows(values: list[bytes]) -> np.ndarray:
     return hash_windows(words, WINDOW)[whole_windows(counts, WINDOW)]
 
 
-def _covered(starts: np.ndarray, n_words: int) -> np.ndarray:
-    """True for the words of the windows that start at ``starts``."""
-    change = np.bincount(starts, minlength=n_words + 1) - np.bincount(starts + WINDOW, minlength=n_words + 1)
-    return np.cumsum(change[:n_words]) > 0
-
-
 def _symbols(words: np.ndarray) -> np.ndarray:
     """One of 64 characters per word. Five words in a row still tell phrases apart, and automata stay narrow."""
     return ((words >> np.uint64(58)) + np.uint64(FIRST_SYMBOL)).astype(np.uint8)
@@ -104,36 +102,37 @@ def repeated_windows(docs: DataFrame, repeated: Broadcast) -> DataFrame:
     return found.where("n > 1").drop("n")
 
 
-def write_automata(spark: SparkSession, windows: DataFrame) -> tuple[str, list[str]]:
-    """Write an automaton of phrases, with their windows, for about every ``SHARD_WINDOWS`` windows; folder and files.
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("phrase"), F.lit(shards)).cast("int").alias("shard")
+
 
-    Windows of one phrase in one document stay together, so a phrase that very
-    many documents hold is spread over the shards.
+def write_automata(spark: SparkSession, windows: DataFrame) -> tuple[str, dict[int, str], int]:
+    """Write an automaton of phrases, with their windows, for every shard; folder, files by shard and number of shards.
+
+    A shard has about ``SHARD_WINDOWS`` windows, and all of a phrase.
     """
     folder, shards = work_path(spark, "phrase-automata"), windows.count() // SHARD_WINDOWS + 1
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        known, phrases = [np.empty(0, KNOWN)], [np.empty(0, np.int64)]
-        for batch in batches:
-            part = np.empty(batch.num_rows, KNOWN)
-            part["window"] = batch.column("window").to_numpy().view(np.uint64)
-            part["doc_id"] = batch.column("doc_id").to_numpy()
-            known.append(part)
-            phrases.append(np.unique(batch.column("phrase").to_numpy()))
-        windows = np.concatenate(known)
-        if len(windows):
+        table = pa.Table.from_batches(batches, schema=arrow)
+        column = {name: table.column(name).to_numpy() for name in table.column_names}
+        for shard in np.unique(column["shard"]).tolist():
+            own = np.flatnonzero(column["shard"] == shard)
+            known = np.empty(len(own), KNOWN)
+            known["window"], known["doc_id"] = column["window"][own].view(np.uint64), column["doc_id"][own]
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for phrase in phrase_texts(np.unique(np.concatenate(phrases))):
+            for phrase in phrase_texts(np.unique(column["phrase"][own])):
                 automaton.add_word(phrase)
             automaton.make_automaton()
             name = f"{uuid.uuid4().hex}.pickle"
-            write_file(folder, name, pickle.dumps((automaton, windows[np.argsort(windows["window"])])))
-            yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+            write_file(folder, name, pickle.dumps((automaton, known[np.argsort(known["window"])])))
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([name])], ["shard", "name"])
 
-    parts = windows.repartition(shards, "phrase", "doc_id")
-    return folder, [r.name for r in parts.mapInArrow(build, "name string").collect()]
+    arrow = pa.schema([("window", pa.int64()), ("phrase", pa.int64()), ("doc_id", pa.int64()), ("shard", pa.int32())])
+    parts = windows.select("window", "phrase", "doc_id", _shard(shards)).repartition(shards, "shard")
+    return folder, {r.shard: r.name for r in parts.mapInArrow(build, "shard int, name string").collect()}, shards
 
 
 def load_shard(folder: str, name: str) -> tuple:
@@ -141,25 +140,103 @@ def load_shard(folder: str, name: str) -> tuple:
     return pickle.loads(read_file(folder, name))
 
 
-def _repeats(shard: tuple, symbols: str, spots: np.ndarray, windows: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Starts of the windows that a shard knows from an earlier place.
+def possible_passages(docs: DataFrame, repeated: Broadcast) -> DataFrame:
+    """Stretches of neighbouring windows that share a phrase and may be repeated.
 
-    ``symbols`` has a character for each word in ``spots``. ``windows`` has the
-    hash at each word, 0 for one that would run past its text; ``bounds`` are
-    the starts of the texts and ``ids`` their documents.
+    ``first`` is the word at which the first window starts, ``symbols`` has a
+    character for every word, and ``windows`` the hashes, 0 for a window that
+    its own text already had.
+    """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, counts = hash_words(texts(batch))
+            place, window, ends = whole_windows(counts, WINDOW), hash_windows(words, WINDOW), np.cumsum(counts)
+            place = place[is_frequent(repeated.value, window[place])] if len(place) else place
+            if not len(place):
+                continue
+            phrase, own, text = window_phrases(words)[place], window[place], np.searchsorted(ends, place, "right")
+            order = np.lexsort((place, own, text))
+            again = (own[order][1:] == own[order][:-1]) & (text[order][1:] == text[order][:-1])
+            own[order[1:][again]] = 0
+
+            first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1] + 1) | (phrase[1:] != phrase[:-1])]))
+            offsets = np.append(first, len(place))
+            spots = np.cumsum(np.concatenate([[0], np.diff(offsets) + WINDOW - 1]))
+            within = np.arange(spots[-1]) + np.repeat(place[first] - spots[:-1], np.diff(spots))
+            buffers = [None, pa.py_buffer(spots.astype(np.int32)), pa.py_buffer(_symbols(words[within]))]
+            start = place[first] - (ends - counts)[text[first]]
+            columns = [
+                batch.column("doc_id").take(pa.array(text[first])),
+                batch.column("row").take(pa.array(text[first])),
+                pa.array(phrase[first].view(np.int64)),
+                pa.array(start),
+                pa.StringArray.from_buffers(len(first), *buffers[1:]),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(own.view(np.int64))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "phrase", "first", "symbols", "windows"])
+
+    return docs.mapInArrow(rows, "doc_id long, row long, phrase long, first long, symbols string, windows array<long>")
+
+
+def _repeats(shard: tuple, symbols: str, windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """True for the windows that a shard knows from an earlier document.
+
+    All arrays have an entry for each word in ``symbols``: the hash of the
+    window that starts there, or 0, and its document.
     """
     automaton, known = shard
-    ends = spots[np.fromiter((end for end, _ in automaton.iter(symbols)), np.int64)]
-    starts = np.unique((ends - PHRASE + 1)[:, None] - np.arange(STRIDE))
-    starts = starts[(starts >= 0) & (windows[starts] != 0)] if len(known) else starts[:0]
+    ends = np.fromiter((end for end, _ in automaton.iter(symbols)), np.int64)
+    near = np.zeros(len(windows) + 1, np.int64)
+    np.add.at(near, np.maximum(ends - WINDOW + 1, 0), 1)
+    np.add.at(near, np.maximum(ends - PHRASE + 2, 0), -1)
+    starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (windows != 0))
     row = np.searchsorted(known["window"], windows[starts])
     row[row == len(known)] = 0
-    same = known["window"][row] == windows[starts]
-    starts, row = starts[same], row[same]
-    text = np.searchsorted(bounds, starts, "right") - 1
-    own = np.flatnonzero(known["doc_id"][row] == ids[text])
-    _, first = np.unique(text[own] * len(known) + row[own], return_index=True)
-    return np.delete(starts, own[first])
+    out = np.zeros(len(windows), bool)
+    out[starts] = (known["window"][row] == windows[starts]) & (known["doc_id"][row] != ids[starts])
+    return out
+
+
+def repeated_spans(passages: DataFrame, folder: str, files: dict[int, str], shards: int) -> DataFrame:
+    """Per row of the documents the ``spans`` of repeated words: first word and end.
+
+    Stretches are dealt out by shard. Adaptive execution splits the part of a
+    shard whose phrases very many documents hold, and each task then loads
+    that shard for itself.
+    """
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, shard = None, None
+        for batch in slices(batches, "symbols", PASSAGE_BYTES):
+            numbers = batch.column("shard").to_numpy()
+            for n in np.unique(numbers).tolist():
+                part = batch.filter(pa.array(numbers == n))
+                if n != number:
+                    shard = None
+                    number, shard = n, load_shard(folder, files[n]) if n in files else None
+                size = pc.binary_length(part.column("symbols")).to_numpy().astype(np.int64)
+                runs = size - WINDOW + 1
+                begin = np.cumsum(size) - size
+                place = np.arange(runs.sum()) + np.repeat(begin - (np.cumsum(runs) - runs), runs)
+                own, windows = pc.list_flatten(part.column("windows")).to_numpy().view(np.uint64), np.zeros(size.sum(), np.uint64)
+                windows[place] = own
+                gone = np.zeros(len(windows), bool)
+                if shard:
+                    ids = np.repeat(part.column("doc_id").to_numpy(), size)
+                    gone = _repeats(shard, "".join(part.column("symbols").to_pylist()), windows, ids)
+                gone[place[own == 0]] = True
+                # A stretch ends with words at which no window starts, so runs of repeated windows never touch the next one.
+                edge = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+                low, high = edge[::2], edge[1::2]
+                text = np.searchsorted(begin, low, "right") - 1
+                shift = part.column("first").to_numpy()[text] - begin[text]
+                columns = [part.column(c).take(pa.array(text)) for c in ("doc_id", "row")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(low + shift), pa.array(high + shift + WINDOW - 1)], ["doc_id", "row", "low", "high"])
+
+    dealt = passages.select("*", _shard(shards)).drop("phrase").hint("rebalance", F.col("shard")).sortWithinPartitions("shard")
+    found = dealt.mapInArrow(find, "doc_id long, row long, low long, high long")
+    return found.groupBy("doc_id", "row").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -174,41 +251,32 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     replaced.
     """
     docs = docs.where("doc_id is not null").drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
-    plain = docs.select("doc_id", "text")
+    row = F.xxhash64("doc_id", "text").alias("row")
+    plain = docs.select("doc_id", row, "text")
     repeated = window_map(spark, plain)
     windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
-    folder, files = write_automata(spark, windows)
+    spans = repeated_spans(possible_passages(plain, repeated), *write_automata(spark, windows))
+    spans = spans.select(F.col("doc_id").alias(FOUND_DOC), F.col("row").alias(FOUND_ROW), F.col("spans").alias(FOUND))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = None
-        for batch in slices(batches, limit=ROUND_BYTES):
-            values = texts(batch)
-            words, counts = hash_words(values)
-            ends, ids = np.cumsum(counts), batch.column("doc_id").to_numpy(zero_copy_only=False)
-            whole, hashes = whole_windows(counts, WINDOW), np.zeros(len(words), np.uint64)
-            if len(whole):
-                hashes[whole] = hash_windows(words, WINDOW)[whole]
-            maybe = np.flatnonzero(is_frequent(repeated.value, hashes) & (hashes != 0))
-            spots = np.flatnonzero(_covered(maybe, len(words)))
-            symbols, cover = _symbols(words[spots]).tobytes().decode("ascii"), []
-            del words
-            for name in files if len(spots) else []:
-                shard = only or load_shard(folder, name)
-                only = shard if len(files) == 1 else None
-                cover.append(_repeats(shard, symbols, spots, hashes, ends - counts, ids))
-                del shard
-            gone = _covered(np.concatenate([maybe[:0], *cover]), len(hashes))
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[np.concatenate([[0], ends])])
-            kept = []
-            for text, end, n, lost in zip(values, ends.tolist(), counts.tolist(), removed.tolist(), strict=True):
-                own = text.split()
-                if lost:
-                    own = [w for w, out in zip(own, gone[end - n : end].tolist(), strict=True) if not out]
-                kept.append(b" ".join(own))
+        for batch in slices(batches):
+            kept, counts, removed = [], [], []
+            for text, found in zip(texts(batch), batch.column(FOUND).to_pylist(), strict=True):
+                own, start, left = text.split(), 0, []
+                for span in sorted((s["low"], s["high"]) for s in found or []):
+                    left += own[start : max(start, span[0])]
+                    start = max(start, span[1])
+                left += own[start:]
+                kept.append(b" ".join(left))
+                counts.append(len(own))
+                removed.append(len(own) - len(left))
+            batch = batch.drop_columns([FOUND])
             text = pa.array(kept, pa.binary()).cast(pa.string(), safe=False)
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", text)
             columns = [*batch.columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "n_words", "n_removed"])
 
     added = StructType().add("n_words", "long").add("n_removed", "long")
-    return docs.mapInArrow(clean, StructType([*docs.schema.fields, *added.fields]))
+    same = (F.col("doc_id") == F.col(FOUND_DOC)) & (F.xxhash64("doc_id", "text") == F.col(FOUND_ROW))
+    joined = docs.join(spans, same, "left").select(*docs.columns, FOUND)
+    return joined.mapInArrow(clean, StructType([*docs.schema.fields, *added.fields]))
