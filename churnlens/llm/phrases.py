@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlens.llm.shared import read_file, write_file
-from churnlens.llm.slots import frequency_maps, is_frequent
+from churnlens.llm.slots import frequency_maps, is_frequent, may_hold, slot_map
 from churnlens.llm.words import hash_windows, hash_words, slices, texts, whole_windows
 from churnlens.sources.storage import work_path, write_snapshot
 
 WINDOW = 20
 PHRASE = 5
 STRIDE = WINDOW - PHRASE + 1
-SHARD_WINDOWS = 800_000
+SHARD_WINDOWS = 400_000
+#: The bitmap of repeated windows has about eight bits for each, but no more than this.
+MOST_BITS = 1 << 28
 PASSAGE_BYTES = 4 << 20
 KNOWN = np.dtype([("window", "<u8"), ("doc_id", "<i8")])
 #: Phrases as numbers have six bits a word; an odd factor spreads them, so that no word is preferred.
@@ -141,7 +143,7 @@ def load_shard(folder: str, name: str) -> tuple:
 
 
 def possible_passages(docs: DataFrame, repeated: Broadcast) -> DataFrame:
-    """Stretches of neighbouring windows that share a phrase and may be repeated.
+    """Stretches of neighbouring windows that share a phrase and are in the bitmap ``repeated``.
 
     ``first`` is the word at which the first window starts, ``symbols`` has a
     character for every word, and ``windows`` the hashes, 0 for a window that
@@ -152,7 +154,7 @@ def possible_passages(docs: DataFrame, repeated: Broadcast) -> DataFrame:
         for batch in slices(batches):
             words, counts = hash_words(texts(batch))
             place, window, ends = whole_windows(counts, WINDOW), hash_windows(words, WINDOW), np.cumsum(counts)
-            place = place[is_frequent(repeated.value, window[place])] if len(place) else place
+            place = place[may_hold(repeated.value, window[place])] if len(place) else place
             if not len(place):
                 continue
             phrase, own, text = window_phrases(words)[place], window[place], np.searchsorted(ends, place, "right")
@@ -255,7 +257,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     plain = docs.select("doc_id", row, "text")
     repeated = window_map(spark, plain)
     windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
-    spans = repeated_spans(possible_passages(plain, repeated), *write_automata(spark, windows))
+    folder, files, shards = write_automata(spark, windows)
+    bits = min(MOST_BITS, max(1 << 20, 1 << (8 * SHARD_WINDOWS * shards).bit_length()))
+    confirmed = spark.sparkContext.broadcast(slot_map(windows.select("window"), bits))
+    spans = repeated_spans(possible_passages(plain, confirmed), folder, files, shards)
     spans = spans.select(F.col("doc_id").alias(FOUND_DOC), F.col("row").alias(FOUND_ROW), F.col("spans").alias(FOUND))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,24 +17,24 @@ PART_KEYS = 4_000_000
 DEAL_BYTES = 16 << 20
 
 
-def slot_map(hashes: DataFrame) -> np.ndarray:
-    """Bitmap of ``BITS`` bits in which the single long column of ``hashes`` sets one bit each.
+def slot_map(hashes: DataFrame, bits: int = BITS) -> np.ndarray:
+    """Bitmap of ``bits`` bits, a power of two, in which the single long column of ``hashes`` sets one bit each.
 
-    Spark joins the bits in 64-bit words, so at most ``BITS / 64`` rows (0.5
-    million) reach the driver however many hashes there are. A fuller map lets
-    more through, which costs time and never changes a result.
+    Spark joins the bits in 64-bit words, so at most ``bits / 64`` rows (0.5
+    million by default) reach the driver however many hashes there are. A
+    fuller map lets more through, which costs time and never changes a result.
     """
-    slot = F.pmod(hashes.columns[0], F.lit(BITS))
+    slot = F.pmod(hashes.columns[0], F.lit(bits))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     words = hashes.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(BITS // 64, np.int64)
+    out = np.zeros(bits // 64, np.int64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return out.view(np.uint64)
 
 
 def may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False for the hashes that are surely not in the set that ``slots`` was made from."""
-    slot = hashes & np.uint64(BITS - 1)
+    slot = hashes & np.uint64(len(slots) * 64 - 1)
     return (slots[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
