@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens import streaming
-from churnlens.plans import customers, feed, jobs, models, quality, reports, risk
+from churnlens.plans import customers, feed, jobs, models, quality, records, reports, risk
 
-_MODULES = [reports, quality, feed, risk, customers, jobs, models]
+_MODULES = [reports, quality, feed, risk, customers, records, jobs, models]
 
 _STREAMS = {
     "stream_latest_account_state": streaming.stream_latest_account_state,

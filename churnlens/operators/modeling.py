@@ -67,10 +67,10 @@ def kmeans_segments(
 ) -> DataFrame:
     """Cluster customers on standardized features into ``k`` stable segments.
 
-    Spark ML's k-means (k-means|| initialisation) gives starting centres.
-    Lloyd steps then run until the centroids (the means of their members)
-    stop moving, so every customer is at its nearest centroid and each
-    centroid is the mean of its members. Empty clusters are re-seeded at
+    Spark ML's k-means (k-means|| initialisation) runs until its centres
+    settle. Lloyd steps then confirm that the centroids (the means of their
+    members) have stopped moving, or go on until they have, so every customer
+    is at its nearest centroid and each centroid is the mean of its members. Empty clusters are re-seeded at
     the customers farthest from their centroids. Each step is one distributed
     pass; only the ``k`` centroids travel to the driver. A clustering that is
     still moving after ``max_refinements`` passes is an error.
@@ -83,7 +83,7 @@ def kmeans_segments(
     if customers < k:
         raise ValueError(f"cannot form {k} clusters from {customers} customers")
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_refinements, tol=0.0, featuresCol="features").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_refinements):
         assigned = _assign(points, zcols, centres)
@@ -168,10 +168,13 @@ def train_churn_classifier(joined: DataFrame, model_path: str | None = None):
     """Fit the churn model on customers not held out; return (model, scores, held-out AUC).
 
     ``scores`` has ``customer_id`` and ``churn_probability`` for every joined
-    customer. The fitted model is saved to ``model_path`` when given.
+    customer. The fitted model is saved to ``model_path`` when given. Without
+    customers there is no model, no AUC and no score.
     """
     spark = joined.sparkSession
     data = write_snapshot(churn_features(joined), work_path(spark, "churn-features"))
+    if data.isEmpty():
+        return None, data.select("customer_id", F.lit(None).cast("double").alias("churn_probability")), None
     train = data.where(F.col("label").isNotNull() & ~holdout(F.col("customer_id")))
     model = churn_model_pipeline().fit(train)
     if model_path:
@@ -273,6 +276,10 @@ def churn_drivers(joined: DataFrame, smoothing: float = 0.5) -> DataFrame:
 
 
 TENURE_SEGMENT = ["region", "age_bracket", "segment_products"]
+TENURE_VALUE = (
+    "region string, age_bracket string, num_of_products int, customers bigint, avg_tenure double, predicted_tenure double, "
+    "expected_lifetime_years double, avg_balance double, churn_rate double, tenure_value double"
+)
 
 
 def segment_survival_lifetime(segmented: DataFrame, segment: list[str]) -> DataFrame:
@@ -335,6 +342,8 @@ def tenure_value_model(joined: DataFrame, seed: int = 13) -> DataFrame:
         age_bracket("age").alias("age_bracket"),
     )
     data = write_snapshot(data, work_path(data.sparkSession, "tenure-features"))
+    if data.isEmpty():
+        return data.sparkSession.createDataFrame([], TENURE_VALUE)
     imputed = [f"{c}_i" for c in numeric]
     pipeline = Pipeline(
         stages=[

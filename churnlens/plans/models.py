@@ -22,7 +22,7 @@ def run_churn_classifier(spark: SparkSession, source: str, model_path: str | Non
     """Train, save and score the churn model; returns (scores, held-out AUC, model path)."""
     path = model_path or work_path(spark, "churn_model")
     _, scores, auc = modeling.train_churn_classifier(BankTables(spark, source).joined, path)
-    log.info("churn model saved to %s; held-out ROC AUC %.4f", path, auc)
+    log.info("churn model saved to %s; held-out ROC AUC %s", path, auc)
     return scores, auc, path
 
 
