@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlens.llm.shared import read_file, write_file
+from churnlens.llm.shared import freed_shuffles, read_file, write_file
 from churnlens.llm.slots import frequency_maps, is_frequent, may_hold, slot_map
 from churnlens.llm.words import hash_windows, hash_words, slices, texts, whole_windows
 from churnlens.sources.storage import work_path, write_snapshot
@@ -255,11 +255,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").drop("n_words", "n_removed").withColumn("doc_id", F.col("doc_id").cast("long"))
     row = F.xxhash64("doc_id", "text").alias("row")
     plain = docs.select("doc_id", row, "text")
-    repeated = window_map(spark, plain)
-    windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
-    folder, files, shards = write_automata(spark, windows)
-    bits = min(MOST_BITS, max(1 << 20, 1 << (8 * SHARD_WINDOWS * shards).bit_length()))
-    confirmed = spark.sparkContext.broadcast(slot_map(windows.select("window"), bits))
+    with freed_shuffles(spark):
+        repeated = window_map(spark, plain)
+        windows = write_snapshot(repeated_windows(plain, repeated), work_path(spark, "repeated-windows"))
+        folder, files, shards = write_automata(spark, windows)
+        bits = min(MOST_BITS, max(1 << 20, 1 << (8 * SHARD_WINDOWS * shards).bit_length()))
+        confirmed = spark.sparkContext.broadcast(slot_map(windows.select("window"), bits))
     spans = repeated_spans(possible_passages(plain, confirmed), folder, files, shards)
     spans = spans.select(F.col("doc_id").alias(FOUND_DOC), F.col("row").alias(FOUND_ROW), F.col("spans").alias(FOUND))
 

@@ -1,10 +1,30 @@
-"""Files of an operator's own format in the folder that driver and executors share."""
+"""What operators share: files of their own format in the common folder, and steps that leave no shuffle files."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark deletes the shuffle files of each step once the step has ended.
+
+    For steps whose results are written or collected, so that disks hold the
+    files of one step at a time and not of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

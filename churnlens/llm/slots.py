@@ -83,7 +83,7 @@ def frequency_maps(
 
     dealt = docs.mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")
     out = np.zeros((len(least), 1 << part_bits, 1 << (piece_bits - 3)), np.uint8)
-    for row in dealt.mapInArrow(count, "part int, maps binary").toLocalIterator():
+    for row in dealt.mapInArrow(count, "part int, maps binary").collect():
         out[:, row.part] = np.frombuffer(row.maps, np.uint8).reshape(len(least), -1)
     return out.reshape(len(least), -1)
 
