@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ PERCENT = 80
 #: Keys that at least so many sets have are left out before others.
 COMMON = 8
 LONG_SKETCH = 64
+#: Sets under a key that meet in a join; where there are more, they meet in blocks of this size.
+FEW = 32
+BLOCK = 2_000
 SKETCH = [f"s{i}" for i in range(SHORT_WORDS)]
 
 
@@ -135,6 +139,33 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both(pairs, "members").withColumn("shared", shared).where(F.col("shared") * 100 >= union * percent).select("a", "b")
 
 
+def pairs_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``x``, ``y``) of sets of different groups under one key that their long sketches allow to be similar.
+
+    ``rows`` have ``key``, ``n`` (sets under the key), ``set_id``, ``group``,
+    ``size`` and ``sketch``. Sets are compared block by block inside tasks,
+    which return the few pairs that may be links and never write out the rest.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "set_id", "group", "size", "sketch")
+
+    def compare(block: pa.Table) -> pa.Table:
+        own, a, b, ids, groups, sizes = (block.column(c).to_numpy() for c in ("own", "a", "b", "set_id", "group", "size"))
+        sketches = pc.list_flatten(block.column("sketch")).to_numpy().view(np.uint64).reshape(-1, LONG_SKETCH)
+        seekers, others = np.flatnonzero(own == a), np.flatnonzero(own == b)
+        found = [(ids[:0], ids[:0])]
+        for i in seekers.tolist():
+            near = (groups[others] != groups[i]) & (sizes[others] * 100 >= sizes[i] * percent) & (sizes[i] * 100 >= sizes[others] * percent)
+            k = others[near & (ids[others] > ids[i])] if a[0] == b[0] else others[near]
+            apart = np.bitwise_count(sketches[k] ^ sketches[i]).sum(1, dtype=np.int64)
+            k = k[apart * (100 + percent) <= (sizes[k] + sizes[i]) * (100 - percent)]
+            found.append((np.full(len(k), ids[i]), ids[k]))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["x", "y"])
+
+    return rows.groupBy("key", "a", "b").applyInArrow(compare, "x long, y long")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -172,24 +203,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     def grouped(links: DataFrame) -> DataFrame:
         return connected_components(links).withColumnsRenamed({"node": "set_id", "component": "group"}).checkpoint()
 
-    # First each set meets the lowest one under every key, which settles keys of two sets. Then sets of larger
-    # keys that are not connected yet meet another one, and at last all others.
+    # First each set meets the lowest one under every key, which connects most copies. Then only sets of keys
+    # with several groups are left to meet, those of common keys in blocks.
     links = linked("low", "set_id", met)
     groups = grouped(links)
-    rest = met.where("n > 2").select("key", "set_id").join(sets.select("set_id", "size", *SKETCH), "set_id")
+    rest = met.where("n > 2").select("key", "n", "set_id").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    open_keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    rest = write_snapshot(rest.join(open_keys, "key"), work_path(spark, "open-keys"))
+
+    few = rest.where(F.col("n") <= FEW).join(sets.select("set_id", "size", *SKETCH), "set_id")
     row = F.struct("set_id", "size", "group", *SKETCH)
-    for last in (False, True):
-        rest = rest.drop("group").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-        open_keys = rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(row, F.xxhash64("set_id")).alias("x"))
-        open_keys = open_keys.where("low < high").select("key", "x")
-        met = rest.select("key", row.alias("y"))
-        if last:
-            met = met.join(open_keys.select("key"), "key", "left_semi")
-            met = met.withColumnRenamed("y", "x").join(met, "key").where("x.set_id < y.set_id")
-        else:
-            met = met.join(open_keys, "key")
-        links = links.union(linked("x.set_id", "y.set_id", met.where((F.col("x.group") != F.col("y.group")) & _may_be_similar("x", "y", percent))))
-        groups = grouped(links)
+    apart = (F.col("x.group") != F.col("y.group")) & (F.col("x.set_id") < F.col("y.set_id"))
+    pairs = few.select("key", row.alias("x")).join(few.select("key", row.alias("y")), "key").where(apart & _may_be_similar("x", "y", percent))
+    pairs = pairs.select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))
+    many = rest.where(F.col("n") > FEW).join(sets.select("set_id", "size", "sketch"), "set_id")
+    links = links.union(linked("x", "y", pairs.union(pairs_in_blocks(many, percent))))
+    groups = grouped(links)
 
     members = described.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     first = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
