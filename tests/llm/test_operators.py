@@ -65,7 +65,10 @@ def test_repeated_passages_match_a_plain_search(spark, docs):
     assert {i: (r.n_words, r.n_removed, r.text) for i, r in got.items()} == expected
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [2, 1000])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(similar, "FEW", few)
+    monkeypatch.setattr(similar, "BLOCK", 5)
     base = words(5, 150).split()
     texts = [None, "", "One two", "one TWO"]
     for i in range(40):
