@@ -18,6 +18,7 @@ _MODULES = [reports, quality, feed, risk, customers, records, jobs, models]
 _STREAMS = {
     "stream_latest_account_state": streaming.stream_latest_account_state,
     "stream_daily_update_counts": streaming.stream_daily_update_counts,
+    "stream_balance_drop_alerts": streaming.stream_balance_drop_alerts,
     "stream_joiners_by_month": streaming.stream_joiners_by_month,
 }
 

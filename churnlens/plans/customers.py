@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from churnlens.functions import key_owner
-from churnlens.operators import contacts, history, holdings, portraits
+from churnlens.operators import contacts, history, holdings, months, portraits
 from churnlens.plans.jobs import JobResult
 from churnlens.plans.tables import BankTables
 from churnlens.sources.layers import LayeredTable
-from churnlens.sources.storage import work_path, write_snapshot
+from churnlens.sources.storage import VersionedTable, work_path, write_snapshot
 from churnlens.sources.tables import ACCOUNT_UPDATES, read_table
 
 log = logging.getLogger(__name__)
 
 END_OF_FEED = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+#: The months of the feed that have three months of it on both sides.
+PANEL_MONTHS = (dt.date(2024, 4, 1), dt.date(2025, 4, 1))
 TIMELINE_SCHEMA = StructType(
     [ACCOUNT_UPDATES[c] for c in history.TIMELINE]
     + [StructField("starts", BooleanType()), StructField("valid_to", TimestampType())]
@@ -125,3 +127,38 @@ def churn_after_contact(spark: SparkSession, source: str, cutoff: dt.datetime =
     t = BankTables(spark, source)
     reached = t.contacts.select(key_owner("customer_key").alias("owner"), "contact_ts")
     return portraits.churn_after_contact(t.raw_accounts, reached, cutoff)
+
+
+def run_early_warning_panel(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first: dt.date = PANEL_MONTHS[0],
+    last: dt.date = PANEL_MONTHS[1],
+) -> JobResult:
+    """Write the early warning panel's months from ``first`` to ``last``, each as a table of its own.
+
+    ``output`` may hold a panel already: the months written now are added or
+    take the place of their earlier versions, the others stay as they are.
+    ``table`` has the months of this run, ``metrics`` their versions.
+    """
+    root = _out(spark, output, "early_warning_panel")
+    t = BankTables(spark, source)
+    reached = t.contacts.select(key_owner("customer_key").alias("owner"), "contact_ts", "outcome")
+    panel = months.early_warning_panel(t.raw("product_holdings"), t.updates, reached, first, last)
+    # Sorted into ranges by month, so that each month is a few files and not one of every task.
+    by_month = panel.repartitionByRange("month", "customer_id")
+    computed = write_snapshot(by_month, work_path(spark, "early_warning_months"), partition_by=["month"])
+    paths, versions = [], {}
+    for n in range(12 * first.year + first.month - 1, 12 * last.year + last.month):
+        month = dt.date(n // 12, n % 12 + 1, 1)
+        table = VersionedTable(spark, f"{root}/month={month}")
+        versions[str(month)] = max(table.versions(), default=0) + 1
+        paths.append(table.commit(computed.where(F.col("month") == F.lit(month)).drop("month"), versions[str(month)]))
+    written = spark.read.schema(panel.schema).option("basePath", root).parquet(*paths)
+    return JobResult(written.select(*panel.columns), root, versions)
+
+
+def early_warning_panel(spark: SparkSession, source: str) -> DataFrame:
+    """Publish and return what was known of each customer at each month's start, and who was gone three months later."""
+    return run_early_warning_panel(spark, source).table

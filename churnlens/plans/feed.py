@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import contacts, feed
+from churnlens.operators import contacts, feed, months
 from churnlens.plans.tables import BankTables
 
 
@@ -59,6 +59,11 @@ def balance_change_summary(spark: SparkSession, source: str) -> DataFrame:
     return feed.balance_change_summary(BankTables(spark, source).updates)
 
 
+def churn_risk_migration(spark: SparkSession, source: str) -> DataFrame:
+    """How customers move between the churn risk tiers from month to month."""
+    return months.churn_risk_migration(BankTables(spark, source).updates)
+
+
 def feed_channel_mix(spark: SparkSession, source: str) -> DataFrame:
     """Changes per month and loading channel."""
     return feed.feed_channel_mix(BankTables(spark, source).updates)

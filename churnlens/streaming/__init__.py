@@ -11,9 +11,11 @@ the same version, so no record is applied twice.
 
 from churnlens.streaming.feeds import (
     StreamRun,
+    run_stream_balance_drop_alerts,
     run_stream_daily_update_counts,
     run_stream_joiners_by_month,
     run_stream_latest_account_state,
+    stream_balance_drop_alerts,
     stream_daily_update_counts,
     stream_joiners_by_month,
     stream_latest_account_state,
@@ -21,9 +23,11 @@ from churnlens.streaming.feeds import (
 
 __all__ = [
     "StreamRun",
+    "run_stream_balance_drop_alerts",
     "run_stream_daily_update_counts",
     "run_stream_joiners_by_month",
     "run_stream_latest_account_state",
+    "stream_balance_drop_alerts",
     "stream_daily_update_counts",
     "stream_joiners_by_month",
     "stream_latest_account_state",

@@ -16,9 +16,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from churnlens.functions import parse_join_date, utc_date
+from churnlens.operators.drops import BALANCE_CHANGE, balance_drops, changes_around
 from churnlens.operators.feed import winning_change
 from churnlens.sources.layers import LayeredTable
 from churnlens.sources.storage import VersionedTable, work_path
@@ -222,3 +223,52 @@ def stream_joiners_by_month(spark: SparkSession, source: str) -> DataFrame:
         .read()
         .orderBy(F.asc_nulls_first("joining_year"), F.asc_nulls_first("joining_month"))
     )
+
+
+BALANCE_SCHEMA = StructType([ACCOUNT_UPDATES[c] for c in BALANCE_CHANGE])
+ALERT_SCHEMA = StructType([*BALANCE_SCHEMA, StructField("peak_balance", ACCOUNT_UPDATES["balance"].dataType)])
+
+
+def balance_alerts_table(spark: SparkSession, run: StreamRun) -> LayeredTable:
+    """The alerts that a run has raised; the layer of a version holds those new or raised higher in it."""
+    return LayeredTable(spark, f"{run.root}/alerts", ["update_id"], ALERT_SCHEMA)
+
+
+def run_stream_balance_drop_alerts(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> StreamRun:
+    """Raise an alert for each change whose balance is half or less of the week's peak before it.
+
+    Every micro-batch joins the stored changes, and those within a week of it
+    are looked at again, since a late change can be the peak of others. More
+    changes can only raise a peak. So an alert is written when it is new or
+    its peak grew, none is ever withdrawn, and any order of arrival ends in
+    the same table. A micro-batch that is run again after a stop compares
+    with the alerts before it and writes the same ones.
+    """
+    run = StreamRun(root or work_path(spark, "stream_balance_drop_alerts"))
+    alerts = balance_alerts_table(spark, run)
+    # All of these are keys, so filters reach the stored files before repeated deliveries are merged.
+    history = LayeredTable(spark, f"{run.root}/balances", BALANCE_CHANGE[:3], BALANCE_SCHEMA)
+    updates = stream_table(spark, source, "account_updates", max_files_per_trigger).where("balance is not null")
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        history.commit(batch.select(*BALANCE_CHANGE).distinct(), version)
+        arrived = history.changes.read(version, BALANCE_SCHEMA)
+        found = balance_drops(changes_around(history.read(version), arrived))
+        known = alerts.read(version - 1).select("update_id", F.col("peak_balance").alias("known_peak"))
+        news = found.join(known, "update_id", "left").where("known_peak is null or peak_balance > known_peak")
+        alerts.commit(news, version)
+
+    _run(updates.writeStream.foreachBatch(raise_alerts), run, once)
+    return run
+
+
+def stream_balance_drop_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """All alerts on fallen balances after streaming the whole change feed."""
+    return balance_alerts_table(spark, run_stream_balance_drop_alerts(spark, source)).read()
