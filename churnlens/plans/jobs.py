@@ -39,13 +39,18 @@ def _out(spark: SparkSession, output: str | None, name: str) -> str:
     return output.rstrip("/") if output else work_path(spark, name)
 
 
+def _unless(bad, message: str, value):
+    """``value``, but a row that is ``bad`` fails the job, so that none of the table is published."""
+    return F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
+
+
 def run_clean_customers(
     spark: SparkSession, source: str, output: str | None = None, partition_by_year: bool = False
 ) -> JobResult:
     """Deduplicate customers, read the joining date, strip '?' and publish the table.
 
-    Reports how many present joining dates could not be read, and fails if a
-    surname still contains '?' after cleaning. With ``partition_by_year``
+    Reports how many present joining dates could not be read. A surname that
+    still contains '?' after cleaning fails the job before anything is published. With ``partition_by_year``
     the table is written in one folder per joining year (an extra
     ``joining_year`` column), so cohort queries that filter on the year read
     only that year's files.
@@ -53,9 +58,10 @@ def run_clean_customers(
     raw = read_table(spark, source, "customerinfo")
     unique = dedupe_customers(raw)
     parsed = parse_join_date("bank_doj")
+    surname = strip_junk("surname")
     clean = unique.select(
         "customer_id",
-        strip_junk("surname").alias("surname"),
+        _unless(F.contains(surname, F.lit("?")), "a surname still contains '?'", surname).alias("surname"),
         "age",
         "gender",
         "estimated_salary",
@@ -68,7 +74,6 @@ def run_clean_customers(
         obs,
         F.count(F.lit(1)).alias("customers"),
         F.count_if("_unreadable").alias("unreadable_join_dates"),
-        F.count_if(F.locate("?", F.col("surname")) > 0).alias("surnames_with_junk"),
     )
     path = _out(spark, output, "clean_customers")
     published = observed.drop("_unreadable")
@@ -77,33 +82,30 @@ def run_clean_customers(
     table = write_snapshot(published, path, partition_by=["joining_year"] if partition_by_year else None)
     metrics = obs.get
     log.info("clean_customers %s: %s", path, metrics)
-    if metrics["surnames_with_junk"]:
-        raise AssertionError(f"{metrics['surnames_with_junk']} surnames still contain '?'")
     return JobResult(table, path, metrics)
 
 
 def run_clean_accounts(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
     """Repair accounts flagged both exited and active, and publish the table.
 
-    Reports the repaired rows and fails if a conflict remains. Labels keep
-    their delivered values.
+    Reports the repaired rows. A conflict that remains fails the job before
+    anything is published. Labels keep their delivered values.
     """
     raw = read_table(spark, source, "bankchurn")
     flagged = raw.withColumn("_repaired", active_conflict(raw))
     repaired = cleaning.repair_active_flag(flagged)
+    active = _unless(active_conflict(repaired), "an account is still exited and active", F.col("is_active_member"))
+    repaired = repaired.withColumn("is_active_member", active)
     obs = Observation("clean_accounts")
     observed = repaired.observe(
         obs,
         F.count(F.lit(1)).alias("accounts"),
         F.count_if("_repaired").alias("repaired_rows"),
-        F.count_if(active_conflict(repaired)).alias("conflicts_left"),
     )
     path = _out(spark, output, "clean_accounts")
     table = write_snapshot(observed.drop("_repaired"), path)
     metrics = obs.get
     log.info("clean_accounts %s: %s", path, metrics)
-    if metrics["conflicts_left"]:
-        raise AssertionError(f"{metrics['conflicts_left']} accounts are still exited and active")
     return JobResult(table, path, metrics)
 
 
@@ -217,7 +219,7 @@ SHEET_ROWS_PER_FILE = 1_000_000
 
 
 def run_customer_risk_sheet(spark: SparkSession, source: str, output: str | None = None) -> JobResult:
-    """Write the risk sheet partitioned by risk tier, in files a spreadsheet can open.
+    """Write the risk sheet partitioned by risk tier, in Parquet files of bounded size.
 
     Each tier is its own folder, so the at-risk sheet reads only the ``High``
     partition, and no file holds more than a million rows.

@@ -9,6 +9,9 @@ local sessions fall back to their warehouse folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +36,35 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_run_folders: ContextVar[list[str] | None] = ContextVar("run_folders", default=None)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared root."""
-    return f"{shared_root(spark)}/churnlens/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/churnlens/{name}-{uuid.uuid4().hex[:12]}"
+    if (folders := _run_folders.get()) is not None:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that jobs name by ``work_path`` within it, once it is left.
+
+    For runs whose results are written to a place of the caller's own or
+    collected inside: tables that jobs returned can't be read afterwards.
+    Folders that the caller named stay, as do those of a run that failed.
+    """
+    folders: list[str] = []
+    outer = _run_folders.set(folders)
+    try:
+        yield
+    finally:
+        _run_folders.reset(outer)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
 
 
 def write_snapshot(
