@@ -35,7 +35,8 @@ SCALE = 1000
 
 def feature_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all words and word pairs, the text that each belongs to, and the number of words per text."""
-    lowered = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
+    # Lower-cased before the cast: Arrow misreads the cast form of a slice that does not begin its batch.
+    lowered = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
     split = pc.split_pattern_regex(lowered, BREAK)
     pieces, owner = pc.list_flatten(split), pc.list_parent_indices(split)
     whole = pc.greater(pc.binary_length(pieces), 0)

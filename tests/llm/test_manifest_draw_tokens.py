@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,6 +90,15 @@ def plain_features(text):
     return len(words), [zlib.crc32(f.encode()) % 10000 for f in words + [f"{a} {b}" for a, b in zip(words, words[1:])]]
 
 
+def test_features_of_later_slices_are_those_of_whole_texts():
+    values = ["Aa bb, Cc", "dd", "Ee FF é1 gg", "", "HH ii hh"]
+    for start in range(len(values)):
+        buckets, owner, n_words = importance.feature_buckets(pa.array(values).slice(start))
+        for i, text in enumerate(values[start:]):
+            words, expected = plain_features(text)
+            assert n_words[i] == words and sorted(buckets[owner == i]) == sorted(expected)
+
+
 def test_resampling_matches_a_plain_draw(spark, docs):
     target = spark.createDataFrame([("Green blue x1",), (None,), ("facade don't",)], "text string")
     rows = docs.collect()
