@@ -14,7 +14,7 @@ from churnlens.operators import contacts, history, holdings, months, portraits
 from churnlens.plans.jobs import JobResult
 from churnlens.plans.tables import BankTables
 from churnlens.sources.layers import LayeredTable
-from churnlens.sources.storage import VersionedTable, work_path, write_snapshot
+from churnlens.sources.storage import commit_parts, work_path, write_snapshot
 from churnlens.sources.tables import ACCOUNT_UPDATES, read_table
 
 log = logging.getLogger(__name__)
@@ -146,15 +146,8 @@ def run_early_warning_panel(
     t = BankTables(spark, source)
     reached = t.contacts.select(key_owner("customer_key").alias("owner"), "contact_ts", "outcome")
     panel = months.early_warning_panel(t.raw("product_holdings"), t.updates, reached, first, last)
-    # Sorted into ranges by month, so that each month is a few files and not one of every task.
-    by_month = panel.repartitionByRange("month", "customer_id")
-    computed = write_snapshot(by_month, work_path(spark, "early_warning_months"), partition_by=["month"])
-    paths, versions = [], {}
-    for n in range(12 * first.year + first.month - 1, 12 * last.year + last.month):
-        month = dt.date(n // 12, n % 12 + 1, 1)
-        table = VersionedTable(spark, f"{root}/month={month}")
-        versions[str(month)] = max(table.versions(), default=0) + 1
-        paths.append(table.commit(computed.where(F.col("month") == F.lit(month)).drop("month"), versions[str(month)]))
+    span = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    paths, versions = commit_parts(panel, root, "month", [str(dt.date(n // 12, n % 12 + 1, 1)) for n in span])
     written = spark.read.schema(panel.schema).option("basePath", root).parquet(*paths)
     return JobResult(written.select(*panel.columns), root, versions)
 

@@ -4,10 +4,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from churnlens.operators import drops, months
 from churnlens.plans import customers
 from churnlens.plans.tables import BankTables
-from churnlens.sources.storage import VersionedTable
+from churnlens.sources.storage import VersionedTable, commit_parts
 from churnlens.sources.tables import ACCOUNT_UPDATES, PRODUCT_HOLDINGS
 from churnlens.streaming import feeds
 from tests.compare import assert_same_rows
@@ -83,6 +85,14 @@ def test_one_month_of_the_panel_is_replaced_alone(spark, odd_dir, scratch):
     assert_same_rows(again.table.collect(), both.table.where("month = '2024-06-01'").collect(), "June")
 
 
+def test_parts_written_together_are_tables_of_their_own(spark, scratch):
+    rows = spark.createDataFrame([("2024-05-01", 1), ("2024-05-01", 2), ("2024-07-01", 3)], "month string, n long")
+    paths, versions = commit_parts(rows.withColumn("month", F.col("month").cast("date")), scratch, "month", ["2024-05-01", "2024-06-01", "2024-07-01"])
+    assert versions == {"2024-05-01": 1, "2024-06-01": 1, "2024-07-01": 1} and len(paths) == 3
+    found = {m: sorted(r.n for r in VersionedTable(spark, f"{scratch}/month={m}").read().collect()) for m in versions}
+    assert found == {"2024-05-01": [1, 2], "2024-06-01": [], "2024-07-01": [3]}
+
+
 def test_the_week_before_includes_its_first_instant_but_not_the_present(spark):
     feed = [
         change(1, 1, "2024-03-01T10:30:00", "100.00"),
