@@ -1,13 +1,12 @@
 """Byte-level BPE: encode texts into token ids by a finite-state transducer, and decode ids as a stream.
 
 Pair merging looks at a whole piece of text again and again. The transducer
-reads each byte once. It rests on a property of BPE: a row of tokens is what
-merging gives exactly if this holds for every two neighbours. So it follows all
-ways to cut the bytes read so far into such tokens and one unfinished token. At
-most one of them has nothing unfinished. Tokens that all ways share are
-emitted; the others wait until later bytes decide, at most as many as the
-longest token has. Each set of open ways is a state, made when it is first
-reached and kept with its moves.
+reads it from left to right. It rests on a property of BPE: a row of tokens is
+what merging gives exactly if this holds for every two neighbours. So its state
+is the last token and the bytes read since, and it may end a token wherever the
+last one allows that. It tries the longest token first. If the bytes behind a
+place can't be cut into such tokens, it goes back and never ends a token there
+again, so each place is left at most once.
 """
 
 from __future__ import annotations
@@ -29,15 +28,12 @@ from churnlens.llm.words import slices
 
 #: Splits texts into the pieces that are encoded one by one: English endings, words, numbers, signs and blanks.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bounds of the memory that a Python worker uses for states and known pieces; it starts anew beyond them.
+#: Bounds of the memory that a Python worker uses for steps between tokens and known pieces; it starts anew beyond them.
 MOST_STATES = 100_000
 MOST_PIECES = 500_000
 PIECES_AT_ONCE = 1 << 20
 DECODED_AT_ONCE = 1 << 16
 
-BYTES = [bytes([b]) for b in range(256)]
-State = tuple[int, tuple[tuple[tuple[int, ...], bytes], ...]]
-
 
 class Transducer:
     """Turns the bytes of a piece into token ids, from left to right."""
@@ -45,18 +41,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # What bytes that begin a token mean: its own id or None, and whether longer tokens begin with them too.
-        self.begun: dict[bytes, tuple[int | None, bool]] = {token[:n]: (None, True) for token in ranks for n in range(1, len(token))}
-        self.begun |= {token: (rank, token in self.begun) for token, rank in ranks.items()}
+        self.begun = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.together: dict[int, bool] = {}
         self.firsts: dict[int, list] = {}
         self.lasts: dict[int, list] = {-1: []}
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with no state but the first, in which nothing was read."""
-        start: State = (-1, (((), b""),))
-        self.numbers, self.states, self.moves = {start: 0}, [start], {}
 
     def history(self, token: bytes) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]]]:
         """How merging builds up a token: its first parts and its last parts, each with the rank that ends it.
@@ -110,51 +98,34 @@ class Transducer:
             if i == len(lasts) or k == len(firsts):
                 return True
 
-    def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that this byte settles."""
-        last, ways = self.states[state]
-        open_ways, finished = [], False
-        for waiting, unfinished in ways:
-            read = unfinished + BYTES[byte]
-            token, longer = self.begun.get(read, (None, False))
-            if longer:
-                open_ways.append((waiting, read))
-            # Every text has one row of tokens, so a second way cannot be finished here as well.
-            if token is not None and not finished and self.may_follow(waiting[-1] if waiting else last, token):
-                open_ways.append(((*waiting, token), b""))
-                finished = True
-        first, settled = open_ways[0][0], 0
-        while settled < len(first) and all(w[settled : settled + 1] == first[settled : settled + 1] for w, _ in open_ways):
-            settled += 1
-        if settled:
-            last, open_ways = first[settled - 1], [(w[settled:], rest) for w, rest in open_ways]
-        following = (last, tuple(open_ways))
-        number = self.numbers.get(following)
-        if number is None:
-            if full := len(self.states) >= MOST_STATES:
-                self.forget()
-            number = self.numbers[following] = len(self.states)
-            self.states.append(following)
-            if full:
-                return number, first[:settled]
-        self.moves[state << 8 | byte] = move = (number, first[:settled])
-        return move
-
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        state, ids = 0, []
-        for byte in piece[:-1]:
-            state, settled = self.moves.get(state << 8 | byte) or self.move(state, byte)
-            ids += settled
-        # No way stays open after the last byte, so the one that it finishes needs no state.
-        last, ways = self.states[state]
-        for waiting, unfinished in ways:
-            token = self.ranks.get(unfinished + piece[-1:])
-            if token is not None and self.may_follow(waiting[-1] if waiting else last, token):
-                return [*ids, *waiting, token]
-        return ids
+        ranks, begun, together = self.ranks, self.begun, self.together
+        if piece in ranks:
+            return [ranks[piece]]
+        ids, starts, closed = [-1], [], set()
+        start = end = 0
+        while start < len(piece):
+            if end == start:
+                end += 1
+                while end < len(piece) and piece[start : end + 1] in begun:
+                    end += 1
+            last = ids[-1]
+            while end > start:
+                token = ranks.get(piece[start:end])
+                if token is not None and end not in closed and (together.get(last << 32 | token) or self.may_follow(last, token)):
+                    break
+                end -= 1
+            if end > start:
+                ids.append(token)
+                starts.append(start)
+                start = end
+            else:
+                # No token fits here: the last one is cut shorter.
+                closed.add(start)
+                ids.pop()
+                start = starts.pop()
+        return ids[1:]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -163,13 +134,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class Known(dict[str, bytes]):
+    """The ids of the pieces met so far, packed; others are encoded when they are looked up."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+        return ids
+
+
 class Encoder:
     """Splits texts into pieces and remembers the ids of those it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PIECES):
-        self.transducer = Transducer(ranks)
         self.pattern = regex.compile(pattern)
-        self.known: dict[str, bytes] = {}
+        self.known = Known(Transducer(ranks))
 
     def pieces(self, text: str) -> Iterable[Sequence[str]]:
         """The pieces of a text in lists of bounded length."""
@@ -183,8 +164,6 @@ class Encoder:
         for pieces in self.pieces(text):
             if len(self.known) > MOST_PIECES:
                 self.known.clear()
-            for piece in set(pieces).difference(self.known):
-                self.known[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
             parts.append(b"".join(map(self.known.__getitem__, pieces)))
         return np.frombuffer(b"".join(parts), np.int32)
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import sys
 import re
 import zlib
 from collections import Counter
@@ -153,6 +154,20 @@ def test_decoding_waits_for_the_rest_of_a_character():
     assert "".join(bpe.decoded(np.array([0, 1, 2, 3, 0]), tokens)) == "日a��"
 
 
+def test_new_words_take_few_steps():
+    pick = random.Random(5)
+    # Made-up words of common syllables, nearly all of them different.
+    words = ["".join(pick.choices(["the", "an", "ou", "er", "ai", "tion", "ch", "ê", "eux", "st"], k=5)) for _ in range(20_000)]
+    own, calls = bpe.Encoder(bpe.read_ranks(RANKS)), Counter()
+    own.encode(" ".join(words[:10_000]))
+    sys.setprofile(lambda _, event, __: calls.update([event]))
+    try:
+        own.encode(" ".join(words[10_000:]))
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] < 5 * 10_000
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     assert manifest.document_proofs(spark, none).count() == 0
