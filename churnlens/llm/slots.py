@@ -14,7 +14,6 @@ from churnlens.llm.words import slices, texts
 BITS = 1 << 25
 FREQUENCY_BITS = 27
 PART_KEYS = 4_000_000
-DEAL_BYTES = 16 << 20
 
 
 def slot_map(hashes: DataFrame, bits: int = BITS) -> np.ndarray:
@@ -38,6 +37,23 @@ def may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (slots[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def often(keys: np.ndarray, least: Sequence[int], bits: int) -> bytes:
+    """Bitmaps of ``2 ** bits`` bits, one for each number in ``least``, of the 32-bit ``keys`` found so often.
+
+    The leading bits of a key name its bit. ``keys`` are sorted in place: then
+    a key is frequent if the same one stands so many places further on, and no
+    counts are held beside the keys.
+    """
+    keys.sort()
+    packed = []
+    for number in least:
+        first = keys[: max(0, len(keys) - number + 1)]
+        one = np.zeros(1 << bits, bool)
+        one[first[first == keys[number - 1 :]] >> np.uint32(32 - bits)] = True
+        packed.append(np.packbits(one, bitorder="little").tobytes())
+    return b"".join(packed)
+
+
 def frequency_maps(
     docs: DataFrame,
     keys_of: Callable[[list[bytes]], np.ndarray],
@@ -58,7 +74,7 @@ def frequency_maps(
     piece_bits = FREQUENCY_BITS - part_bits
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(chosen(batches), limit=DEAL_BYTES):
+        for batch in slices(chosen(batches)):
             keys = np.sort(keys_of(texts(batch)))
             part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
             short = (keys >> np.uint64(32 - part_bits)).astype("<u4")
@@ -70,15 +86,13 @@ def frequency_maps(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys").to_pylist(), strict=True):
-                parts.setdefault(part, []).append(np.frombuffer(keys, "<u4"))
-        for part, keys in parts.items():
-            distinct, n = np.unique(np.concatenate(keys), return_counts=True)
-            slot = (distinct >> np.uint32(32 - piece_bits)).astype(np.int64)
-            maps = np.zeros((len(least), 1 << piece_bits), bool)
-            for one, number in zip(maps, least, strict=True):
-                one[slot[n >= number]] = True
-            packed = np.packbits(maps, axis=1, bitorder="little").tobytes()
+            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys"), strict=True):
+                parts.setdefault(part, []).append(np.frombuffer(keys.as_buffer(), "<u4"))
+        while parts:
+            part, pieces = parts.popitem()
+            keys = np.concatenate(pieces)
+            del pieces
+            packed = often(keys, least, piece_bits)
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed])], ["part", "maps"])
 
     dealt = docs.mapInArrow(deal, "part int, keys binary").repartition(1 << part_bits, "part")

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 
 from churnlens.llm import decontamination, lines, packing, phrases, pii, similar, toxicity, urls, vectors, warc
 from churnlens.llm.components import connected_components
+from churnlens.llm.slots import often
 
 DOCS = "doc_id long, text string, n_lines string"
 
@@ -51,6 +54,21 @@ def test_perfect_hash_gives_every_key_its_own_slot():
     assert lines.PerfectHash.build(keys[:0]).slots(keys[:3]).tolist() == [-1, -1, -1]
 
 
+def test_frequent_keys_are_marked_in_little_memory():
+    keys = np.random.default_rng(5).integers(0, 600_000, 1_000_000).astype("<u4") << np.uint32(12)
+    counts = Counter(keys.tolist())
+    tracemalloc.start()
+    try:
+        maps = np.frombuffer(often(keys, (2, 5), 20), np.uint8).reshape(2, -1)
+        assert tracemalloc.get_traced_memory()[1] < 2 * keys.nbytes
+    finally:
+        tracemalloc.stop()
+    for one, number in zip(maps, (2, 5), strict=True):
+        marked = np.flatnonzero(np.unpackbits(one, bitorder="little")).tolist()
+        assert marked == sorted({key >> 12 for key, n in counts.items() if n >= number})
+    assert not any(often(keys[:1], (2, 5), 20))
+
+
 def test_repeated_passages_match_a_plain_search(spark, docs):
     seen, expected = set(), {}
     for row in sorted(docs.collect()):
