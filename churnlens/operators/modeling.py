@@ -54,12 +54,10 @@ def _sq_distance(zcols: list[str], centre: list[float]) -> Column:
 
 
 def _assign(df: DataFrame, zcols: list[str], centres: list[list[float]]) -> DataFrame:
-    dists = [_sq_distance(zcols, c) for c in centres]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    cluster = None
-    for i, d in reversed(list(enumerate(dists))):
-        cluster = F.when(d == best, F.lit(i)) if cluster is None else F.when(d == best, F.lit(i)).otherwise(cluster)
-    return df.withColumn("_d2", best).withColumn("cluster", cluster)
+    """Each row's nearest centre as ``cluster``, the first of equally near ones, and ``_d2``, its squared distance."""
+    distances = F.array(*[_sq_distance(zcols, c) for c in centres])
+    nearest = df.withColumn("_distances", distances).withColumn("_d2", F.array_min("_distances"))
+    return nearest.withColumn("cluster", F.array_position("_distances", F.col("_d2")) - 1).drop("_distances")
 
 
 def kmeans_segments(
@@ -67,6 +65,7 @@ def kmeans_segments(
 ) -> DataFrame:
     """Cluster customers on standardized features into ``k`` stable segments.
 
+    The customers' features are written once, and every pass reads them there.
     Spark ML's k-means (k-means|| initialisation) runs until its centres
     settle. Lloyd steps then confirm that the centroids (the means of their
     members) have stopped moving, or go on until they have, so every customer
@@ -75,10 +74,10 @@ def kmeans_segments(
     pass; only the ``k`` centroids travel to the driver. A clustering that is
     still moving after ``max_refinements`` passes is an error.
     """
-    base = joined.select("customer_id", *SEGMENT_FEATURES).dropna()
-    scaled = standardize(base, SEGMENT_FEATURES)
+    features = joined.select("customer_id", *SEGMENT_FEATURES).dropna()
+    base = write_snapshot(features, work_path(joined.sparkSession, "segment-features"))
     zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
-    points = write_snapshot(scaled.select("customer_id", *zcols), work_path(joined.sparkSession, "segment-points"))
+    points = standardize(base, SEGMENT_FEATURES).select("customer_id", *zcols)
     customers = points.count()
     if customers < k:
         raise ValueError(f"cannot form {k} clusters from {customers} customers")

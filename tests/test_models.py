@@ -101,6 +101,23 @@ def test_kmeans_on_few_customers(spark):
         modeling.kmeans_segments(df.limit(2), k=3, seed=1).collect()
 
 
+def test_kmeans_computes_its_customers_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # made-up customers of two kinds
+    rows = [(i, 30 + i % 40, 1000.0 * i, 600 + i, i % 9, 50.0 * (i % 2), 1 + i % 2) for i in range(40)]
+    df = spark.createDataFrame(
+        rows, "customer_id long, age int, estimated_salary double, credit_score int, tenure int, balance double, num_of_products int"
+    )
+    assert modeling.kmeans_segments(df.mapInArrow(counted, df.schema), k=2).count() == 40
+    assert read.value == 40
+
+
 def test_segment_lifetime_matches_hand_computation(spark):
     # made-up accounts: segment s has tenures 0..2 with exits at 0 and 2;
     # segment t has one account of tenure 3, so years 0..3 all count in full
