@@ -74,6 +74,47 @@ def test_panel_knows_only_the_past(spark):
     ]
 
 
+def test_panel_of_overlapping_and_incomplete_holdings(spark):
+    day = dt.date.fromisoformat
+    held = [
+        (1, 1, "loan", day("2023-01-01"), day("2024-05-01"), None, None),
+        (2, 1, "loan", day("2024-02-10"), day("2024-04-20"), None, None),
+        (3, 1, "loan", day("2024-06-01"), None, None, None),
+        (4, 2, None, day("2023-01-01"), None, None, None),
+        (5, 2, "card", day("2023-01-01"), day("2024-04-02"), None, None),
+        (6, 2, "fund", None, day("2024-04-30"), None, None),
+        (7, 2, "fund", day("2024-05-02"), day("2024-04-03"), None, None),
+        (8, 2, "loan", day("2024-05-01"), day("2024-05-02"), None, None),
+        (9, None, "card", day("2023-01-01"), None, None, None),
+        (10, 3, None, day("2023-01-01"), None, None, None),
+    ]
+    feed = [change(1, None, "2024-02-01T00:00:00", balance="3.00"), change(2, 1, "2024-04-01T00:00:00", balance="4.00")]
+    contacts = spark.createDataFrame([(None, at("2024-03-01T00:00:00"), None), (1, None, "complaint")], "owner long, contact_ts timestamp, outcome string")
+    first, last = day("2024-04-01"), day("2024-06-01")
+    panel = months.early_warning_panel(
+        spark.createDataFrame(held * 2, PRODUCT_HOLDINGS), spark.createDataFrame(feed * 2, ACCOUNT_UPDATES), contacts, first, last
+    )
+    assert sorted((r.customer_id or 0, r.month.month, *r[2:]) for r in panel.collect()) == [
+        (0, 4, 1, 0, 0, 0, None, False),
+        (0, 5, 1, 0, 0, 0, None, False),
+        (0, 6, 1, 0, 0, 0, None, False),
+        (1, 4, 1, 0, 0, 0, None, False),
+        (1, 6, 1, 2, 0, 0, Decimal("4.00"), False),
+        (2, 4, 1, 0, 0, 0, None, False),
+        (2, 5, 1, 3, 0, 0, None, False),
+    ]
+
+
+def test_panel_rows_multiply_by_month_only_at_the_end(spark, odd_dir):
+    t = BankTables(spark, odd_dir)
+    contacts = t.contacts.selectExpr("contact_id as owner", "contact_ts", "outcome")
+    panel = months.early_warning_panel(t.raw("product_holdings"), t.updates, contacts, *customers.PANEL_MONTHS)
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("explode(sequence") == 1
+    assert plan.index("explode(sequence") < min(plan.index("Window ["), plan.index("Aggregate ["))
+
+
 def test_one_month_of_the_panel_is_replaced_alone(spark, odd_dir, scratch):
     root = f"{scratch}/panel"
     may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
