early_warning_panel: write the months without sorting all rows first

Symptom: writing the panel's months still spilled, since each task sorted all its rows by month before writing them.
Evidence: with a 1 GB heap on 6 local cores, over ten times the sf0.1 tables, 139 of the 148 MB spilled to disk came from the writing tasks.
Fix: rows are already dealt by month, so a task keeps a file open for each of the few months it has; one with more than 16 sorts the rest, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1812 -> 1084 s, shuffle 7.56 -> 3.79 GB, spill 1.50 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 1074 -> 705 MB; at 6 GB of input CPU 7813 -> 4098 s, shuffle 46.10 -> 23.04 GB, spill 9.48 -> 0.00 GB, read 9.04 -> 8.93 GB, longest task 64 -> 19 s, peak JVM execution memory of a task 1946 -> 805 MB; with hot keys, at 1 GB of input CPU 1723 -> 961 s, shuffle 7.32 -> 3.62 GB, spill 1.59 -> 0.00 GB, read 1.46 -> 1.44 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 1074 -> 705 MB.

@@ -198,6 +198,22 @@ class VersionedTable:
         self.commit(merged, version)
 
 
+#: How many files a task may write at once before it sorts its rows to write one file after the other.
+OPEN_FILES = 16
+
+
+@contextmanager
+def unsorted_parts(spark: SparkSession) -> Iterator[None]:
+    """Within it, tasks that write few parts keep a file open for each, and don't sort all their rows by part first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def commit_parts(df: DataFrame, root: str, part: str, values: list[str]) -> tuple[list[str], dict[str, int]]:
     """Write ``df`` once, as the next version of one ``VersionedTable`` per value of its column ``part``.
 
@@ -211,7 +227,8 @@ def commit_parts(df: DataFrame, root: str, part: str, values: list[str]) -> tupl
     version = F.element_at(F.create_map(*[F.lit(x) for pair in versions.items() for x in pair]), F.col(part).cast("string"))
     # Rebalanced by value, so that each table is a few files and not one of every task.
     rows = df.hint("rebalance", part).withColumns({"v": version, "attempt": F.lit(attempt)})
-    rows.write.mode("append").partitionBy(part, "v", "attempt").parquet(root)
+    with unsorted_parts(spark):
+        rows.write.mode("append").partitionBy(part, "v", "attempt").parquet(root)
     paths = []
     for value, table in tables.items():
         path = f"{table.root}/v={versions[value]}/attempt={attempt}"

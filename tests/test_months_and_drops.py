@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import drops, months
 from churnlens.plans import customers
 from churnlens.plans.tables import BankTables
-from churnlens.sources.storage import VersionedTable, commit_parts
+from churnlens.sources.storage import VersionedTable, commit_parts, unsorted_parts
 from churnlens.sources.tables import ACCOUNT_UPDATES, PRODUCT_HOLDINGS
 from churnlens.streaming import feeds
 from tests.compare import assert_same_rows
@@ -134,6 +134,19 @@ def test_parts_written_together_are_tables_of_their_own(spark, scratch):
     assert found == {"2024-05-01": [1, 2], "2024-06-01": [], "2024-07-01": [3]}
 
 
+def test_parts_are_written_without_sorting_all_rows(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.sql(f"create table unsorted_parts (n long, part string) using parquet partitioned by (part) location '{scratch}/t'")
+    try:
+        with unsorted_parts(spark):
+            plan = spark.sql("explain insert into unsorted_parts select id, string(id % 3) from range(9)").first()[0]
+    finally:
+        spark.sql("drop table unsorted_parts")
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get(name) == before
+
+
 def test_the_week_before_includes_its_first_instant_but_not_the_present(spark):
     feed = [
         change(1, 1, "2024-03-01T10:30:00", "100.00"),
