stream_balance_drop_alerts: find the changes to look at again by week, not by day

Symptom: stream_balance_drop_alerts spilled to disk when it looked up which stored changes a micro-batch can affect.
Evidence: every changed day became 17 rows, which were then grouped in memory and sorted twice; with a 1 GB heap on 6 local cores, over ten times the sf0.1 feed, this spilled 895 MB.
Fix: every changed week becomes three rows, its neighbours included, and these go straight into the join without being grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 860 s, shuffle 5.44 -> 3.54 GB, spill 1.50 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 990 -> 503 MB; at 6 GB of input CPU 6069 -> 3141 s, shuffle 32.94 -> 21.59 GB, spill 9.48 -> 0.00 GB, read 9.12 -> 9.12 GB, longest task 126 -> 16 s, peak JVM execution memory of a task 2953 -> 537 MB; with hot keys, at 1 GB of input CPU 1110 -> 779 s, shuffle 4.86 -> 3.26 GB, spill 1.24 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 839 -> 503 MB.

@@ -48,10 +48,10 @@ def balance_drops(updates: DataFrame) -> DataFrame:
 
 
 def changes_around(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The changes in ``history`` of the same customers within a week or so of those that ``arrived``."""
-    day = F.to_date("event_ts")
+    """The changes in ``history`` of the same customers in the weeks of those that ``arrived``, and a week before and after."""
+    week = F.floor(F.unix_seconds("event_ts") / (WEEK_HOURS * 3600))
     span = arrived.agg(F.min("event_ts") - F.expr("interval 9 days"), F.max("event_ts") + F.expr("interval 9 days")).first()
-    near = F.explode(F.sequence(F.date_sub("day", 8), F.date_add("day", 8))).alias("day")
-    touched = arrived.select("customer_id", day.alias("day")).distinct().select("customer_id", near).distinct()
+    near = F.explode(F.sequence(F.col("week") - 1, F.col("week") + 1)).alias("week")
+    touched = arrived.select("customer_id", week.alias("week")).distinct().select("customer_id", near)
     close = history.where(F.col("event_ts").between(*[F.lit(t).cast("timestamp") for t in span]))
-    return close.withColumn("day", day).join(touched, ["customer_id", "day"], "left_semi").select(*BALANCE_CHANGE)
+    return close.withColumn("week", week).join(touched, ["customer_id", "week"], "left_semi").select(*BALANCE_CHANGE)

@@ -164,6 +164,23 @@ def test_the_week_before_includes_its_first_instant_but_not_the_present(spark):
     assert sorted((r.update_id, r.peak_balance) for r in got) == [(2, Decimal("100.00")), (8, Decimal("100.00"))]
 
 
+def test_changes_a_week_apart_are_looked_at_together(spark):
+    feed = [
+        change(1, 1, "2024-03-07T10:30:00", "1.00"),
+        change(2, 1, "2024-03-14T10:30:00", "2.00"),
+        change(3, 1, "2024-03-21T10:30:00", "3.00"),
+        change(4, 1, "2024-06-14T10:30:00", "4.00"),
+        change(5, 2, "2024-03-14T10:30:00", "5.00"),
+        change(6, None, "2024-03-14T10:30:00", "6.00"),
+    ]
+    history = spark.createDataFrame(feed, ACCOUNT_UPDATES).select(*drops.BALANCE_CHANGE)
+    around = drops.changes_around(history, history.where("update_id in (2, 6)"))
+    assert sorted(r.update_id for r in around.collect()) == [1, 2, 3]
+    # The weeks to look at go straight into the join; grouping them first would hold them all in memory.
+    plan = around._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate [")
+
+
 def test_alerts_do_not_depend_on_arrival(spark, odd_dir, scratch):
     src, root = os.path.join(scratch, "src"), os.path.join(scratch, "run")
     delivery = Delivery(odd_dir, "account_updates", src, 5, shuffle_seed=11)
