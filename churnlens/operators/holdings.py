product_affinity: find each customer's products in place, without joining them back

Symptom: product_affinity shuffled far more than it read.
Evidence: holdings were grouped three times, joined to each customer's products and to two copies of the holders; over ten times the sf0.1 holdings (15 MB, 6 local cores) this wrote 225 MB of shuffle.
Fix: a window lists a customer's products beside their holdings, customers with one product drop out there, pairs are kept once and not in both orders, and holders are counted along with the pairs. Nothing is joined or broadcast.
Effect: at 1 GB of input CPU 498 -> 385 s, shuffle 2.41 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 2324 -> 1224 s, shuffle 14.62 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.69 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 541 -> 340 s, shuffle 2.41 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.28 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -103,31 +103,38 @@ def products_used_together(holdings: DataFrame) -> DataFrame:
     Holdings are never paired with each other.
     """
     end = F.coalesce("closed_on", F.expr(OPEN_END))
-    spans = holdings.where(F.col("opened_on") < end).groupBy("customer_id", "product", "opened_on").agg(F.max(end).alias("end"))
-    others = spans.select("customer_id", F.col("product").alias("other")).distinct()
-    openings = spans.join(others, "customer_id").where("product != other")
-    openings = openings.select("customer_id", "other", "opened_on", "product", F.lit(None).cast("date").alias("end"))
-    known = spans.select("customer_id", F.col("product").alias("other"), "opened_on", F.lit(None).cast("string").alias("product"), "end")
+    spans = holdings.where((F.col("opened_on") < end) & F.col("customer_id").isNotNull() & F.col("product").isNotNull())
+    spans = spans.groupBy("customer_id", "product", "opened_on").agg(F.max(end).alias("end"))
+    spans = spans.withColumn("products", F.collect_set("product").over(Window.partitionBy("customer_id")))
+    openings = spans.where(F.size("products") > 1).select("customer_id", "product", "opened_on", "end", F.explode("products").alias("other"))
+    # Dealt out again, as there are now more rows than one task should sort along with the customers' products.
+    openings = openings.repartition("customer_id", "other")
     until = Window.partitionBy("customer_id", "other").orderBy("opened_on").rangeBetween(Window.unboundedPreceding, 0)
-    found = openings.union(known).withColumn("end", F.max("end").over(until)).where("product is not null and end > opened_on")
-    both = F.array(
-        F.struct("product", F.col("other").alias("with_product")),
-        F.struct(F.col("other").alias("product"), F.col("product").alias("with_product")),
-    )
-    return found.select("customer_id", F.inline(both)).distinct()
+    latest = F.max(F.when(F.col("product") == F.col("other"), F.col("end"))).over(until)
+    found = openings.withColumn("latest", latest).where("product != other and latest > opened_on")
+    pairs = found.select("customer_id", F.least("product", "other").alias("one"), F.greatest("product", "other").alias("two")).distinct()
+    both = [F.struct(F.col(a).alias("product"), F.col(b).alias("with_product")) for a, b in (("one", "two"), ("two", "one"))]
+    return pairs.select("customer_id", F.inline(F.array(*both)))
 
 
 def product_affinity(holdings: DataFrame) -> DataFrame:
     """Per pair of products: customers who used both at once, the pair's confidence and its lift over chance."""
     lasting = holdings.where("closed_on is null or opened_on < closed_on").select("customer_id", "product").distinct()
-    holders = lasting.groupBy("product").agg(F.count(F.lit(1)).alias("holders"))
     everyone = F.lit(lasting.select("customer_id").distinct().count())
-    pairs = products_used_together(holdings).groupBy("product", "with_product").agg(F.count(F.lit(1)).alias("customers"))
-    with_holders = holders.select(F.col("product").alias("with_product"), rate(F.col("holders"), everyone).alias("share"))
-    joined = pairs.join(holders, "product").join(with_holders, "with_product")
+    # Each product's holders are counted as a pair of the product with itself.
+    used = products_used_together(holdings).select("product", "with_product")
+    used = used.union(lasting.select("product", F.col("product").alias("with_product")))
+    pairs = used.groupBy("product", "with_product").agg(F.count(F.lit(1)).alias("customers"))
+    holders = F.max(F.when(F.col("product") == F.col("with_product"), F.col("customers")))
+    pairs = pairs.withColumn("holders", holders.over(Window.partitionBy("product")))
+    pairs = pairs.withColumn("with_holders", holders.over(Window.partitionBy("with_product")))
     confidence = rate(F.col("customers"), F.col("holders"))
-    return joined.select(
-        "product", "with_product", "customers", confidence.alias("confidence"), (confidence / F.col("share")).alias("lift")
+    return pairs.where("product != with_product").select(
+        "product",
+        "with_product",
+        "customers",
+        confidence.alias("confidence"),
+        (confidence / rate(F.col("with_holders"), everyone)).alias("lift"),
     ).orderBy(F.desc("customers"), "product", "with_product")
 
 

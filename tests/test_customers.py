@@ -120,6 +120,23 @@ def test_products_that_only_touch_are_not_used_together(spark):
     assert got == [("card", "loan", 2, 2 / 4, (2 / 4) / (3 / 4)), ("loan", "card", 2, 2 / 3, (2 / 3) / (4 / 4))]
 
 
+def test_affinity_of_repeated_and_incomplete_holdings(spark):
+    frame = held(
+        spark,
+        (1, "card", "2024-01-01", None), (1, "loan", "2024-02-01", None), (1, "loan", "2024-02-01", "2024-02-03"),
+        (2, "card", None, None), (2, "loan", "2024-01-01", None), (2, None, "2024-01-01", None),
+        (None, "card", "2024-01-01", None), (None, "loan", "2024-01-01", None),
+        (3, "card", "2024-03-01", "2024-02-01"), (3, "loan", "2024-01-01", None),
+    )
+    affinity = holdings.product_affinity(frame)
+    # Holdings without a customer count as one holder; those without a first day have a holder but no overlap.
+    assert [tuple(r) for r in affinity.collect()] == [
+        ("card", "loan", 1, 1 / 3, (1 / 3) / (4 / 4)), ("loan", "card", 1, 1 / 4, (1 / 4) / (3 / 4)),
+    ]
+    assert "Join" not in affinity._jdf.queryExecution().optimizedPlan().toString()
+    assert holdings.product_affinity(frame.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("limit", [0, 100])
 def test_offers_with_ties_and_full_baskets(spark, limit):
     rows = [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "b"), (3, "a"), (3, "c"), (4, "b"), (5, "a"), (5, "a")]
